@@ -152,20 +152,25 @@ def window_kpi_aggregates(distinct: str = "approx", rsd: float = 0.05) -> list[C
     ]
 
 
+BATCH_WINDOW_COLUMNS = ["start_ts", "end_ts", "revenue", "buyers", "visitors", "purchases", "cr", "aov"]
+UPDATE_WINDOW_COLUMNS = ["start_ts", "end_ts", "revenue", "visitors", "purchases", "aov"]
+COMPLETE_WINDOW_COLUMNS = ["start_ts", "end_ts", "revenue", "visitors", "purchases", "cr", "aov"]
+
+
 def window_kpis(clean: DataFrame, time_col: str = "event_time", distinct: str = "approx",
-                with_cr: bool = True, duration: str = WINDOW) -> DataFrame:
+                columns: list[str] = BATCH_WINDOW_COLUMNS, duration: str = WINDOW) -> DataFrame:
     """KPIs per tumbling event-time window over clean events.
 
     Windows are epoch aligned and half open; only windows holding an event
-    appear. Ratios are null when their denominator is 0.
+    appear, and events without a time are ignored. Ratios are null when
+    their denominator is 0. Works on batch and streaming DataFrames.
     """
-    agg = (clean.groupBy(F.window(time_col, duration).alias("window"))
+    agg = (clean.filter(F.col(time_col).isNotNull())
+           .groupBy(F.window(time_col, duration).alias("window"))
            .agg(*window_kpi_aggregates(distinct)))
-    cols = [*window_start_end(), "revenue", "buyers", "visitors", "purchases"]
-    out = agg.select(*cols, ratio("buyers", "visitors").alias("cr"), ratio("revenue", "purchases").alias("aov"))
-    if not with_cr:
-        out = out.drop("cr", "buyers")
-    return out
+    out = agg.select(*window_start_end(), "revenue", "buyers", "visitors", "purchases",
+                     ratio("buyers", "visitors").alias("cr"), ratio("revenue", "purchases").alias("aov"))
+    return out.select(*columns)
 
 
 def conditional_revenue(events: DataFrame, duration: str = WINDOW) -> DataFrame:
