@@ -85,9 +85,9 @@ def fill_missing_kpis(kpis: DataFrame) -> DataFrame:
         for c in ("revenue", "buyers", "purchases", "visitors", "cr", "aov")])
 
 
-def hourly_measures(pending: DataFrame) -> DataFrame:
-    """One aggregate per hour with every measure the rollup needs."""
-    return (pending.groupBy(hour_start_seconds("timestamp").alias("ts_start"))
+def hourly_measures(pending: DataFrame, by: list[str] = ()) -> DataFrame:
+    """One aggregate per hour (and group) with every measure the rollup needs."""
+    return (pending.groupBy(*by, hour_start_seconds("timestamp").alias("ts_start"))
             .agg(F.sum(_buy_value("item_price").cast("bigint")).alias("revenue"),
                  F.count_distinct(_buy_value("partyId")).alias("buyers"),
                  F.count_distinct(_buy_value("sessionId")).alias("purchases"),
@@ -95,8 +95,8 @@ def hourly_measures(pending: DataFrame) -> DataFrame:
                  F.max(is_purchase().cast("int")).alias("has_purchase")))
 
 
-def hourly_kpis(pending: DataFrame, span: str = "purchases") -> DataFrame:
-    """KPIs for each hour of pending clean rows.
+def hourly_kpis(pending: DataFrame, span: str = "purchases", by: list[str] = ()) -> DataFrame:
+    """KPIs for each hour of pending clean rows, separately per group of ``by``.
 
     ``span='purchases'`` runs from the first to the last purchase hour, so
     visitor-only hours outside it are absent and no purchase gives no rows;
@@ -105,11 +105,14 @@ def hourly_kpis(pending: DataFrame, span: str = "purchases") -> DataFrame:
     """
     if span not in ("purchases", "all"):
         raise ValueError("span must be 'purchases' or 'all'")
-    measures = hourly_measures(pending)
+    by = list(by)
+    measures = hourly_measures(pending, by)
     anchors = measures.filter(F.col("has_purchase") == 1) if span == "purchases" else measures
-    rows = hour_spine(anchors).join(measures, "ts_start", "left")
+    bounds = anchors.groupBy(*by).agg(F.min("ts_start").alias("lo"), F.max("ts_start").alias("hi"))
+    spine = bounds.select(*by, F.explode(F.sequence("lo", "hi", F.lit(HOUR_S).cast("bigint"))).alias("ts_start"))
+    rows = spine.join(measures, [*by, "ts_start"], "left")
     return rows.select(
-        "ts_start",
+        *by, "ts_start",
         F.coalesce("revenue", F.lit(0)).cast("double").alias("revenue"),
         F.coalesce("buyers", F.lit(0).cast("bigint")).alias("buyers"),
         F.coalesce("purchases", F.lit(0).cast("bigint")).alias("purchases"),

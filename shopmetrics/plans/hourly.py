@@ -136,13 +136,14 @@ def hour_of(ts_col: str = "timestamp"):
 
 
 # Reference SQL (DuckDB) for the jobs above, over a view named shop_events.
-_PENDING_SQL = """
-cut AS (SELECT (max(epoch(timestamp))::BIGINT // 3600) * 3600 AS cutoff FROM shop_events),
+_PENDING_TEMPLATE = """
+cut AS (SELECT (floor(epoch(max(timestamp)))::BIGINT // 3600) * 3600 AS cutoff FROM {source}),
 pend AS (
   SELECT (floor(epoch(timestamp))::BIGINT // 3600) * 3600 AS ts_start, e.*
-  FROM shop_events e, cut
+  FROM {source} e, cut
   WHERE isDeleted = 0 AND detectedDuplicate = 0 AND detectedCorruption = 0
     AND epoch(timestamp) < cutoff)"""
+_PENDING_SQL = _PENDING_TEMPLATE.format(source="shop_events")
 
 HOURLY_PURCHASES_SQL = f"""
 WITH {_PENDING_SQL}
@@ -179,6 +180,14 @@ FROM spine s LEFT JOIN m USING (ts_start)
 """
 
 HOURLY_KPIS_SQL = _HOURLY_KPIS_TEMPLATE.format(pending=_PENDING_SQL, anchor="WHERE has_purchase = 1")
+
+
+
+def hourly_kpis_sql(source: str) -> str:
+    """Hourly KPI SQL over any relation with the live-table columns."""
+    return _HOURLY_KPIS_TEMPLATE.format(pending=_PENDING_TEMPLATE.format(source=source),
+                                        anchor="WHERE has_purchase = 1")
+
 HOURLY_KPIS_ALL_HOURS_SQL = _HOURLY_KPIS_TEMPLATE.format(pending=_PENDING_SQL, anchor="")
 
 FILLED_HOURLY_PURCHASES_SQL = f"""
@@ -221,7 +230,7 @@ FROM j
 """
 
 LATEST_HOUR_CUTOFF_SQL = """
-SELECT (max(epoch(timestamp))::BIGINT // 3600) * 3600 AS cutoff FROM shop_events
+SELECT (floor(epoch(max(timestamp)))::BIGINT // 3600) * 3600 AS cutoff FROM shop_events
 """
 
 SCAN_EVENT_COLUMNS_SQL = """
@@ -235,7 +244,7 @@ SELECT * FROM shop_events WHERE detectedDuplicate = 0 AND detectedCorruption = 0
 PENDING_EVENTS_SQL = """
 SELECT * FROM shop_events
 WHERE isDeleted = 0
-  AND epoch(timestamp) < (SELECT (max(epoch(timestamp))::BIGINT // 3600) * 3600 FROM shop_events)
+  AND epoch(timestamp) < (SELECT (floor(epoch(max(timestamp)))::BIGINT // 3600) * 3600 FROM shop_events)
 """
 
 PURCHASE_EVENTS_SQL = """
