@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopmetrics.operators import audience as au
 from shopmetrics.session import new_work_dir
+from shopmetrics.schemas import SCORING_PROFILE_SCHEMA
 from shopmetrics.sources.profiles import read_profiles_json, write_profiles_json
+from shopmetrics.sources.topic import as_messages, publish_segments, read_topic_stream
+from shopmetrics.streaming.sinks import as_json_messages, read_folder_sink, start_folder_sink
 from shopmetrics.sources.tables import AUDIENCE_PROFILES, read_table
 
 log = logging.getLogger(__name__)
@@ -108,6 +111,28 @@ def predict_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return au.predict(model, profiles.filter(F.col("gender_age").isNull()))
 
 
+def score_profile_stream(spark: SparkSession, model_path: str, topic_dir: str, sink_dir: str,
+                         checkpoint_dir: str, available_now: bool = True):
+    """Score profile messages (uid, visits) with a saved model; publish uid and class as JSON."""
+    model = PipelineModel.load(model_path)
+    stream = read_topic_stream(spark, topic_dir)
+    profiles = stream.select(F.from_json("value", SCORING_PROFILE_SCHEMA).alias("p")).select("p.*")
+    return start_folder_sink(as_json_messages(au.predict(model, profiles)), sink_dir, checkpoint_dir,
+                             "append", available_now)
+
+
+def stream_score_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the model, stream the unlabelled profiles through it, read the published classes."""
+    work = new_work_dir(spark, "profile-scoring")
+    train_and_save(spark, data_dir, f"{work}/model")
+    unlabelled = _profiles(spark, data_dir).filter(F.col("gender_age").isNull()).select("uid", "visits")
+    publish_segments(as_messages(unlabelled), f"{work}/topic")
+    score_profile_stream(spark, f"{work}/model", f"{work}/topic", f"{work}/sink",
+                         f"{work}/checkpoint").awaitTermination()
+    published = read_folder_sink(spark, f"{work}/sink")
+    return published.select(F.from_json("value", "uid string, gender_age string").alias("m")).select("m.*")
+
+
 # Reference SQL (DuckDB) over a view named audience_profiles.
 PROJECT_VISIT_URLS_SQL = """
 SELECT uid, gender_age, list_transform(visits, lambda v: v.url) AS urls FROM audience_profiles

@@ -62,3 +62,11 @@ def publish_segments(messages: DataFrame, folder: str, segments: int = 4) -> Non
 def preview(messages: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` messages with the smallest offsets (a top-k, not a full sort)."""
     return messages.orderBy("msg_offset").limit(n).select("msg_offset", "value")
+
+
+def as_messages(df: DataFrame) -> DataFrame:
+    """Rows as topic messages: a unique offset and the row as a JSON object."""
+    return df.select(F.monotonically_increasing_id().alias("msg_offset"),
+                     F.spark_partition_id().alias("msg_partition"),
+                     F.current_timestamp().alias("msg_time"),
+                     F.to_json(F.struct(*df.columns)).alias("value"))
