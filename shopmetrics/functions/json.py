@@ -25,10 +25,15 @@ def parse_payload(value) -> Column:
     return F.try_parse_json(_col(value))
 
 
+def parse_object(value) -> Column:
+    """Text to VARIANT when it is one well-formed JSON object, else null."""
+    v = _col(value)
+    return F.when(F.ltrim(v).startswith("{"), parse_payload(v))
+
+
 def is_json_object(value) -> Column:
     """True when the text is one well-formed JSON object."""
-    v = _col(value)
-    return F.coalesce(F.ltrim(v).startswith("{") & parse_payload(v).isNotNull(), F.lit(False))
+    return parse_object(value).isNotNull()
 
 
 def field(variant: Column, name: str) -> Column:
@@ -81,13 +86,11 @@ def value_text(fv: Column) -> Column:
     return F.when(json_type(fv) == "STRING", F.variant_get(fv, "$", "string")).otherwise(F.to_json(fv))
 
 
-def decode_click_event(value) -> Column:
-    """Decode a click message payload into a struct of the 16 typed event fields.
+def decode_click_event(obj: Column) -> Column:
+    """The 16 typed event fields of a parsed payload (see :func:`parse_object`) as a struct.
 
     A payload that is not a JSON object gives a struct of nulls.
     """
-    v = _col(value)
-    obj = F.when(is_json_object(v), parse_payload(v))
     out = []
     for name, dtype in CLICK_EVENT_FIELDS:
         fv = field(obj, name)

@@ -4,13 +4,15 @@ from pyspark.sql import Column, functions as F
 
 # Runs of "http://", "https://", "httpss://"... collapse into one "http://".
 REPEATED_SCHEMES_RE = r"(https*://)+"
-# White space Python's str.strip removes: Unicode white space plus the
-# ASCII information separators.
-EDGE_SPACE_RE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
+# Every character Python's str.isspace() accepts: what str.strip() removes.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 # A '%' that does not start a valid two-digit escape.
 STRAY_PERCENT_RE = r"%(?![0-9A-Fa-f]{2})"
-SCHEME_RE = r"^([A-Za-z][A-Za-z0-9+.\-]*):"
-AUTHORITY_RE = r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)"
+# Scheme http or https in any case, then "//" and the authority up to the
+# first '/', '?' or '#'; one leading lower-case "www." is left out of group 1.
+HTTP_AUTHORITY_RE = r"^[Hh][Tt][Tt][Pp][Ss]?://(?:www\.)?([^/?#]*)"
 
 
 def _col(c) -> Column:
@@ -18,15 +20,14 @@ def _col(c) -> Column:
 
 
 def strip_text(text) -> Column:
-    """Remove leading and trailing white space, tabs and line breaks included."""
-    return F.regexp_replace(_col(text), EDGE_SPACE_RE, "")
+    """Remove leading and trailing white space, tabs and line breaks included (no regex)."""
+    return F.btrim(_col(text), F.lit(WHITE_SPACE))
 
 
 def percent_decode(text) -> Column:
     """Decode valid %XX escapes as UTF-8; broken escapes and '+' stay as they are."""
     t = F.regexp_replace(_col(text), STRAY_PERCENT_RE, "%25")
-    t = F.regexp_replace(t, r"\+", "%2B")
-    return F.try_url_decode(t)
+    return F.try_url_decode(F.replace(t, F.lit("+"), F.lit("%2B")))
 
 
 def url_domain(url) -> Column:
@@ -36,12 +37,13 @@ def url_domain(url) -> Column:
     percent-decoded, the scheme must be http or https (any case), and the
     authority after ``//`` is kept as written (case, port and user info
     included) minus one leading lower-case ``www.``. Empty gives null.
+
+    Every step appears once in the expression tree, which matters inside
+    ``transform`` lambdas where Spark does not share repeated sub-expressions.
     """
     u = F.regexp_replace(_col(url), REPEATED_SCHEMES_RE, "http://")
-    u = percent_decode(strip_text(u))
-    scheme = F.lower(F.regexp_extract(u, SCHEME_RE, 1))
-    host = F.regexp_replace(F.regexp_extract(u, AUTHORITY_RE, 1), r"^www\.", "")
-    return F.when(scheme.isin("http", "https") & (host != ""), host)
+    host = F.regexp_extract(percent_decode(strip_text(u)), HTTP_AUTHORITY_RE, 1)
+    return F.regexp_substr(host, F.lit("(?s).+"))
 
 
 def map_array(arr, fn) -> Column:

@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from shopmetrics.functions.json import decode_click_event, field, is_json_object, parse_payload, value_text
-from shopmetrics.functions.json import as_int_or_int_text
+from shopmetrics.functions.binding import with_bound
+from shopmetrics.functions.json import as_int_or_int_text, decode_click_event, field, parse_object, value_text
 from shopmetrics.functions.time import millis_to_timestamp
 from shopmetrics.schemas import CLICK_EVENT_FIELDS
 
 CLEAN_EVENT_COLUMNS = ["event_time", "eventType", "item_price", "partyId", "sessionId"]
 
 
+def parse_messages(messages: DataFrame, keep=("msg_offset",)) -> DataFrame:
+    """``keep`` columns and ``payload``, the message parsed once (null unless a JSON object)."""
+    return with_bound(messages, list(keep), payload=parse_object("value"))
+
+
 def decode_messages(messages: DataFrame, keep=("msg_offset",)) -> DataFrame:
     """The 16 typed event fields of each message; non-object payloads give nulls."""
-    return messages.select(*keep, decode_click_event("value").alias("e")).select(
+    parsed = parse_messages(messages, keep)
+    return parsed.select(*keep, decode_click_event(F.col("payload")).alias("e")).select(
         *keep, *[F.col(f"e.{n}").alias(n) for n, _ in CLICK_EVENT_FIELDS])
 
 
@@ -35,9 +41,8 @@ def clean_events(messages: DataFrame) -> DataFrame:
 
 def price_casts(messages: DataFrame) -> DataFrame:
     """Messages holding a non-null price: its JSON text and its integer value (or null)."""
-    obj = F.when(is_json_object("value"), parse_payload("value"))
-    price = field(obj, "item_price")
-    return (messages.select("msg_offset", price.alias("p"))
+    price = field(F.col("payload"), "item_price")
+    return (parse_messages(messages).select("msg_offset", price.alias("p"))
             .filter(F.col("p").isNotNull() & ~F.is_variant_null("p"))
             .select("msg_offset", value_text(F.col("p")).alias("price_text"),
                     as_int_or_int_text(F.col("p")).alias("item_price")))
@@ -45,5 +50,6 @@ def price_casts(messages: DataFrame) -> DataFrame:
 
 def split_json_objects(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(messages whose payload is a JSON object, the rest for quarantine)."""
-    ok = is_json_object("value")
+    ok = F.ltrim(F.col("value")).startswith("{") & F.try_parse_json("value").isNotNull()
+    ok = F.coalesce(ok, F.lit(False))
     return messages.filter(ok), messages.filter(~ok)

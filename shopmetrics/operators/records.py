@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from shopmetrics.functions.binding import with_bound
 from shopmetrics.functions.json import field, json_type, parse_payload
 
 # Avro primitive -> (JSON types it accepts, Spark type it becomes).
@@ -29,7 +30,7 @@ def conform(lines: DataFrame, fields: list[tuple[str, str]], column: str = "line
     of the JSON type its Avro type takes (a quoted number is not an integer)
     and fit that type. Extra fields are ignored.
     """
-    payload = parse_payload(column)
+    payload = F.col("_payload")
     checks: list[Column] = []
     values: list[Column] = []
     for name, avro_type in fields:
@@ -41,7 +42,8 @@ def conform(lines: DataFrame, fields: list[tuple[str, str]], column: str = "line
         checks.append(F.coalesce(json_type(fv).isin(*kinds) & value.isNotNull(), F.lit(False)))
         values.append(value.alias(name))
     ok = reduce(lambda a, b: a & b, checks)
-    tagged = filter_json_lines(lines, column).select(F.col(column), ok.alias("_ok"), *values)
+    parsed = with_bound(filter_json_lines(lines, column), [column], _payload=parse_payload(column))
+    tagged = parsed.select(F.col(column), ok.alias("_ok"), *values)
     records = tagged.filter(F.col("_ok")).select(*[name for name, _ in fields])
     rejected = tagged.filter(~F.col("_ok")).select(column)
     return records, rejected

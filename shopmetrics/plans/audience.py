@@ -17,13 +17,23 @@ from shopmetrics.schemas import SCORING_PROFILE_SCHEMA
 from shopmetrics.sources.profiles import read_profiles_json, write_profiles_json
 from shopmetrics.sources.topic import as_messages, publish_segments, read_topic_stream
 from shopmetrics.streaming.sinks import as_json_messages, read_folder_sink, start_folder_sink
-from shopmetrics.sources.tables import AUDIENCE_PROFILES, read_table
+from shopmetrics.sources.tables import AUDIENCE_PROFILES, read_spread, read_table
 
 log = logging.getLogger(__name__)
 
 
+PROFILE_COLUMNS = ["uid", "gender_age", "visits"]
+
+
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, AUDIENCE_PROFILES, ["uid", "gender_age", "visits"])
+    """Profiles as stored. Model fitting runs ~100 distributed passes, which
+    favour the table's own partitioning over a round-robin spread."""
+    return read_table(spark, data_dir, AUDIENCE_PROFILES, PROFILE_COLUMNS)
+
+
+def _profiles_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles for one-pass URL parsing jobs, spread over the cores (see ``spread``)."""
+    return read_spread(spark, data_dir, AUDIENCE_PROFILES, PROFILE_COLUMNS)
 
 
 def split(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -58,15 +68,15 @@ def project_visit_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return au.distinct_url_domains(_profiles(spark, data_dir))
+    return au.distinct_url_domains(_profiles_spread(spark, data_dir))
 
 
 def map_url_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return au.profile_domains(_profiles(spark, data_dir))
+    return au.profile_domains(_profiles_spread(spark, data_dir))
 
 
 def domain_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return au.domain_counts(_profiles(spark, data_dir))
+    return au.domain_counts(_profiles_spread(spark, data_dir))
 
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shopmetrics.operators import messages as msg
 from shopmetrics.operators.kpis import BATCH_WINDOW_COLUMNS, window_kpis, window_start_end
 from shopmetrics.session import new_work_dir
-from shopmetrics.sources.tables import CLICK_MESSAGES, read_table
+from shopmetrics.sources.tables import CLICK_MESSAGES, read_spread, read_table
 from shopmetrics.sources.topic import preview
 from shopmetrics.streaming.sinks import as_json_messages, read_folder_sink, write_message_batch
 
 
 def _messages(spark: SparkSession, data_dir: str, columns=("msg_offset", "value")) -> DataFrame:
-    return read_table(spark, data_dir, CLICK_MESSAGES, list(columns))
+    return read_spread(spark, data_dir, CLICK_MESSAGES, list(columns))
 
 
 def read_topic_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,3 +163,7 @@ SELECT msg_offset, msg_partition, value FROM click_messages
 PREVIEW_ROWS_SQL = """
 SELECT msg_offset, value FROM click_messages ORDER BY msg_offset LIMIT 20
 """
+
+WINDOW_KPIS_STREAM_EXACT_SQL = f"""
+SELECT start_ts, end_ts, revenue, visitors, purchases, aov FROM ({WINDOW_KPIS_EXACT_SQL})
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopmetrics.operators.records import conform, filter_json_lines
 from shopmetrics.session import new_work_dir
 from shopmetrics.sources.avro import latest_schema, read_avro, record_fields, write_avro
-from shopmetrics.sources.tables import AVRO_SCHEMAS, FLAT_VISIT_LINES, read_table
+from shopmetrics.sources.tables import AVRO_SCHEMAS, FLAT_VISIT_LINES, read_spread, read_table
 
 SUBJECT = "flat-visits-value"
 
@@ -20,7 +20,7 @@ def json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_avro_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform lines to the newest schema version, write Avro, quarantine the rest; read back."""
     schema = latest_schema(read_table(spark, data_dir, AVRO_SCHEMAS), SUBJECT)
-    records, rejected = conform(read_table(spark, data_dir, FLAT_VISIT_LINES), record_fields(schema))
+    records, rejected = conform(read_spread(spark, data_dir, FLAT_VISIT_LINES), record_fields(schema))
     work = new_work_dir(spark, "avro-visits")
     write_avro(records, f"{work}/records", schema)
     rejected.write.mode("errorifexists").parquet(f"{work}/quarantine")

@@ -18,7 +18,7 @@ from shopmetrics.operators.events import latest_hour_cutoff, pending_clean
 from shopmetrics.schemas import HOURLY_KPI_COLUMNS, LIVE_EVENT_COLUMNS
 from shopmetrics.session import new_work_dir
 from shopmetrics.sources.rollup_store import RollupStore, RunRecord
-from shopmetrics.sources.tables import CLICK_MESSAGES, SHOP_EVENTS, read_table
+from shopmetrics.sources.tables import CLICK_MESSAGES, SHOP_EVENTS, read_spread, read_table
 from shopmetrics.plans.hourly import HOURLY_KPIS_SQL, hourly_kpis_sql
 from shopmetrics.plans.click_topic import DECODED_MESSAGES_SQL
 
@@ -113,7 +113,7 @@ def stats_fields_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_click_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load click messages into an empty live table and return the appended rows."""
     store = RollupStore(spark, new_work_dir(spark, "ingest"))
-    load_id = ingest_messages(store, read_table(spark, data_dir, CLICK_MESSAGES))
+    load_id = ingest_messages(store, read_spread(spark, data_dir, CLICK_MESSAGES))
     rows = store.stored_rows()
     if load_id is not None:
         rows = rows.filter(F.col("load_id") == load_id)
@@ -123,7 +123,7 @@ def ingest_click_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the click messages next to shop_events, then run one cycle over both."""
     store = open_store(spark, data_dir, "ingest-rollup")
-    ingest_messages(store, read_table(spark, data_dir, CLICK_MESSAGES))
+    ingest_messages(store, read_spread(spark, data_dir, CLICK_MESSAGES))
     return ro.run_cycle(store)
 
 

@@ -27,3 +27,22 @@ def scan_event_table(spark: SparkSession, data_dir: str,
                      columns=("eventType", "item_price", "partyId", "sessionId", "timestamp")) -> DataFrame:
     """The live event table, narrowed to the columns a rollup needs."""
     return read_table(spark, data_dir, SHOP_EVENTS, list(columns))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing (regular expressions, JSON, URLs) is the expensive step of several
+    jobs; a small table stored as one row group would otherwise be parsed by
+    a single task. Large inputs already split into many partitions and are
+    returned unchanged, without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """:func:`read_table` for jobs whose per-row work dominates; see :func:`spread`."""
+    return spread(read_table(spark, data_dir, name, columns))
