@@ -57,6 +57,12 @@ def event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(*window_start_end()).distinct())
 
 
+def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages a load would set aside: payloads that are not one JSON object."""
+    _, rejected = msg.split_json_objects(_messages(spark, data_dir, ("msg_offset", "msg_partition", "value")))
+    return rejected
+
+
 def window_kpi_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact window KPIs published as keyless JSON messages, read back from the sink."""
     sink = new_work_dir(spark, "window-kpi-sink")
@@ -68,8 +74,8 @@ def window_kpi_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over a view named click_messages.
-_OBJ = ("CASE WHEN json_valid(value) AND ltrim(value) LIKE '{%' "
-        "AND json_type(value) = 'OBJECT' THEN value END")
+_OBJ = ("CASE WHEN ltrim(value) LIKE '{%' AND "
+        "(CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT' THEN value END")
 
 
 def _t(f):
@@ -167,3 +173,9 @@ SELECT msg_offset, value FROM click_messages ORDER BY msg_offset LIMIT 20
 WINDOW_KPIS_STREAM_EXACT_SQL = f"""
 SELECT start_ts, end_ts, revenue, visitors, purchases, aov FROM ({WINDOW_KPIS_EXACT_SQL})
 """
+
+QUARANTINED_MESSAGES_SQL = f"""
+SELECT msg_offset, msg_partition, value FROM click_messages
+WHERE NOT coalesce(ltrim(value) LIKE '{{%' AND (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT',
+                   false)
+"""

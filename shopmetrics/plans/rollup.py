@@ -189,7 +189,8 @@ SELECT msg_offset, make_timestamptz(timestamp * 1000) AS timestamp, referer, loc
        CAST(firstInSession AS TINYINT) AS firstInSession, userAgentName, CAST(0 AS TINYINT) AS isDeleted
 FROM ({DECODED_MESSAGES_SQL})
 WHERE msg_offset IN (SELECT msg_offset FROM click_messages
-                     WHERE json_valid(value) AND ltrim(value) LIKE '{{%' AND json_type(value) = 'OBJECT')
+                     WHERE ltrim(value) LIKE '{{%'
+                       AND (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT')
 """
 
 _LIVE_AND_INGESTED = f"""(
