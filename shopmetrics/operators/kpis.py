@@ -16,7 +16,7 @@ passes over the raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shopmetrics.functions.measures import ratio, ratio_or_zero
 from shopmetrics.functions.time import HOUR_S, epoch_seconds, hour_start_seconds
@@ -102,24 +102,35 @@ def hourly_kpis(pending: DataFrame, span: str = "purchases", by: list[str] = ())
     visitor-only hours outside it are absent and no purchase gives no rows;
     ``span='all'`` covers every hour holding a row. Hours inside the span
     without rows are zeros, and undefined ratios are 0.
+
+    The events are aggregated once. The span and the empty hours are then
+    derived from that aggregate (one row per hour and group): each hour
+    with rows also emits the empty hours up to the next hour with rows.
     """
     if span not in ("purchases", "all"):
         raise ValueError("span must be 'purchases' or 'all'")
     by = list(by)
     measures = hourly_measures(pending, by)
-    anchors = measures.filter(F.col("has_purchase") == 1) if span == "purchases" else measures
-    bounds = anchors.groupBy(*by).agg(F.min("ts_start").alias("lo"), F.max("ts_start").alias("hi"))
-    spine = bounds.select(*by, F.explode(F.sequence("lo", "hi", F.lit(HOUR_S).cast("bigint"))).alias("ts_start"))
-    rows = spine.join(measures, [*by, "ts_start"], "left")
-    return rows.select(
-        *by, "ts_start",
-        F.coalesce("revenue", F.lit(0)).cast("double").alias("revenue"),
-        F.coalesce("buyers", F.lit(0).cast("bigint")).alias("buyers"),
-        F.coalesce("purchases", F.lit(0).cast("bigint")).alias("purchases"),
-        F.coalesce("visitors", F.lit(0).cast("bigint")).alias("visitors"),
-        ratio_or_zero(F.coalesce("buyers", F.lit(0)), F.coalesce("visitors", F.lit(0))).alias("cr"),
-        ratio_or_zero(F.coalesce("revenue", F.lit(0)), F.coalesce("purchases", F.lit(0))).alias("aov"),
-        (F.col("ts_start") + HOUR_S).alias("ts_end"))
+    group = Window.partitionBy(*by)
+    anchor = F.when(F.col("has_purchase") == 1, F.col("ts_start")) if span == "purchases" else F.col("ts_start")
+    following = F.lead("ts_start").over(group.orderBy("ts_start"))
+    located = measures.select("*", F.min(anchor).over(group).alias("lo"), F.max(anchor).over(group).alias("hi"),
+                              following.alias("next_start"))
+    inside = located.filter((F.col("ts_start") >= F.col("lo")) & (F.col("ts_start") <= F.col("hi")))
+    last = F.least(F.coalesce(F.col("next_start") - HOUR_S, F.col("ts_start")), F.col("hi"))
+    hours = inside.select("*", F.explode(F.sequence("ts_start", last, F.lit(HOUR_S).cast("bigint"))).alias("hour"))
+    filled = F.col("hour") == F.col("ts_start")
+
+    def value(c: str, dtype: str) -> Column:
+        return F.when(filled, F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).cast(dtype)
+
+    revenue, buyers, purchases, visitors = (value("revenue", "double"), value("buyers", "bigint"),
+                                            value("purchases", "bigint"), value("visitors", "bigint"))
+    return hours.select(
+        *by, F.col("hour").alias("ts_start"), revenue.alias("revenue"), buyers.alias("buyers"),
+        purchases.alias("purchases"), visitors.alias("visitors"),
+        ratio_or_zero(buyers, visitors).alias("cr"), ratio_or_zero(revenue, purchases).alias("aov"),
+        (F.col("hour") + HOUR_S).alias("ts_end"))
 
 
 # -- event-time windows ----------------------------------------------------
