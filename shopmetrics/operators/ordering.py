@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from shopmetrics.session import shared_dir
+
 _P, _M, _N = "_part", "_mono", "_n"
 
 
@@ -15,6 +17,7 @@ def with_global_position(df: DataFrame, order: list[Column | str], name: str = "
     (one row per partition) gives its starting offset, and the offsets are
     broadcast, their size being bounded by the number of partitions.
     """
+    shared_dir(df.sparkSession)  # the checkpoint folder must be set
     sorted_df = df.orderBy(*order).checkpoint(eager=True)
     located = sorted_df.select("*", F.spark_partition_id().alias(_P),
                                F.monotonically_increasing_id().alias(_M))

@@ -18,7 +18,7 @@ from shopmetrics.operators.events import latest_hour_cutoff, pending_clean
 from shopmetrics.schemas import HOURLY_KPI_COLUMNS, LIVE_EVENT_COLUMNS
 from shopmetrics.session import new_work_dir
 from shopmetrics.sources.rollup_store import RollupStore, RunRecord
-from shopmetrics.sources.tables import CLICK_MESSAGES, SHOP_EVENTS, read_spread, read_table
+from shopmetrics.sources.tables import CLICK_MESSAGES, SHOP_EVENTS, read_spread, read_table, table_path
 from shopmetrics.plans.hourly import HOURLY_KPIS_SQL, hourly_kpis_sql
 from shopmetrics.plans.click_topic import DECODED_MESSAGES_SQL
 
@@ -27,10 +27,9 @@ STATS_FIELDS = "partyId,eventType,item_price"
 
 
 def open_store(spark: SparkSession, data_dir: str, name: str) -> RollupStore:
-    """A fresh store whose live table holds ``shop_events``, one load per ``loaded_at``."""
+    """A fresh store whose live table is ``shop_events``, attached in place, one load per ``loaded_at``."""
     store = RollupStore(spark, new_work_dir(spark, name))
-    events = read_table(spark, data_dir, SHOP_EVENTS)
-    store.append_live(events.withColumn("load_id", epoch_seconds("loaded_at")))
+    store.attach_live(table_path(data_dir, SHOP_EVENTS), "loaded_at")
     return store
 
 
@@ -148,8 +147,7 @@ def monthly_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = new_work_dir(spark, "monthly-events")
     events = read_table(spark, data_dir, SHOP_EVENTS).withColumn("yyyymm", year_month("timestamp"))
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    (events.repartitionByRange(parts, "yyyymm", "timestamp").sortWithinPartitions("yyyymm", "timestamp")
+    (events.repartitionByRange("yyyymm", "timestamp").sortWithinPartitions("yyyymm", "timestamp")
      .write.mode("errorifexists").partitionBy("yyyymm").parquet(path))
     back = spark.read.parquet(path)
     return back.select(*LIVE_EVENT_COLUMNS, F.col("yyyymm").cast("int"))

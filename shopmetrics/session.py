@@ -13,8 +13,12 @@ from pyspark.sql import SparkSession
 # timestamps unambiguous. windowGroupLimitThreshold: the per-user history
 # keeps the newest 4,096 visits; above the default threshold of 1,000 Spark
 # would not apply the partial top-k before the shuffle, and one heavy user
-# would then ship all of its rows to a single task.
+# would then ship all of its rows to a single task. State store: window
+# state without a watermark is never evicted, so it is kept in RocksDB on
+# local disk rather than on the executor heap.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -6,6 +6,9 @@ made atomic through a commit log instead of rewriting data:
 * ``live/batch=B/`` holds the rows of one load batch. Every row carries a
   rising ``load_id``. The batch becomes visible once its manifest
   ``live_manifest/batch=B/`` (batch, highest load id, row count) is written.
+  An existing, immutable table can be attached instead of copied: its
+  manifest names its folder and the column whose epoch seconds are the
+  load id (for example ``loaded_at``).
 * ``hourly/attempt=A/`` holds the hourly rows one cycle attempt wrote, each
   tagged with its ``run_id``.
 * ``commits/batch=C/`` holds run records ``(run_id, attempt, max_load,
@@ -36,7 +39,8 @@ STORED_LIVE_SCHEMA = StructType(LIVE_EVENT_SCHEMA.fields + [
     StructField("load_id", LongType()), StructField("msg_offset", LongType())])
 
 MANIFEST_SCHEMA = StructType([
-    StructField("batch", LongType()), StructField("max_load", LongType()), StructField("rows", LongType())])
+    StructField("batch", LongType()), StructField("max_load", LongType()), StructField("rows", LongType()),
+    StructField("path", StringType()), StructField("load_column", StringType())])
 
 COMMIT_SCHEMA = StructType([
     StructField("run_id", LongType()), StructField("attempt", StringType()),
@@ -125,17 +129,40 @@ class RollupStore:
         rows.write.mode("append").parquet(target)
         stored = self.spark.read.schema(STORED_LIVE_SCHEMA).parquet(target)
         summary = stored.agg(F.lit(batch).cast("bigint").alias("batch"), F.max("load_id").alias("max_load"),
-                             F.count(F.lit(1)).alias("rows"))
+                             F.count(F.lit(1)).alias("rows"), F.lit(None).cast("string").alias("path"),
+                             F.lit(None).cast("string").alias("load_column"))
         summary.coalesce(1).write.mode("append").parquet(f"{self.manifest_dir}/batch={batch}")
         return batch
 
+    def attach_live(self, path: str, load_column: str = "loaded_at") -> int:
+        """Register an existing live-table folder as one batch without copying it.
+
+        Each row's load id is the epoch seconds of ``load_column``. The folder
+        must not change afterwards; later loads are appended as new batches.
+        """
+        rows = self.spark.read.schema(LIVE_EVENT_SCHEMA).parquet(path)
+        max_load = rows.agg(F.max(epoch_seconds(load_column))).first()[0]
+        batch = max(self._next_batch(self.live_dir), self._next_batch(self.manifest_dir))
+        record = self.spark.createDataFrame([(batch, max_load, None, path, load_column)], MANIFEST_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(f"{self.manifest_dir}/batch={batch}")
+        return batch
+
     def stored_rows(self, max_load: int | None = None) -> DataFrame:
         """Visible rows as stored, with ``load_id`` and ``msg_offset``."""
-        batches = [f"{self.live_dir}/batch={r.batch}"
-                   for r in self._read_log(self.manifest_dir, MANIFEST_SCHEMA)]
-        if not batches:
+        manifest = self._read_log(self.manifest_dir, MANIFEST_SCHEMA)
+        own = [f"{self.live_dir}/batch={r.batch}" for r in manifest if r.path is None]
+        parts = [self.spark.read.schema(STORED_LIVE_SCHEMA).parquet(*own)] if own else []
+        for r in manifest:
+            if r.path is not None:
+                attached = self.spark.read.schema(LIVE_EVENT_SCHEMA).parquet(r.path)
+                parts.append(attached.select(*LIVE_EVENT_SCHEMA.fieldNames(),
+                                             epoch_seconds(r.load_column).alias("load_id"),
+                                             F.lit(None).cast("bigint").alias("msg_offset")))
+        if not parts:
             return self.spark.createDataFrame([], STORED_LIVE_SCHEMA)
-        rows = self.spark.read.schema(STORED_LIVE_SCHEMA).parquet(*batches)
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
         if max_load is not None:
             rows = rows.filter(F.col("load_id") <= F.lit(max_load))
         return rows
