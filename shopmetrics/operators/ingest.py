@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from shopmetrics.functions.time import millis_to_timestamp
-from shopmetrics.operators.messages import decode_messages, split_json_objects
+from shopmetrics.functions.json import decode_click_event
+from shopmetrics.operators.messages import parse_messages
+from shopmetrics.schemas import CLICK_EVENT_FIELDS
 from shopmetrics.schemas import FLAG_FIELDS
 
 INGESTED_COLUMNS = ["msg_offset", "timestamp", "referer", "location", "remoteHost", "partyId", "sessionId",
@@ -19,8 +21,11 @@ def messages_to_live_rows(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     Unknown fields are ignored and missing ones are null; flags are stored
     as 1/0; nothing is deduplicated, so a redelivered message loads again.
     """
-    objects, rejected = split_json_objects(messages)
-    decoded = decode_messages(objects)
+    parsed = parse_messages(messages, keep=messages.columns)
+    rejected = parsed.filter(F.col("payload").isNull()).select(*messages.columns)
+    decoded = (parsed.filter(F.col("payload").isNotNull())
+               .select("msg_offset", decode_click_event(F.col("payload")).alias("e"))
+               .select("msg_offset", *[F.col(f"e.{n}").alias(n) for n, _ in CLICK_EVENT_FIELDS]))
     rows = decoded.select(
         "msg_offset", millis_to_timestamp("timestamp").alias("timestamp"),
         *[F.col(c).cast("tinyint").alias(c) if c in FLAG_FIELDS else F.col(c)

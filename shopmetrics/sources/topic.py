@@ -53,10 +53,22 @@ def read_topic_stream(spark: SparkSession, folder: str, max_segments_per_batch:
 
 
 def publish_segments(messages: DataFrame, folder: str, segments: int = 4) -> None:
-    """Append messages to a segment folder as ``segments`` files, each a range of offsets."""
-    (messages.select(*TOPIC_SCHEMA.fieldNames())
-     .repartitionByRange(segments, "msg_offset").sortWithinPartitions("msg_offset")
-     .write.mode("append").parquet(folder))
+    """Append messages to a segment folder as ``segments`` consecutive offset ranges.
+
+    Segments are written one after another, so a stream reading the folder
+    oldest file first sees the messages in offset order, one range per
+    micro-batch when it reads one file per trigger.
+    """
+    rows = messages.select(*TOPIC_SCHEMA.fieldNames())
+    cuts = rows.approxQuantile("msg_offset", [i / segments for i in range(1, segments)], 0.0) if segments > 1 else []
+    bounds = [None, *sorted(set(cuts)), None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = rows
+        if lo is not None:
+            part = part.filter(F.col("msg_offset") > F.lit(lo))
+        if hi is not None:
+            part = part.filter(F.col("msg_offset") <= F.lit(hi))
+        part.orderBy("msg_offset").coalesce(1).write.mode("append").parquet(folder)
 
 
 def preview(messages: DataFrame, n: int = 20) -> DataFrame:
