@@ -143,7 +143,7 @@ def stream_score_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select(F.from_json("value", "uid string, gender_age string").alias("m")).select("m.*")
 
 
-# Reference SQL (DuckDB) over a view named audience_profiles.
+# SQL stating the results (DuckDB) over a view named audience_profiles.
 PROJECT_VISIT_URLS_SQL = """
 SELECT uid, gender_age, list_transform(visits, lambda v: v.url) AS urls FROM audience_profiles
 """

@@ -73,7 +73,7 @@ def window_kpi_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(F.get_json_object("value", "$.start_ts").cast("bigint").alias("start_ts"), "value")
 
 
-# Reference SQL (DuckDB) over a view named click_messages.
+# SQL stating the results (DuckDB) over a view named click_messages.
 _OBJ = ("CASE WHEN ltrim(value) LIKE '{%' AND "
         "(CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT' THEN value END")
 

@@ -135,7 +135,7 @@ def hour_of(ts_col: str = "timestamp"):
     return hour_start_seconds(ts_col)
 
 
-# Reference SQL (DuckDB) for the jobs above, over a view named shop_events.
+# SQL stating the results (DuckDB) for the jobs above, over a view named shop_events.
 _PENDING_TEMPLATE = """
 cut AS (SELECT (floor(epoch(max(timestamp)))::BIGINT // 3600) * 3600 AS cutoff FROM {source}),
 pend AS (

@@ -27,7 +27,7 @@ def publish_avro_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_avro(spark, f"{work}/records")
 
 
-# Reference SQL (DuckDB) over a view named flat_visit_lines.
+# SQL stating the results (DuckDB) over a view named flat_visit_lines.
 JSON_LINES_SQL = """
 SELECT line FROM flat_visit_lines WHERE starts_with(line, '{')
 """

@@ -153,7 +153,7 @@ def monthly_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(*LIVE_EVENT_COLUMNS, F.col("yyyymm").cast("int"))
 
 
-# Reference SQL (DuckDB) over a view named shop_events.
+# SQL stating the results (DuckDB) over a view named shop_events.
 LIVE_TOTALS_SQL = """
 SELECT CAST(coalesce(sum(item_price), 0) AS DOUBLE) AS revenue, count(DISTINCT sessionId) AS purchases
 FROM shop_events
