@@ -64,6 +64,8 @@ class RollupStore:
         self.hourly_dir = f"{self.path}/hourly"
         self.commit_dir = f"{self.path}/commits"
         self.quarantine_dir = f"{self.path}/quarantine"
+        # Log contents read by this writer, dropped whenever it writes that log.
+        self._logs: dict[str, list] = {}
 
     # -- logs -------------------------------------------------------------
 
@@ -77,11 +79,18 @@ class RollupStore:
 
     def _read_log(self, folder: str, schema: StructType) -> list:
         """Rows of every complete log batch, each with its ``batch`` number."""
+        if folder in self._logs:
+            return self._logs[folder]
         batches = self._complete_batches(folder)
-        if not batches:
-            return []
-        log = self.spark.read.option("basePath", folder).parquet(*batches)
-        return log.select(*schema.fieldNames(), F.col("batch").cast("bigint")).collect()
+        rows = []
+        if batches:
+            log = self.spark.read.option("basePath", folder).parquet(*batches)
+            rows = log.select(*schema.fieldNames(), F.col("batch").cast("bigint")).collect()
+        self._logs[folder] = rows
+        return rows
+
+    def _log_written(self, folder: str) -> None:
+        self._logs.pop(folder, None)
 
     def runs(self) -> list[RunRecord]:
         """Committed runs in run order; a run committed again is replaced by its newest record.
@@ -132,6 +141,7 @@ class RollupStore:
                              F.count(F.lit(1)).alias("rows"), F.lit(None).cast("string").alias("path"),
                              F.lit(None).cast("string").alias("load_column"))
         summary.coalesce(1).write.mode("append").parquet(f"{self.manifest_dir}/batch={batch}")
+        self._log_written(self.manifest_dir)
         return batch
 
     def attach_live(self, path: str, load_column: str = "loaded_at") -> int:
@@ -145,6 +155,7 @@ class RollupStore:
         batch = max(self._next_batch(self.live_dir), self._next_batch(self.manifest_dir))
         record = self.spark.createDataFrame([(batch, max_load, None, path, load_column)], MANIFEST_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{self.manifest_dir}/batch={batch}")
+        self._log_written(self.manifest_dir)
         return batch
 
     def stored_rows(self, max_load: int | None = None) -> DataFrame:
@@ -205,6 +216,7 @@ class RollupStore:
         else:
             df = records.select(*COMMIT_SCHEMA.fieldNames())
         df.coalesce(1).write.mode("append").parquet(f"{self.commit_dir}/batch={self._next_batch(self.commit_dir)}")
+        self._log_written(self.commit_dir)
 
     def _empty_hourly(self) -> DataFrame:
         return self.spark.createDataFrame([], "run_id bigint, attempt string, " + ", ".join(
