@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopmetrics.operators.messages import clean_events
-from shopmetrics.session import new_work_dir
+from shopmetrics.session import new_work_dir, stream_session
 from shopmetrics.sources.tables import CLICK_MESSAGES, read_table
 from shopmetrics.sources.topic import publish_segments, read_topic_stream
 from shopmetrics.streaming.kpi_stream import final_windows, start_window_kpi_stream
@@ -42,7 +42,8 @@ def stage_click_topic(spark: SparkSession, data_dir: str, topic_dir: str, segmen
 def run_window_kpis(spark: SparkSession, folders: StreamFolders, mode: str, distinct: str,
                     watermark: str | None = None) -> None:
     """Run the window KPI stream over everything in the topic folder, then stop."""
-    query = start_window_kpi_stream(read_topic_stream(spark, folders.topic), folders.sink,
+    streams = stream_session(spark)
+    query = start_window_kpi_stream(read_topic_stream(streams, folders.topic), folders.sink,
                                     folders.checkpoint, mode=mode, distinct=distinct, watermark=watermark)
     query.awaitTermination()
 

@@ -82,3 +82,19 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A child session for starting stateful streams, leaving the caller's settings alone.
+
+    Streaming aggregations keep one state store per shuffle partition, fixed
+    at the first run and not coalesced adaptively; they default here to the
+    cluster's parallelism instead of the session's batch shuffle setting.
+    """
+    child = spark.newSession()
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    child.conf.set("spark.sql.shuffle.partitions", str(max(1, int(n))))
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    if provider:
+        child.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+    return child
