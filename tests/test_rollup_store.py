@@ -143,3 +143,25 @@ def test_stats_fields_reject_bad_names(spark):
                           ("stats_test", "party'Id")]:
         with pytest.raises(ValueError):
             to.select_stats_fields(spark, table, fields)
+
+
+def test_retiring_twice_gives_the_same_rows(spark):
+    events = ev(spark, [(0, BUY, 10, "a", "s1"), (3600, VIEW, 1, "b", "s2"), (7300, VIEW, 1, "c", "s3")])
+    store = store_with(spark, events)
+    ro.retire_before_cutoff(store)
+    once = sorted(map(tuple, store.live_events().collect()))
+    ro.retire_before_cutoff(store)
+    assert sorted(map(tuple, store.live_events().collect())) == once
+    assert [r.partyId for r in store.live_events().filter("isDeleted = 1").collect()] in (["a", "b"], ["b", "a"])
+
+
+def test_replaying_again_appends_nothing(spark):
+    loads = [LOAD + dt.timedelta(hours=h) for h in range(3)]
+    events = ev(spark, [(0, BUY, 10, "a", "s1", 0, 0, 0, loads[0]), (3700, BUY, 5, "b", "s2", 0, 0, 0, loads[1]),
+                        (200, BUY, 3, "c", "s3", 0, 0, 0, loads[2]), (7300, VIEW, 1, "d", "s4", 0, 0, 0, loads[2])])
+    store = store_with(spark, events)
+    first = ro.replay_cycles(store).collect()
+    assert sorted((r.run_load, r.ts_start, r.revenue) for r in first) == [
+        (int(loads[1].timestamp()), H, 10.0), (int(loads[2].timestamp()), H, 3.0),
+        (int(loads[2].timestamp()), H + 3600, 5.0)]
+    assert ro.replay_cycles(store).count() == 0
