@@ -143,11 +143,14 @@ def monthly_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events in one folder per calendar month, time ordered, and read them back.
 
     Range partitioning on (month, time) gives every task a contiguous time
-    range, so a month with most of the rows is still split across tasks.
+    range, so a month with most of the rows is still split across tasks; a
+    unique tiebreaker lets even many rows with one timestamp spread out.
     """
     path = new_work_dir(spark, "monthly-events")
-    events = read_table(spark, data_dir, SHOP_EVENTS).withColumn("yyyymm", year_month("timestamp"))
-    (events.repartitionByRange("yyyymm", "timestamp").sortWithinPartitions("yyyymm", "timestamp")
+    events = (read_table(spark, data_dir, SHOP_EVENTS).withColumn("yyyymm", year_month("timestamp"))
+              .withColumn("_tie", F.monotonically_increasing_id()))
+    (events.repartitionByRange("yyyymm", "timestamp", "_tie").drop("_tie")
+     .sortWithinPartitions("yyyymm", "timestamp")
      .write.mode("errorifexists").partitionBy("yyyymm").parquet(path))
     back = spark.read.parquet(path)
     return back.select(*LIVE_EVENT_COLUMNS, F.col("yyyymm").cast("int"))

@@ -81,3 +81,24 @@ def test_global_position_numbers_rows_in_sort_order(spark):
     got = [tuple(r) for r in with_global_position(df, ["uid", "ts_ms", "url"]).orderBy("seq").collect()]
     assert [g[0] for g in got] == list(range(1, 501))
     assert [g[1:] for g in got] == sorted(rows, key=lambda r: (r[0].encode(), r[1], r[2].encode()))
+
+
+def test_monthly_store_is_time_ordered_within_each_month(spark):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from shopmetrics.plans import rollup
+
+    out = rollup.monthly_event_store(spark, data_dir("odd"))
+    files = sorted({f.replace("file:", "") for f in out.inputFiles()})
+    by_month = {}
+    for f in files:
+        ts = pq.read_table(f, columns=["timestamp"]).column("timestamp").to_pylist()
+        assert ts == sorted(ts)
+        if ts:
+            by_month.setdefault(os.path.basename(os.path.dirname(f)), []).append((ts[0], ts[-1]))
+    for ranges in by_month.values():
+        ranges.sort()
+        assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    assert out.count() == spark.read.parquet(f"{data_dir('odd')}/shop_events.parquet").count()
