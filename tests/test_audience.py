@@ -74,3 +74,12 @@ def test_domain_counts_match_mapped_domains(spark):
     profiles = {r.uid: r.visits for r in read_table(spark, d, "audience_profiles").collect()}
     assert all((r.domains is None) == (profiles[r.uid] is None) for r in mapped)
     assert all(r.domains is None or len(r.domains) == len(profiles[r.uid]) for r in mapped)
+
+
+def test_model_on_all_labels_beats_the_majority_share_on_them(spark):
+    labelled = read_table(spark, data_dir("sf0.01"), "audience_profiles").filter(au.is_labelled())
+    model = au.fit(labelled)
+    truth = labelled.select("uid", F.col("gender_age").alias("truth"))
+    score = au.accuracy(au.predict(model, labelled).join(truth, "uid")).first()
+    majority = labelled.groupBy("gender_age").count().agg(F.max("count")).first()[0] / score.n
+    assert score.accuracy > majority

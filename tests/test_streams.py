@@ -95,3 +95,24 @@ def test_hourly_messages_round_trip(spark):
         assert list(obj) == ["ts_start", "revenue", "buyers", "purchases", "visitors", "cr", "aov", "ts_end"]
         for k, v in obj.items():
             assert v == pytest.approx(rows[m.ts_start][k], rel=1e-12)
+
+
+def test_estimated_audience_within_bounds(spark):
+    from shopmetrics.plans.hourly import approx_audience
+    from shopmetrics.operators.events import is_clean, is_purchase
+    from shopmetrics.functions.time import hour_start_seconds
+
+    d = data_dir("odd")
+    events = read_table(spark, d, "shop_events").filter(is_clean())
+    def buy(c):
+        return F.when(is_purchase(), F.col(c))
+
+    exact = {r.ts_start: r for r in events.groupBy(hour_start_seconds("timestamp").alias("ts_start")).agg(
+        F.count_distinct("partyId").alias("visitors"), F.count_distinct(buy("partyId")).alias("buyers"),
+        F.count_distinct(buy("sessionId")).alias("purchases")).collect()}
+    got = {r.ts_start: r for r in approx_audience(spark, d).collect()}
+    assert set(got) == set(exact)
+    for k, r in got.items():
+        for c in ("visitors", "buyers", "purchases"):
+            e, a = exact[k][c], r[c]
+            assert (a == 0) == (e == 0) and abs(a - e) <= max(1, 0.15 * e)
