@@ -64,22 +64,27 @@ def scan_profiles_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_visit_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each profile's visit URLs, in order, repeats and nulls kept."""
     return au.visit_urls(_profiles(spark, data_dir))
 
 
 def extract_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct visited URL with its domain."""
     return au.distinct_url_domains(_profiles_spread(spark, data_dir))
 
 
 def map_url_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each profile's visit domains, in visit order, null where a URL has none."""
     return au.profile_domains(_profiles_spread(spark, data_dir))
 
 
 def domain_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per profile and visited domain, the number of visits: the model's features."""
     return au.domain_counts(_profiles_spread(spark, data_dir))
 
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training classes with their profile counts and frequency index (0 the most frequent)."""
     training, _ = split(_profiles(spark, data_dir))
     return au.label_index(training)
 

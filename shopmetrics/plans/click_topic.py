@@ -32,6 +32,7 @@ def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's event time as a timestamp (milliseconds kept, null stays null)."""
     decoded = msg.decode_messages(_messages(spark, data_dir))
     return msg.with_event_time(decoded).select("msg_offset", "event_time")
 
@@ -42,6 +43,7 @@ def message_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_click_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded click events without duplicate or corrupt flags: time, type, price, visitor, session."""
     return msg.clean_events(_messages(spark, data_dir, ("value",)))
 
 

@@ -39,45 +39,55 @@ def scan_event_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live events without a duplicate or corrupt flag (a null flag is not clean)."""
     return ev.filter_clean_events(_events(spark, data_dir))
 
 
 def pending_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live rows not yet retired and strictly before the rollup cutoff (flags ignored)."""
     cutoff = ev.latest_hour_cutoff(_events(spark, data_dir, ["timestamp"]))
     return ev.filter_pending_events(_events(spark, data_dir), cutoff)
 
 
 def purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live rows whose event type is exactly the sale type."""
     return ev.filter_purchases(_events(spark, data_dir))
 
 
 def masked_purchase_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live row with price, visitor and session kept only on clean purchases."""
     return ev.mask_purchase_columns(_events(spark, data_dir))
 
 
 def hourly_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour holding a pending clean purchase: revenue, distinct buyers, distinct buying sessions."""
     return kpis.hourly_purchases(_pending(spark, data_dir))
 
 
 def hourly_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct visitors per hour over pending clean events of every type."""
     return kpis.hourly_visitors(_pending(spark, data_dir))
 
 
 def filled_hourly_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly purchase figures for every hour from the first to the last purchase hour, gaps as zeros."""
     return kpis.fill_empty_hours(hourly_purchases(spark, data_dir))
 
 
 def hourly_purchases_with_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled hourly purchase figures with the hour's visitors attached (null where none)."""
     pending = _pending(spark, data_dir)
     return kpis.join_hourly_visitors(kpis.fill_empty_hours(kpis.hourly_purchases(pending)),
                                      kpis.hourly_visitors(pending))
 
 
 def hourly_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion rate and average order value per purchase-span hour, null where undefined."""
     return kpis.kpi_ratios(hourly_purchases_with_visitors(spark, data_dir))
 
 
 def hourly_kpis_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly purchase figures with visitors and ratios, every missing value and 0/0 ratio as 0."""
     joined = hourly_purchases_with_visitors(spark, data_dir)
     return kpis.fill_missing_kpis(joined.join(kpis.kpi_ratios(joined), "ts_start"))
 
@@ -106,11 +116,13 @@ def time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct UTC hour of the event times with its end, one hour later."""
     hours = _events(spark, data_dir, ["timestamp"]).select(hour_start("timestamp").alias("hour_start")).distinct()
     return hours.select("hour_start", hour_end("hour_start").alias("hour_end"))
 
 
 def timestamp_to_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct event times with their whole epoch seconds."""
     ts = _events(spark, data_dir, ["timestamp"]).distinct()
     return ts.select("timestamp", epoch_seconds("timestamp").alias("epoch_s"))
 
@@ -122,6 +134,7 @@ def conditional_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct visitors, buyers and buying sessions per hour of clean rows (5% relative error)."""
     return kpis.approx_audience(_events(spark, data_dir, ["timestamp", "eventType", "partyId", "sessionId",
                                                            "detectedDuplicate", "detectedCorruption"]))
 

@@ -88,12 +88,14 @@ def shop_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_live_archived(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live and archived subtotals after one cycle, stacked."""
     store = open_store(spark, data_dir, "totals-union")
     ro.run_cycle(store)
     return to.union_live_archived(to.live_totals(store.live_events()), to.archived_totals(store.hourly()))
 
 
 def live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and distinct buying sessions over live clean purchases of the table as stored."""
     return to.live_totals(read_table(spark, data_dir, SHOP_EVENTS))
 
 
@@ -134,6 +136,7 @@ def replay_hourly_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def totals_after_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals served after replaying a rollup cycle after every load."""
     store = open_store(spark, data_dir, "replay-totals")
     ro.replay_cycles(store)
     return to.shop_totals(store.live_events(), store.hourly())

@@ -160,3 +160,13 @@ def test_price_casts_keep_text(spark):
     rows = spark.createDataFrame([(i, p) for i, (p, _) in enumerate(PAYLOADS)], "msg_offset bigint, value string")
     got = {r.msg_offset: (r.price_text, r.item_price) for r in msg.price_casts(rows).collect()}
     assert got == {0: ("12", 12), 1: ("-7", -7), 2: ("12.5", None), 3: ("99999999999", None)}
+
+
+def test_array_mapper_lifts_python_functions(spark):
+    from shopmetrics.functions.udfs import array_mapper
+
+    df = spark.createDataFrame([(["a", None, "b"],), (None,), ([],)], "xs array<string>")
+    upper = array_mapper(lambda x: None if x is None else x.upper() + "!")
+    assert [r.ys for r in df.select(upper("xs").alias("ys")).collect()] == [["A!", None, "B!"], None, []]
+    with pytest.raises(TypeError):
+        array_mapper(str.upper, "string")
