@@ -24,8 +24,13 @@ def decode_messages(messages: DataFrame, keep=("msg_offset",)) -> DataFrame:
         *keep, *[F.col(f"e.{n}").alias(n) for n, _ in CLICK_EVENT_FIELDS])
 
 
-def with_event_time(decoded: DataFrame) -> DataFrame:
-    return decoded.withColumn("event_time", millis_to_timestamp("timestamp"))
+def with_event_time(decoded: DataFrame, ts_unit: str = "ms") -> DataFrame:
+    """``event_time`` from the message time: epoch milliseconds, or seconds with ``ts_unit='s'``."""
+    if ts_unit == "ms":
+        return decoded.withColumn("event_time", millis_to_timestamp("timestamp"))
+    if ts_unit == "s":
+        return decoded.withColumn("event_time", F.timestamp_seconds("timestamp"))
+    raise ValueError("ts_unit must be 'ms' or 's'")
 
 
 def is_clean_message():
@@ -33,10 +38,10 @@ def is_clean_message():
     return F.coalesce(~F.col("detectedDuplicate") & ~F.col("detectedCorruption"), F.lit(False))
 
 
-def clean_events(messages: DataFrame) -> DataFrame:
+def clean_events(messages: DataFrame, ts_unit: str = "ms") -> DataFrame:
     """Decode, keep unflagged events, and project time, type, price, visitor and session."""
     decoded = decode_messages(messages, keep=())
-    return with_event_time(decoded).filter(is_clean_message()).select(*CLEAN_EVENT_COLUMNS)
+    return with_event_time(decoded, ts_unit).filter(is_clean_message()).select(*CLEAN_EVENT_COLUMNS)
 
 
 def price_casts(messages: DataFrame) -> DataFrame:

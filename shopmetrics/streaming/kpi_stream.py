@@ -31,9 +31,9 @@ WINDOW_MESSAGE_SCHEMA = StructType([
 
 
 def window_kpi_stream(messages: DataFrame, mode: str = "update", distinct: str = "approx",
-                      watermark: str | None = None) -> DataFrame:
+                      watermark: str | None = None, ts_unit: str = "ms") -> DataFrame:
     """Clean events of a message stream aggregated into window KPIs."""
-    clean = clean_events(messages)
+    clean = clean_events(messages, ts_unit)
     if watermark:
         clean = clean.withWatermark("event_time", watermark)
     columns = COMPLETE_WINDOW_COLUMNS if mode == "complete" else UPDATE_WINDOW_COLUMNS
@@ -42,9 +42,10 @@ def window_kpi_stream(messages: DataFrame, mode: str = "update", distinct: str =
 
 def start_window_kpi_stream(messages: DataFrame, sink_dir: str, checkpoint_dir: str,
                             mode: str = "update", distinct: str = "approx",
-                            watermark: str | None = None, available_now: bool = True) -> StreamingQuery:
+                            watermark: str | None = None, available_now: bool = True,
+                            ts_unit: str = "ms") -> StreamingQuery:
     """Publish window KPIs of a message stream as keyless JSON messages."""
-    kpis = window_kpi_stream(messages, mode=mode, distinct=distinct, watermark=watermark)
+    kpis = window_kpi_stream(messages, mode=mode, distinct=distinct, watermark=watermark, ts_unit=ts_unit)
     return start_folder_sink(as_json_messages(kpis), sink_dir, checkpoint_dir, mode, available_now)
 
 

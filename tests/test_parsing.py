@@ -170,3 +170,11 @@ def test_array_mapper_lifts_python_functions(spark):
     assert [r.ys for r in df.select(upper("xs").alias("ys")).collect()] == [["A!", None, "B!"], None, []]
     with pytest.raises(TypeError):
         array_mapper(str.upper, "string")
+
+
+def test_event_time_unit_can_be_seconds(spark):
+    rows = spark.createDataFrame([(0, '{"timestamp": 1709000000, "detectedDuplicate": false, '
+                                      '"detectedCorruption": false}')], "msg_offset bigint, value string")
+    ms = msg.clean_events(rows).first().event_time
+    s = msg.clean_events(rows, ts_unit="s").first().event_time
+    assert (ms.year, s.year) == (1970, 2024)
