@@ -237,3 +237,47 @@ ARCHIVED_TOTALS_SQL = f"""
 SELECT CAST(coalesce(sum(revenue), 0) AS DOUBLE) AS revenue, CAST(coalesce(sum(purchases), 0) AS BIGINT) AS purchases
 FROM ({HOURLY_KPIS_SQL})
 """
+
+_REPLAY_CTES = """
+e AS (SELECT *, floor(epoch(timestamp))::BIGINT AS ts, floor(epoch(loaded_at))::BIGINT AS load FROM shop_events),
+loads AS (SELECT load, max(ts) AS newest FROM e GROUP BY load),
+cyc AS (SELECT load, (max(newest) OVER (ORDER BY load ROWS UNBOUNDED PRECEDING) // 3600) * 3600 AS cutoff
+        FROM loads),
+cand AS (SELECT e.*, (SELECT min(c.load) FROM cyc c WHERE c.load >= e.load AND c.cutoff > e.ts) AS run_load
+         FROM e WHERE isDeleted = 0),
+pend AS (SELECT *, (ts // 3600) * 3600 AS hour FROM cand
+         WHERE run_load IS NOT NULL AND detectedDuplicate = 0 AND detectedCorruption = 0),
+m AS (SELECT run_load, hour,
+             sum(CASE WHEN eventType = 'itemBuyEvent' THEN item_price END) AS revenue,
+             count(DISTINCT CASE WHEN eventType = 'itemBuyEvent' THEN partyId END) AS buyers,
+             count(DISTINCT CASE WHEN eventType = 'itemBuyEvent' THEN sessionId END) AS purchases,
+             count(DISTINCT partyId) AS visitors,
+             max(CASE WHEN eventType = 'itemBuyEvent' THEN 1 ELSE 0 END) AS has_purchase
+      FROM pend GROUP BY run_load, hour),
+b AS (SELECT run_load, min(hour) AS lo, max(hour) AS hi FROM m WHERE has_purchase = 1 GROUP BY run_load),
+spine AS (SELECT run_load, unnest(range(lo, hi + 1, 3600)) AS ts_start FROM b),
+r AS (
+  SELECT s.run_load, s.ts_start, CAST(coalesce(revenue, 0) AS DOUBLE) AS revenue,
+         coalesce(buyers, 0) AS buyers, coalesce(purchases, 0) AS purchases, coalesce(visitors, 0) AS visitors,
+         CASE WHEN coalesce(visitors, 0) = 0 THEN 0.0 ELSE buyers / visitors END AS cr,
+         CASE WHEN coalesce(purchases, 0) = 0 THEN 0.0 ELSE coalesce(revenue, 0) / purchases END AS aov,
+         s.ts_start + 3600 AS ts_end
+  FROM spine s LEFT JOIN m ON m.run_load = s.run_load AND m.hour = s.ts_start)"""
+
+REPLAY_HOURLY_CYCLES_SQL = f"""
+WITH {_REPLAY_CTES}
+SELECT to_timestamp(run_load) AS run_at, ts_start, revenue, buyers, purchases, visitors, cr, aov, ts_end FROM r
+"""
+
+TOTALS_AFTER_REPLAY_SQL = f"""
+WITH {_REPLAY_CTES},
+live AS (SELECT CAST(coalesce(sum(item_price), 0) AS DOUBLE) AS revenue, count(DISTINCT sessionId) AS purchases
+         FROM cand WHERE run_load IS NULL AND detectedDuplicate = 0 AND detectedCorruption = 0
+           AND eventType = 'itemBuyEvent'),
+arch AS (SELECT CAST(coalesce(sum(revenue), 0) AS DOUBLE) AS revenue, CAST(coalesce(sum(purchases), 0) AS BIGINT)
+         AS purchases FROM r),
+u AS (SELECT * FROM live UNION ALL SELECT * FROM arch)
+SELECT sum(revenue) AS revenue, CAST(sum(purchases) AS BIGINT) AS purchases,
+       CASE WHEN sum(purchases) = 0 THEN NULL ELSE sum(revenue) / sum(purchases) END AS aov
+FROM u
+"""
