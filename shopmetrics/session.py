@@ -28,6 +28,7 @@ DEFAULT_CONF = {
 }
 
 WINDOW_GROUP_LIMIT_KEY = "spark.sql.optimizer.windowGroupLimitThreshold"
+RDD_CHECKPOINTS = "/rdd-checkpoints"
 
 
 def build_session(master: str | None = None, app_name: str = "shopmetrics",
@@ -69,13 +70,16 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         current = sc.getCheckpointDir()
         if current:
-            base = os.path.dirname(current.rstrip("/"))
+            # Spark checkpoints into <folder>/<random id>; the shared folder is
+            # the parent of the folder given to it.
+            folder = os.path.dirname(current.rstrip("/"))
+            base = os.path.dirname(folder) if folder.endswith(RDD_CHECKPOINTS) else folder
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="shopmetrics-")
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(base.rstrip("/") + "/rdd-checkpoints")
+        sc.setCheckpointDir(base.rstrip("/") + RDD_CHECKPOINTS)
     return base.rstrip("/")
 
 
