@@ -14,6 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer, StringIndexerModel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shopmetrics.functions.urls import compact, url_domain, visit_domains
@@ -96,7 +97,14 @@ def labels_of(model: PipelineModel) -> list[str]:
 
 
 def fit(training: DataFrame, **params) -> PipelineModel:
-    return audience_pipeline(**params).fit(with_features_input(training))
+    """Fit the pipeline. The featurised rows are persisted for the duration:
+    every stage and each optimiser iteration rereads them, and URL parsing
+    would otherwise be repeated. Lost partitions recompute from lineage."""
+    prepared = with_features_input(training).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return audience_pipeline(**params).fit(prepared)
+    finally:
+        prepared.unpersist()
 
 
 def predict(model: PipelineModel, profiles: DataFrame) -> DataFrame:
@@ -134,7 +142,7 @@ def tune(training: DataFrame, folds: int = 3, seed: int = SEED, parallelism: int
     the 12 settings x 3 folds rereads them.
     """
     indexer = label_indexer().fit(training)
-    prepared = indexer.transform(with_features_input(training)).cache()
+    prepared = indexer.transform(with_features_input(training)).persist(StorageLevel.MEMORY_AND_DISK)
     lr = classifier()
     grid = (ParamGridBuilder().addGrid(lr.elasticNetParam, ELASTIC_NET_GRID)
             .addGrid(lr.maxIter, MAX_ITER_GRID).addGrid(lr.regParam, REG_PARAM_GRID).build())
