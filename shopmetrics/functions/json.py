@@ -31,10 +31,6 @@ def parse_object(value) -> Column:
     return F.when(F.ltrim(v).startswith("{"), parse_payload(v))
 
 
-def is_json_object(value) -> Column:
-    """True when the text is one well-formed JSON object."""
-    return parse_object(value).isNotNull()
-
 
 def field(variant: Column, name: str) -> Column:
     """A top-level field of a JSON object as a VARIANT (null when absent)."""

@@ -24,6 +24,3 @@ def ratio_or_zero(numerator, denominator) -> Column:
     """As :func:`ratio`, but 0 where the ratio is undefined."""
     return F.coalesce(ratio(numerator, denominator), F.lit(0.0))
 
-
-def zero_if_null(c, dtype: str = "bigint") -> Column:
-    return F.coalesce(_col(c), F.lit(0).cast(dtype))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shopmetrics.functions.time import HOUR_S, epoch_seconds, hour_start_seconds
-from shopmetrics.operators.events import is_clean, is_live, is_purchase, pending_clean
+from shopmetrics.operators.events import is_clean, is_live, pending_clean
 from shopmetrics.operators.kpis import hourly_kpis
 from shopmetrics.schemas import HOURLY_KPI_COLUMNS
 from shopmetrics.sources.rollup_store import RollupStore, RunRecord, cutoff_of

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shopmetrics.operators import messages as msg
 from shopmetrics.operators.kpis import BATCH_WINDOW_COLUMNS, window_kpis, window_start_end
 from shopmetrics.session import new_work_dir
-from shopmetrics.sources.tables import CLICK_MESSAGES, read_spread, read_table
+from shopmetrics.sources.tables import CLICK_MESSAGES, read_spread
 from shopmetrics.sources.topic import preview
 from shopmetrics.streaming.sinks import as_json_messages, read_folder_sink, write_message_batch
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopmetrics.functions.time import (epoch_seconds, hour_end, hour_start, hour_start_seconds,
-                                        year_month)
+from shopmetrics.functions.json import encode_json
+from shopmetrics.functions.time import epoch_seconds, hour_end, hour_start, year_month
 from shopmetrics.operators import events as ev
 from shopmetrics.operators import kpis
 from shopmetrics.sources.tables import SHOP_EVENTS, read_table, scan_event_table
@@ -105,7 +105,7 @@ def hourly_kpis_all_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_kpi_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly KPI rows encoded as JSON objects, null fields left out."""
     rows = hourly_kpis(spark, data_dir)
-    return rows.select("ts_start", F.to_json(F.struct(*rows.columns)).alias("value"))
+    return rows.select("ts_start", encode_json(*rows.columns).alias("value"))
 
 
 def time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,10 +144,6 @@ def count_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _events(spark, data_dir, ["partyId"]).agg(F.count("partyId").alias("n"))
 
 
-def hour_of(ts_col: str = "timestamp"):
-    return hour_start_seconds(ts_col)
-
-
 # SQL stating the results (DuckDB) for the jobs above, over a view named shop_events.
 _PENDING_TEMPLATE = """
 cut AS (SELECT (floor(epoch(max(timestamp)))::BIGINT // 3600) * 3600 AS cutoff FROM {source}),

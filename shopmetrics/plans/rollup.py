@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopmetrics.functions.time import epoch_seconds, year_month
+from shopmetrics.functions.time import year_month
 from shopmetrics.operators import rollup as ro
 from shopmetrics.operators import totals as to
 from shopmetrics.operators.ingest import INGESTED_COLUMNS, messages_to_live_rows

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shopmetrics.functions.json import encode_json
+
 BATCH_COLUMN = "batch_id"
 
 
 def as_json_messages(df: DataFrame) -> DataFrame:
     """Each row as one JSON object in column order; null fields are left out."""
-    return df.select(F.to_json(F.struct(*df.columns)).alias("value"))
+    return df.select(encode_json(*df.columns).alias("value"))
 
 
 def write_message_batch(batch: DataFrame, sink_dir: str, batch_id: int) -> None:
@@ -39,6 +41,7 @@ def start_folder_sink(messages: DataFrame, sink_dir: str, checkpoint_dir: str, m
 
 def start_kafka_sink(messages: DataFrame, servers: str, topic: str, checkpoint_dir: str,
                      mode: str) -> StreamingQuery:
+    """Publish a stream of JSON messages to a Kafka topic (needs Spark's Kafka connector)."""
     return (messages.writeStream.format("kafka").outputMode(mode)
             .option("kafka.bootstrap.servers", servers).option("topic", topic)
             .option("checkpointLocation", checkpoint_dir).start())

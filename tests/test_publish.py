@@ -1,6 +1,5 @@
 """Avro publishing conforms lines to the required-field schema; ordering numbers rows."""
 
-import glob
 import json
 import random
 
