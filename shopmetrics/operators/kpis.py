@@ -145,16 +145,14 @@ def window_kpi_aggregates(distinct: str = "approx", rsd: float = 0.05) -> list[C
     """Aggregates of the window KPI jobs.
 
     ``distinct`` picks how distinct ids are counted: 'approx' (HyperLogLog++,
-    what the streams publish), 'exact' (count distinct, batch only) or 'set'
-    (size of the set of ids, exact and accepted by streaming state).
+    what the streams publish) or 'exact' (count distinct, batch only; exact
+    streams deduplicate keys instead, see ``streaming.kpi_stream``).
     """
     def count_distinct(c: Column) -> Column:
         if distinct == "approx":
             return F.approx_count_distinct(c, rsd)
         if distinct == "exact":
             return F.count_distinct(c)
-        if distinct == "set":
-            return F.size(F.collect_set(c)).cast("bigint")
         raise ValueError(distinct)
 
     return [

@@ -68,7 +68,7 @@ def stream_window_kpis_complete(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_window_kpis_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window KPIs in update mode with exact distinct counts."""
-    return _window_job(spark, data_dir, "update", "set")
+    return _window_job(spark, data_dir, "update", "exact")
 
 
 def stream_window_kpis_watermark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,12 @@ from pyspark.sql import SparkSession
 # would not apply the partial top-k before the shuffle, and one heavy user
 # would then ship all of its rows to a single task. State store: window
 # state without a watermark is never evicted, so it is kept in RocksDB on
-# local disk rather than on the executor heap.
+# local disk rather than on the executor heap, and each batch commits only its
+# changelog instead of a full state snapshot.
 DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -98,7 +100,9 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     child = spark.newSession()
     n = state_partitions or spark.sparkContext.defaultParallelism
     child.conf.set("spark.sql.shuffle.partitions", str(max(1, int(n))))
-    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
-    if provider:
-        child.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+    for key in ("spark.sql.streaming.stateStore.providerClass",
+                "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"):
+        value = spark.conf.get(key, None)
+        if value:
+            child.conf.set(key, value)
     return child

@@ -54,10 +54,10 @@ def test_restart_resumes_without_loss_or_double_count(spark, exact):
     messages = read_table(spark, data_dir("sf0.01"), "click_messages")
     median = messages.agg(F.percentile("msg_offset", 0.5)).first()[0]
     publish_segments(messages.filter(F.col("msg_offset") < median), folders.topic, 2)
-    click_streams.run_window_kpis(spark, folders, "update", "set")
+    click_streams.run_window_kpis(spark, folders, "update", "exact")
     first_run_batches = spark.read.parquet(folders.sink).select("batch_id").distinct().count()
     publish_segments(messages.filter(F.col("msg_offset") >= median), folders.topic, 2)
-    click_streams.run_window_kpis(spark, folders, "update", "set")
+    click_streams.run_window_kpis(spark, folders, "update", "exact")
     got = _by_start(click_streams.final_windows(spark, folders.sink))
     assert first_run_batches == 2
     assert {k: (r.revenue, r.visitors, r.purchases) for k, r in got.items()} == {
