@@ -32,3 +32,15 @@ def partition_values(spark: SparkSession, path: str, key: str) -> list[str]:
 
 def int_partition_values(spark: SparkSession, path: str, key: str) -> list[int]:
     return sorted(int(v) for v in partition_values(spark, path, key))
+
+
+def glob_parents(spark: SparkSession, pattern: str) -> set[str]:
+    """Names of the folders holding the files that match ``pattern`` (one listing call)."""
+    fs, p = _fs_path(spark, pattern)
+    found = fs.globStatus(p)
+    return {status.getPath().getParent().getName() for status in (found or [])}
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)

@@ -70,8 +70,9 @@ class RollupStore:
     # -- logs -------------------------------------------------------------
 
     def _complete_batches(self, folder: str) -> list[str]:
-        return [f"{folder}/batch={b}" for b in files.int_partition_values(self.spark, folder, "batch")
-                if files.exists(self.spark, f"{folder}/batch={b}/_SUCCESS")]
+        """Batch folders whose write finished, found with one listing."""
+        done = files.glob_parents(self.spark, f"{folder}/batch=*/_SUCCESS")
+        return [f"{folder}/{name}" for name in sorted(done, key=lambda n: int(n.split("=", 1)[1]))]
 
     def _next_batch(self, folder: str) -> int:
         used = files.int_partition_values(self.spark, folder, "batch")
@@ -225,8 +226,8 @@ class RollupStore:
     def hourly(self, with_run: bool = False) -> DataFrame:
         """Committed hourly rows; attempts that were never committed are skipped."""
         runs = self.runs()
-        folders = [f"{self.hourly_dir}/attempt={a}" for a in sorted({r.attempt for r in runs})
-                   if files.exists(self.spark, f"{self.hourly_dir}/attempt={a}")]
+        written = set(files.partition_values(self.spark, self.hourly_dir, "attempt"))
+        folders = [f"{self.hourly_dir}/attempt={a}" for a in sorted({r.attempt for r in runs}) if a in written]
         if folders:
             committed = self.spark.createDataFrame([(r.run_id, r.attempt) for r in runs],
                                                    "run_id bigint, attempt string")
