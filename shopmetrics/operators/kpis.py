@@ -46,23 +46,32 @@ def hourly_visitors(pending: DataFrame) -> DataFrame:
             .agg(F.count_distinct("partyId").alias("visitors")))
 
 
-def hour_spine(hours: DataFrame, col: str = "ts_start") -> DataFrame:
-    """Every hour from the smallest to the greatest value of ``col``.
-
-    Its size is the time span in hours, not the data volume.
+def fill_hour_gaps(rows: DataFrame, zeros: dict[str, str], by: list[str] = (),
+                   anchor: Column | None = None) -> DataFrame:
+    """Every hour from the first to the last anchor row, per group of ``by``.
+
+    ``rows`` has one row per group and ``ts_start`` (epoch seconds). Hours
+    between rows get 0 in each column of ``zeros`` (name -> type); rows
+    outside the anchors' span are dropped (``anchor`` defaults to every row).
+    One pass: each row also emits the empty hours up to the next row, and
+    the span comes from windows over these per-hour rows, never a join.
     """
-    bounds = hours.agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
-    return bounds.select(F.explode(F.sequence("lo", "hi", F.lit(HOUR_S).cast("bigint"))).alias(col))
+    by = list(by)
+    group = Window.partitionBy(*by)
+    at = F.when(anchor, F.col("ts_start")) if anchor is not None else F.col("ts_start")
+    located = rows.select("*", F.min(at).over(group).alias("_lo"), F.max(at).over(group).alias("_hi"),
+                          F.lead("ts_start").over(group.orderBy("ts_start")).alias("_next"))
+    inside = located.filter((F.col("ts_start") >= F.col("_lo")) & (F.col("ts_start") <= F.col("_hi")))
+    last = F.least(F.coalesce(F.col("_next") - HOUR_S, F.col("ts_start")), F.col("_hi"))
+    hours = inside.select("*", F.explode(F.sequence("ts_start", last, F.lit(HOUR_S).cast("bigint"))).alias("_hour"))
+    own = F.col("_hour") == F.col("ts_start")
+    return hours.select(*by, F.col("_hour").alias("ts_start"), *[
+        F.when(own, F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).cast(t).alias(c) for c, t in zeros.items()])
 
 
 def fill_empty_hours(purchases: DataFrame) -> DataFrame:
     """Hourly purchase figures with every hour of their span, empty ones as zeros."""
-    filled = hour_spine(purchases).join(purchases, "ts_start", "left")
-    return filled.select(
-        "ts_start",
-        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
-        F.coalesce("buyers", F.lit(0).cast("bigint")).alias("buyers"),
-        F.coalesce("purchases", F.lit(0).cast("bigint")).alias("purchases"))
+    return fill_hour_gaps(purchases, {"revenue": "double", "buyers": "bigint", "purchases": "bigint"})
 
 
 def join_hourly_visitors(purchases: DataFrame, visitors: DataFrame) -> DataFrame:
@@ -101,36 +110,19 @@ def hourly_kpis(pending: DataFrame, span: str = "purchases", by: list[str] = ())
     ``span='purchases'`` runs from the first to the last purchase hour, so
     visitor-only hours outside it are absent and no purchase gives no rows;
     ``span='all'`` covers every hour holding a row. Hours inside the span
-    without rows are zeros, and undefined ratios are 0.
-
-    The events are aggregated once. The span and the empty hours are then
-    derived from that aggregate (one row per hour and group): each hour
-    with rows also emits the empty hours up to the next hour with rows.
+    without rows are zeros, and undefined ratios are 0. The events are
+    aggregated once; the span and empty hours come from that aggregate.
     """
     if span not in ("purchases", "all"):
         raise ValueError("span must be 'purchases' or 'all'")
     by = list(by)
-    measures = hourly_measures(pending, by)
-    group = Window.partitionBy(*by)
-    anchor = F.when(F.col("has_purchase") == 1, F.col("ts_start")) if span == "purchases" else F.col("ts_start")
-    following = F.lead("ts_start").over(group.orderBy("ts_start"))
-    located = measures.select("*", F.min(anchor).over(group).alias("lo"), F.max(anchor).over(group).alias("hi"),
-                              following.alias("next_start"))
-    inside = located.filter((F.col("ts_start") >= F.col("lo")) & (F.col("ts_start") <= F.col("hi")))
-    last = F.least(F.coalesce(F.col("next_start") - HOUR_S, F.col("ts_start")), F.col("hi"))
-    hours = inside.select("*", F.explode(F.sequence("ts_start", last, F.lit(HOUR_S).cast("bigint"))).alias("hour"))
-    filled = F.col("hour") == F.col("ts_start")
-
-    def value(c: str, dtype: str) -> Column:
-        return F.when(filled, F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).cast(dtype)
-
-    revenue, buyers, purchases, visitors = (value("revenue", "double"), value("buyers", "bigint"),
-                                            value("purchases", "bigint"), value("visitors", "bigint"))
+    anchor = (F.col("has_purchase") == 1) if span == "purchases" else None
+    hours = fill_hour_gaps(hourly_measures(pending, by), {
+        "revenue": "double", "buyers": "bigint", "purchases": "bigint", "visitors": "bigint"}, by, anchor)
     return hours.select(
-        *by, F.col("hour").alias("ts_start"), revenue.alias("revenue"), buyers.alias("buyers"),
-        purchases.alias("purchases"), visitors.alias("visitors"),
-        ratio_or_zero(buyers, visitors).alias("cr"), ratio_or_zero(revenue, purchases).alias("aov"),
-        (F.col("hour") + HOUR_S).alias("ts_end"))
+        *by, "ts_start", "revenue", "buyers", "purchases", "visitors",
+        ratio_or_zero("buyers", "visitors").alias("cr"), ratio_or_zero("revenue", "purchases").alias("aov"),
+        (F.col("ts_start") + HOUR_S).alias("ts_end"))
 
 
 # -- event-time windows ----------------------------------------------------
