@@ -1,7 +1,9 @@
 """Hourly rollup cycles over a :class:`~shopmetrics.sources.rollup_store.RollupStore`.
 
 A cycle fixes a snapshot (the highest visible load ``L``), takes the cutoff
-``C`` (newest event time over every row up to ``L``, floored to the hour),
+``C`` (newest event time over every row up to ``L``, floored to the hour,
+read from the batch manifests without scanning), reads only batches not
+already fully retired,
 aggregates the pending clean rows before ``C`` into hourly KPIs, stages them
 under a new attempt and commits ``(run, attempt, L, C)`` in one record:
 appending the hourly rows and retiring the live rows become visible
@@ -19,7 +21,7 @@ from shopmetrics.functions.time import HOUR_S, epoch_seconds, hour_start_seconds
 from shopmetrics.operators.events import is_clean, is_live, pending_clean
 from shopmetrics.operators.kpis import hourly_kpis
 from shopmetrics.schemas import HOURLY_KPI_COLUMNS
-from shopmetrics.sources.rollup_store import RollupStore, RunRecord, cutoff_of
+from shopmetrics.sources.rollup_store import RollupStore, RunRecord
 
 # Largest lookup table that is broadcast; beyond it the lookup is a shuffle join.
 BROADCAST_ROWS = 2_000_000
@@ -34,8 +36,9 @@ def stage_cycle(store: RollupStore) -> RunRecord | None:
     if max_load is None:
         return None
     last = store.last_run()
-    live = store.stored_rows(max_load).withColumn("isDeleted", store.retired_flag(last))
-    cutoff = cutoff_of(live)
+    newest = store.newest_event()
+    cutoff = None if newest is None else newest - newest % HOUR_S
+    live = store.stored_rows(max_load, unretired_after=last).withColumn("isDeleted", store.retired_flag(last))
     pending = pending_clean(live, cutoff)
     if pending.isEmpty():
         return None
@@ -61,7 +64,10 @@ def retire_before_cutoff(store: RollupStore) -> RunRecord | None:
     if max_load is None:
         return None
     last = store.last_run()
-    cutoff = cutoff_of(store.stored_rows(max_load))
+    newest = store.newest_event()
+    if newest is None:
+        return None
+    cutoff = newest - newest % HOUR_S
     record = RunRecord((last.run_id + 1) if last else 1, store.new_attempt(), max_load, cutoff)
     store.commit([record])
     return record

@@ -40,7 +40,8 @@ STORED_LIVE_SCHEMA = StructType(LIVE_EVENT_SCHEMA.fields + [
 
 MANIFEST_SCHEMA = StructType([
     StructField("batch", LongType()), StructField("max_load", LongType()), StructField("rows", LongType()),
-    StructField("path", StringType()), StructField("load_column", StringType())])
+    StructField("path", StringType()), StructField("load_column", StringType()),
+    StructField("max_ts", LongType())])
 
 COMMIT_SCHEMA = StructType([
     StructField("run_id", LongType()), StructField("attempt", StringType()),
@@ -140,7 +141,8 @@ class RollupStore:
         stored = self.spark.read.schema(STORED_LIVE_SCHEMA).parquet(target)
         summary = stored.agg(F.lit(batch).cast("bigint").alias("batch"), F.max("load_id").alias("max_load"),
                              F.count(F.lit(1)).alias("rows"), F.lit(None).cast("string").alias("path"),
-                             F.lit(None).cast("string").alias("load_column"))
+                             F.lit(None).cast("string").alias("load_column"),
+                             F.max(epoch_seconds("timestamp")).alias("max_ts"))
         summary.coalesce(1).write.mode("append").parquet(f"{self.manifest_dir}/batch={batch}")
         self._log_written(self.manifest_dir)
         return batch
@@ -152,16 +154,32 @@ class RollupStore:
         must not change afterwards; later loads are appended as new batches.
         """
         rows = self.spark.read.schema(LIVE_EVENT_SCHEMA).parquet(path)
-        max_load = rows.agg(F.max(epoch_seconds(load_column))).first()[0]
+        stats = rows.agg(F.max(epoch_seconds(load_column)).alias("l"), F.max(epoch_seconds("timestamp")).alias("t")).first()
         batch = max(self._next_batch(self.live_dir), self._next_batch(self.manifest_dir))
-        record = self.spark.createDataFrame([(batch, max_load, None, path, load_column)], MANIFEST_SCHEMA)
+        record = self.spark.createDataFrame([(batch, stats.l, None, path, load_column, stats.t)], MANIFEST_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{self.manifest_dir}/batch={batch}")
         self._log_written(self.manifest_dir)
         return batch
 
-    def stored_rows(self, max_load: int | None = None) -> DataFrame:
-        """Visible rows as stored, with ``load_id`` and ``msg_offset``."""
+    def newest_event(self) -> int | None:
+        """Greatest event time (epoch seconds) over every visible row, from the manifests alone."""
+        times = [r.max_ts for r in self._read_log(self.manifest_dir, MANIFEST_SCHEMA) if r.max_ts is not None]
+        return max(times) if times else None
+
+    def stored_rows(self, max_load: int | None = None, unretired_after: "RunRecord | None" = None) -> DataFrame:
+        """Visible rows as stored, with ``load_id`` and ``msg_offset``.
+
+        With ``unretired_after``, batches that run retired completely (every
+        load at most its ``max_load``, every event before its ``cutoff``) are
+        not read at all, so a rollup cycle scans new loads and the not yet
+        retired tail instead of the whole history.
+        """
         manifest = self._read_log(self.manifest_dir, MANIFEST_SCHEMA)
+        if unretired_after is not None:
+            run = unretired_after
+            manifest = [r for r in manifest if not (
+                r.max_load is not None and r.max_load <= run.max_load
+                and (r.max_ts is None or r.max_ts < run.cutoff))]
         own = [f"{self.live_dir}/batch={r.batch}" for r in manifest if r.path is None]
         parts = [self.spark.read.schema(STORED_LIVE_SCHEMA).parquet(*own)] if own else []
         for r in manifest:
@@ -238,8 +256,3 @@ class RollupStore:
         cols = (["run_id"] if with_run else []) + HOURLY_KPI_COLUMNS
         return rows.select(*cols)
 
-
-def cutoff_of(rows: DataFrame) -> int | None:
-    """Newest event time over all given rows, floored to the hour."""
-    newest = F.max(epoch_seconds("timestamp"))
-    return rows.agg((newest - F.pmod(newest, F.lit(3600))).alias("c")).first()["c"]

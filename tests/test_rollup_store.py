@@ -165,3 +165,13 @@ def test_replaying_again_appends_nothing(spark):
         (int(loads[1].timestamp()), H, 10.0), (int(loads[2].timestamp()), H, 3.0),
         (int(loads[2].timestamp()), H + 3600, 5.0)]
     assert ro.replay_cycles(store).count() == 0
+
+
+def test_later_cycles_skip_batches_that_are_fully_retired(spark):
+    store = store_with(spark, ev(spark, [(0, BUY, 10, "a", "s1"), (100, VIEW, 1, "b", "s2")]))
+    later = ev(spark, [(7300, VIEW, 1, "c", "s3", 0, 0, 0, LOAD + dt.timedelta(hours=1))])
+    store.append_live(later.withColumn("load_id", F.unix_seconds("loaded_at")))
+    assert rows_of(ro.run_cycle(store)) == [(H, 10.0, 1, 1, 2)]
+    read = store.stored_rows(unretired_after=store.last_run())
+    assert sorted(r.partyId for r in read.collect()) == ["c"]
+    assert store.live_events().filter("isDeleted = 1").count() == 2
