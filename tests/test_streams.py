@@ -11,7 +11,9 @@ from shopmetrics.operators.events import is_clean, is_purchase
 from shopmetrics.plans import click_streams, click_topic, hourly
 from shopmetrics.plans.hourly import approx_audience
 from shopmetrics.sources.tables import read_table
-from shopmetrics.sources.topic import publish_segments, read_topic_stream
+from shopmetrics.session import stream_session
+from shopmetrics.sources.topic import TOPIC_SCHEMA, publish_segments, read_topic_stream
+from shopmetrics.streaming.kpi_stream import final_windows, start_window_kpi_stream
 from tests.compare import data_dir
 
 
@@ -116,3 +118,28 @@ def test_estimated_audience_within_bounds(spark):
         for c in ("visitors", "buyers", "purchases"):
             e, a = exact[k][c], r[c]
             assert (a == 0) == (e == 0) and abs(a - e) <= max(1, 0.15 * e)
+
+
+def _message(offset, ms, party, kind="itemViewEvent", price=1):
+    # A click message made up for the test.
+    return (offset, 0, None, json.dumps({"timestamp": ms, "partyId": party, "sessionId": party, "eventType": kind,
+                                         "item_price": price, "detectedDuplicate": False,
+                                         "detectedCorruption": False}))
+
+
+def test_watermark_drops_events_older_than_it_and_keeps_later_ones(spark):
+    base = tempfile.mkdtemp(prefix="watermark-")
+    t = 1709287200000  # 2024-03-01 10:00 UTC, in milliseconds
+    first = [_message(0, t, "a"), _message(1, t + 5 * 3600 * 1000, "b")]
+    late = [_message(2, t + 1000, "c", "itemBuyEvent", 7),               # 5 h behind: beyond the watermark
+            _message(3, t + 4 * 3600 * 1000, "d", "itemBuyEvent", 9)]   # 1 h behind: kept
+    for batch in (first, late):
+        publish_segments(spark.createDataFrame(batch, TOPIC_SCHEMA), f"{base}/topic", 1)
+        q = start_window_kpi_stream(read_topic_stream(stream_session(spark), f"{base}/topic"), f"{base}/sink",
+                                    f"{base}/cp", watermark="2 hours")
+        q.awaitTermination()
+    got = {r.start_ts: (r.revenue, r.visitors) for r in final_windows(spark, f"{base}/sink").collect()}
+    start = t // 1000
+    assert got[start] == (0, 1)                      # the late purchase at 10:00 was dropped
+    assert got[start + 4 * 3600] == (9, 1)          # the purchase within the watermark counts
+    assert got[start + 5 * 3600] == (0, 1)
