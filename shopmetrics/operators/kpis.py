@@ -9,9 +9,11 @@ definitions differ:
   leave undefined ratios null;
 * the audience estimate counts with HyperLogLog sketches.
 
-Everything is one conditional aggregate per bucket: a single pass with
-map-side partial aggregation, never a join of separate purchase and visitor
-passes over the raw rows.
+The KPI jobs compute one conditional aggregate per bucket: a single pass
+with map-side partial aggregation, never a join of separate purchase and
+visitor passes over the raw rows. The step-by-step operators (hourly
+purchases, hourly visitors, their join, ratios, zero fill) serve the reports
+that show those intermediate tables.
 """
 
 from __future__ import annotations
