@@ -164,3 +164,32 @@ FROM audience_profiles
 WHERE gender_age IS NOT NULL AND gender_age <> '-' AND right(uid, 1) NOT IN ('0', '1')
 GROUP BY gender_age
 """
+
+_WS = r"[\s\x0b\x1c-\x1f\x85\p{Z}]"
+
+
+def _domain_sql(url: str) -> str:
+    """The domain rule as a DuckDB expression: collapse schemes, strip, decode, take the authority."""
+    collapsed = f"regexp_replace({url}, '(https*://)+', 'http://', 'g')"
+    stripped = f"regexp_replace({collapsed}, '^{_WS}+|{_WS}+$', '', 'g')"
+    protected = f"regexp_replace({stripped}, '%([0-9A-Fa-f]{{2}})', chr(1) || '\\1', 'g')"
+    escaped = f"replace(replace(replace({protected}, '%', '%25'), chr(1), '%'), '+', '%2B')"
+    host = f"regexp_extract(url_decode({escaped}), '^[Hh][Tt][Tt][Pp][Ss]?://(?:www\\.)?([^/?#]*)', 1)"
+    return f"nullif({host}, '')"
+
+
+EXTRACT_DOMAINS_SQL = f"""
+SELECT url, {_domain_sql('url')} AS domain
+FROM (SELECT DISTINCT v.url AS url FROM (SELECT unnest(visits) AS v FROM audience_profiles) WHERE v.url IS NOT NULL)
+"""
+
+MAP_URL_ARRAYS_SQL = f"""
+SELECT uid, list_transform(visits, lambda v: {_domain_sql('v.url')}) AS domains FROM audience_profiles
+"""
+
+DOMAIN_COUNT_FEATURES_SQL = f"""
+SELECT uid, domain, count(*) AS n
+FROM (SELECT uid, unnest(list_transform(visits, lambda v: {_domain_sql('v.url')})) AS domain FROM audience_profiles)
+WHERE domain IS NOT NULL
+GROUP BY uid, domain
+"""
