@@ -130,8 +130,9 @@ def label_index(training: DataFrame) -> DataFrame:
 def accuracy(predictions: DataFrame, truth: str = "truth", predicted: str = LABEL) -> DataFrame:
     """One row: n, correct, accuracy (null for no rows)."""
     hit = F.coalesce(F.col(truth) == F.col(predicted), F.lit(False)).cast("bigint")
-    return predictions.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(hit), F.lit(0)).alias("correct")) \
-        .select("n", "correct", F.try_divide(F.col("correct").cast("double"), F.col("n").cast("double")).alias("accuracy"))
+    counts = predictions.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(hit), F.lit(0)).alias("correct"))
+    share = F.try_divide(F.col("correct").cast("double"), F.col("n").cast("double"))
+    return counts.select("n", "correct", share.alias("accuracy"))
 
 
 def tune(training: DataFrame, folds: int = 3, seed: int = SEED, parallelism: int = 4):

@@ -90,7 +90,8 @@ def _s(f):
 
 def _string_field(f):
     return (f"CASE WHEN {_t(f)} = 'VARCHAR' THEN {_s(f)} "
-            f"WHEN {_t(f)} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(j, '$.{f}') AS VARCHAR) "
+            f"WHEN {_t(f)} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') "
+            f"THEN CAST(json_extract(j, '$.{f}') AS VARCHAR) "
             f"END AS {f}")
 
 

@@ -154,7 +154,8 @@ class RollupStore:
         must not change afterwards; later loads are appended as new batches.
         """
         rows = self.spark.read.schema(LIVE_EVENT_SCHEMA).parquet(path)
-        stats = rows.agg(F.max(epoch_seconds(load_column)).alias("l"), F.max(epoch_seconds("timestamp")).alias("t")).first()
+        stats = rows.agg(F.max(epoch_seconds(load_column)).alias("l"),
+                         F.max(epoch_seconds("timestamp")).alias("t")).first()
         batch = max(self._next_batch(self.live_dir), self._next_batch(self.manifest_dir))
         record = self.spark.createDataFrame([(batch, stats.l, None, path, load_column, stats.t)], MANIFEST_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{self.manifest_dir}/batch={batch}")

@@ -60,7 +60,8 @@ def publish_segments(messages: DataFrame, folder: str, segments: int = 4) -> Non
     micro-batch when it reads one file per trigger.
     """
     rows = messages.select(*TOPIC_SCHEMA.fieldNames())
-    cuts = rows.approxQuantile("msg_offset", [i / segments for i in range(1, segments)], 0.001) if segments > 1 else []
+    probabilities = [i / segments for i in range(1, segments)]
+    cuts = rows.approxQuantile("msg_offset", probabilities, 0.001) if probabilities else []
     bounds = [None, *sorted(set(cuts)), None]
     for lo, hi in zip(bounds, bounds[1:]):
         part = rows
