@@ -44,3 +44,10 @@ def glob_parents(spark: SparkSession, pattern: str) -> set[str]:
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     fs.mkdirs(p)
+
+
+def glob_parent_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of the folders holding the files that match ``pattern`` (one listing call)."""
+    fs, p = _fs_path(spark, pattern)
+    found = fs.globStatus(p)
+    return sorted({status.getPath().getParent().toString() for status in (found or [])})

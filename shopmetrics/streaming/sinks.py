@@ -1,18 +1,23 @@
 """Message sinks for streaming queries.
 
 A sink receives keyless JSON messages in a ``value`` column. Kafka is the
-production target; a folder sink keeps one sub-folder per micro-batch,
-overwritten when a batch is retried, so replays after a failure do not
-duplicate messages.
+production target; a folder sink keeps one sub-folder per micro-batch. A
+micro-batch writes a new attempt folder; once one attempt of a batch is
+complete, a retry of that batch writes nothing, and readers take one
+complete attempt per batch, so replays after a failure neither duplicate
+nor lose messages, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shopmetrics.functions.json import encode_json
+from shopmetrics.sources import files
 
 BATCH_COLUMN = "batch_id"
 
@@ -23,7 +28,11 @@ def as_json_messages(df: DataFrame) -> DataFrame:
 
 
 def write_message_batch(batch: DataFrame, sink_dir: str, batch_id: int) -> None:
-    batch.select("value").write.mode("overwrite").parquet(f"{sink_dir}/{BATCH_COLUMN}={batch_id}")
+    """Publish one micro-batch, unless an earlier attempt of it already completed."""
+    folder = f"{sink_dir}/{BATCH_COLUMN}={batch_id}"
+    if files.glob_parent_paths(batch.sparkSession, f"{folder}/attempt=*/_SUCCESS"):
+        return
+    batch.select("value").write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
 
 
 def start_folder_sink(messages: DataFrame, sink_dir: str, checkpoint_dir: str, mode: str,
@@ -48,8 +57,15 @@ def start_kafka_sink(messages: DataFrame, servers: str, topic: str, checkpoint_d
 
 
 def read_folder_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Every message of a folder sink with the micro-batch that published it."""
-    return spark.read.parquet(sink_dir)
+    """Every message of a folder sink with the micro-batch that published it (one attempt per batch)."""
+    chosen: dict[str, str] = {}
+    for path in files.glob_parent_paths(spark, f"{sink_dir}/{BATCH_COLUMN}=*/attempt=*/_SUCCESS"):
+        batch = path.rstrip("/").rsplit("/", 2)[-2]
+        chosen.setdefault(batch, path)
+    if not chosen:
+        return spark.createDataFrame([], f"value string, {BATCH_COLUMN} int")
+    rows = spark.read.schema("value string").option("basePath", sink_dir).parquet(*chosen.values())
+    return rows.select("value", F.col(BATCH_COLUMN).cast("int"))
 
 
 def latest_messages(spark: SparkSession, sink_dir: str, schema: StructType, key: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams equal their batch definitions, across micro-batches and restarts."""
 
 import json
+import os
 import tempfile
 
 import pytest
@@ -10,10 +11,11 @@ from shopmetrics.functions.time import hour_start_seconds
 from shopmetrics.operators.events import is_clean, is_purchase
 from shopmetrics.plans import click_streams, click_topic, hourly
 from shopmetrics.plans.hourly import approx_audience
-from shopmetrics.sources.tables import read_table
 from shopmetrics.session import stream_session
+from shopmetrics.sources.tables import read_table
 from shopmetrics.sources.topic import TOPIC_SCHEMA, publish_segments, read_topic_stream
 from shopmetrics.streaming.kpi_stream import final_windows, start_window_kpi_stream
+from shopmetrics.streaming.sinks import read_folder_sink, write_message_batch
 from tests.compare import data_dir
 
 
@@ -143,3 +145,14 @@ def test_watermark_drops_events_older_than_it_and_keeps_later_ones(spark):
     assert got[start] == (0, 1)                      # the late purchase at 10:00 was dropped
     assert got[start + 4 * 3600] == (9, 1)          # the purchase within the watermark counts
     assert got[start + 5 * 3600] == (0, 1)
+
+
+def test_folder_sink_publishes_each_batch_once(spark):
+    sink = tempfile.mkdtemp(prefix="sink-") + "/out"
+    batch = spark.createDataFrame([('{"a": 1}',), ('{"a": 2}',)], "value string")
+    write_message_batch(batch, sink, 0)
+    write_message_batch(batch, sink, 0)                     # a retried micro-batch
+    os.makedirs(f"{sink}/batch_id=1/attempt=unfinished")    # an attempt that never completed
+    write_message_batch(batch.limit(1), sink, 2)
+    got = sorted((r.batch_id, r.value) for r in read_folder_sink(spark, sink).collect())
+    assert got == [(0, '{"a": 1}'), (0, '{"a": 2}'), (2, '{"a": 1}')]
