@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shopmetrics.operators import audience as au
 from shopmetrics.session import new_work_dir
 from shopmetrics.schemas import SCORING_PROFILE_SCHEMA
+from shopmetrics.sources.models import load_model, save_model
 from shopmetrics.sources.profiles import read_profiles_json, write_profiles_json
 from shopmetrics.sources.topic import as_messages, publish_segments, read_topic_stream
 from shopmetrics.streaming.sinks import as_json_messages, read_folder_sink, start_folder_sink
@@ -42,17 +43,17 @@ def split(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     return labelled.filter(~au.is_held_out()), labelled.filter(au.is_held_out())
 
 
-def save_model(model: PipelineModel, path: str) -> PipelineModel:
-    """Save, replacing any model at ``path``, and load it back."""
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+def replace_model(spark: SparkSession, model: PipelineModel, path: str) -> PipelineModel:
+    """Save as the model every reader of ``path`` now gets, and load it back."""
+    save_model(spark, model, path)
+    return load_model(spark, path)
 
 
 def train_and_save(spark: SparkSession, data_dir: str, path: str) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training profiles, save the model, return it with the held-out profiles."""
     training, held_out = split(_profiles(spark, data_dir))
     model = au.fit(training)
-    model.write().overwrite().save(path)
+    save_model(spark, model, path)
     return model, held_out
 
 
@@ -102,7 +103,7 @@ def tune_audience_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid search by 3-fold cross-validation; saves the refitted best model."""
     training, _ = split(_profiles(spark, data_dir))
     model, report = au.tune(training)
-    model.write().overwrite().save(new_work_dir(spark, "audience-model-tuned"))
+    save_model(spark, model, new_work_dir(spark, "audience-model-tuned"))
     best = report.filter("is_best").first()
     log.info("best setting: elastic_net=%s max_iter=%s reg_param=%s accuracy=%s",
              best.elastic_net, best.max_iter, best.reg_param, best.mean_accuracy)
@@ -113,7 +114,7 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of the fitted model and of the same model saved and loaded."""
     path = new_work_dir(spark, "audience-model")
     model, held_out = train_and_save(spark, data_dir, path)
-    loaded = save_model(model, path)
+    loaded = replace_model(spark, model, path)
     before = au.predict(model, held_out).withColumnRenamed("gender_age", "before")
     after = au.predict(loaded, held_out).withColumnRenamed("gender_age", "after")
     return before.join(after, "uid")
@@ -129,7 +130,7 @@ def predict_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_profile_stream(spark: SparkSession, model_path: str, topic_dir: str, sink_dir: str,
                          checkpoint_dir: str, available_now: bool = True):
     """Score profile messages (uid, visits) with a saved model; publish uid and class as JSON."""
-    model = PipelineModel.load(model_path)
+    model = load_model(spark, model_path)
     stream = read_topic_stream(spark, topic_dir)
     profiles = stream.select(F.from_json("value", SCORING_PROFILE_SCHEMA).alias("p")).select("p.*")
     return start_folder_sink(as_json_messages(au.predict(model, profiles)), sink_dir, checkpoint_dir,

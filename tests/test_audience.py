@@ -3,12 +3,12 @@
 import tempfile
 from collections import Counter
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from shopmetrics.operators import audience as au
 from shopmetrics.plans import audience
 from shopmetrics.plans.audience import score_profile_stream, split, train_and_save
+from shopmetrics.sources.models import load_model
 from shopmetrics.sources.tables import read_table
 from shopmetrics.sources.topic import as_messages, publish_segments
 from shopmetrics.streaming.sinks import read_folder_sink
@@ -49,7 +49,7 @@ def test_streamed_scores_equal_batch_scores_of_the_saved_model(spark):
     score_profile_stream(spark, f"{work}/model", f"{work}/topic", f"{work}/sink", f"{work}/cp").awaitTermination()
     streamed = read_folder_sink(spark, f"{work}/sink").select(
         F.from_json("value", "uid string, gender_age string").alias("m")).select("m.*")
-    batch = au.predict(PipelineModel.load(f"{work}/model"), unlabelled)
+    batch = au.predict(load_model(spark, f"{work}/model"), unlabelled)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
 
