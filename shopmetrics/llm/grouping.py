@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmetrics.session import new_work_dir
 
-ROWS_PER_BLOCK = 8192
-
 
 def blocks_for(rows: int) -> int:
-    """Blocks that a table's rows are dealt into, so that a block of any group fits one task."""
-    return rows // ROWS_PER_BLOCK + 1
+    """Blocks that a table's rows are dealt into: the root of their number.
+
+    Neither a block's rows nor the table of all blocks then outgrows a task.
+    """
+    return math.isqrt(rows) + 1
 
 
 def block_offsets(blocks: DataFrame, group: list[str], block: str, count: str) -> Column:

@@ -56,7 +56,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), limit:
     """
     spark = docs.sparkSession
     docs = docs.drop(*(c for c in docs.columns if c.lower() in RESULTS and c not in (id_col, text, source)))
-    parts = blocks_for(docs.count())
+    parts = blocks_for(docs.count()) // (4 * CLASSES_PER_DOUBLING) + 1  # of each size class
     group = F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))
     size_class = F.floor(F.log2(F.col("_size") + 1) * CLASSES_PER_DOUBLING)
     rows = (docs.withColumn("_size", word_count(F.col(text)))
