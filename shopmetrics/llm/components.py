@@ -34,20 +34,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
                     .union(edges.select("b", "b").distinct()))
         before = state
-        edges = small_star(large_star(edges))
+        edges = small_star(large_star(edges, f"{path}-large"), f"{path}-small")
     raise RuntimeError(f"components still change after {MAX_ROUNDS} rounds")
 
 
-def large_star(edges: DataFrame) -> DataFrame:
+def stored(least: DataFrame, path: str) -> DataFrame:
+    """Write and read a table: as a plain scan, it lets Spark split the hot keys of a join."""
+    least.write.parquet(path)
+    return least.sparkSession.read.parquet(path)
+
+
+def large_star(edges: DataFrame, path: str) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour, or to the node."""
     both = edges.union(edges.select("b", "a"))
     least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-    return (both.where("b > a").join(least, "a")
+    return (both.where("b > a").join(stored(least, path), "a")
             .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
 
 
-def small_star(edges: DataFrame) -> DataFrame:
+def small_star(edges: DataFrame, path: str) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    least = stored(edges.groupBy("a").agg(F.min("b").alias("least")), path)
     moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.union(least).where("a <> b").distinct()

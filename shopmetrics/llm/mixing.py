@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmetrics.functions.binding import with_bound
 from shopmetrics.llm.grouping import block_offsets, blocks_for, numbered_columns
 from shopmetrics.session import new_work_dir
 
@@ -59,7 +60,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), limit:
     parts = blocks_for(docs.count()) // (4 * CLASSES_PER_DOUBLING) + 1  # of each size class
     group = F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))
     size_class = F.floor(F.log2(F.col("_size") + 1) * CLASSES_PER_DOUBLING)
-    rows = (docs.withColumn("_size", word_count(F.col(text)))
+    rows = (with_bound(docs, docs.columns, _size=word_count(F.col(text)))
             .withColumn("_group", group)
             .withColumn("_order", F.xxhash64(F.lit(seed), id_col))
             .withColumn("_block", size_class * parts + F.pmod("_order", F.lit(parts))))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopmetrics.llm.components import connected_components
+from shopmetrics.llm.components import connected_components, stored
 from shopmetrics.llm.grouping import keep_one_each
 from shopmetrics.llm.text_arrays import Runs, mixed, ngrams, pieces
 from shopmetrics.session import new_work_dir
@@ -165,25 +165,23 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     null id take part like others; ids that repeat are rows of their own. A pair at the threshold is
     found with probability ``recall``, a more similar one with a higher probability.
     """
-    spark = docs.sparkSession
-    folder = new_work_dir(spark, "ngram-join")
+    folder = new_work_dir(docs.sparkSession, "ngram-join")
     source = docs.select(F.col(id_col).alias("id"), text_node(F.col(text)).alias("node"), F.col(text).alias("text"))
-    signatures(source, n, bands_for(threshold, recall, rows), rows).write.parquet(f"{folder}/signatures")
-    signed = spark.read.parquet(f"{folder}/signatures")
+    signed = stored(signatures(source, n, bands_for(threshold, recall, rows), rows), f"{folder}/signatures")
 
     # One node for each distinct text.
     nodes = signed.where("n_ngrams > 0").groupBy("node").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n_ngrams").alias("n_ngrams"))
-    nodes.write.parquet(f"{folder}/nodes")
-    nodes = spark.read.parquet(f"{folder}/nodes")
+    nodes = stored(nodes, f"{folder}/nodes")
 
     in_band = signed.where("n_ngrams > 0").select("node", F.explode("bands").alias("band"))
     least = in_band.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b <> most")
     clusters = connected_components(in_band.join(least, "band").select(F.col("node").alias("a"), "b"))
 
     linked = clusters.join(nodes, "node")
-    blocks = linked.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_ngrams") / BLOCK_NGRAMS)).cast("int").alias("blocks"))
+    blocks = stored(linked.groupBy("component").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_ngrams") / BLOCK_NGRAMS)).cast("int").alias("blocks")),
+        f"{folder}/blocks")
     members = linked.join(blocks, "component").select(
         "node", "id", "component", "copies", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
     texts = source.alias("s").join(members.alias("m"), F.expr("s.node = m.node AND s.id <=> m.id")).select(
@@ -191,10 +189,8 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     units = ngram_sets(texts, n).withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", F.least("block", "meets").alias("low"), F.greatest("block", "meets").alias("high"),
         "block", "node", "copies", "ngrams")
-    units.groupBy("component", "low", "high").applyInArrow(
-        lambda unit: verify(unit, threshold), "node binary, other binary, links long",
-    ).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
+    links = stored(units.groupBy("component", "low", "high").applyInArrow(
+        lambda unit: verify(unit, threshold), "node binary, other binary, links long"), f"{folder}/links")
 
     groups = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
     least_id = groups.join(nodes, "node").groupBy("component").agg(F.min("id").alias("class_id"))
@@ -203,8 +199,7 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
              .join(groups.join(least_id, "component").select("node", F.col("component").alias("class_node"), "class_id"), "node", "left")
              .withColumn("class_node", F.coalesce("class_node", "node"))
              .where("n_copies > 1 OR links > 0"))
-    known.write.parquet(f"{folder}/groups")  # a plain scan, so that Spark can split the join's hot keys
-    known = spark.read.parquet(f"{folder}/groups")
+    known = stored(known, f"{folder}/groups")
     return signed.select("id", "node", "n_ngrams").join(known, "node", "left").select(
         "id", "node", "class_node",
         F.when(F.col("n_copies").isNull(), F.col("id")).otherwise(F.coalesce("class_id", "copy_id")).alias("class_id"),

@@ -20,8 +20,8 @@ def interleave(docs: DataFrame, shards: int = 40, seed: int = 11, id_col: str =
                source: str = "source") -> DataFrame:
     """Add ``shard`` (0 to shards - 1) and ``slot`` (from 0, without gaps) to every row.
 
-    Shards differ by one row at most, and each gets its share of every source, give or take one
-    or two rows. The columns replace others of their names. A null source is a source of its own.
+    Shards differ by one row at most, and each gets its share of every source, give or take about
+    two rows. The columns replace others of their names. A null source is a source of its own.
     The same rows and seed give the same shards; with fewer rows than shards some stay empty.
     """
     docs = docs.drop(*(c for c in docs.columns if c.lower() in RESULTS and c not in (id_col, source)))
