@@ -90,7 +90,7 @@ def drop_copies(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     docs.select(F.col(id_col).alias("id"), text_digest(F.col(text)).alias("content")).write.parquet(f"{folder}/digests")
     digests = spark.read.parquet(f"{folder}/digests")
     new = index.add(digests.groupBy(F.col("content").alias("digest")).agg(F.min("id").cast("bigint").alias("keep_id")))
-    new = new.select(F.col("digest").alias("content"))
-    fresh = docs.join(digests.join(new, "content", "left_anti").select(F.col("content").alias("_seen")).distinct(),
-                      text_digest(F.col(text)) == F.col("_seen"), "left_anti")
-    return keep_one_each(fresh, text_digest(F.col(text)), digests.withColumn("group", F.col("content")), id_col)
+    new = new.select(F.col("digest").alias("content"), F.lit(False).alias("seen"))
+    rows = digests.join(new, "content", "left").select(
+        "id", "content", F.col("content").alias("group"), F.coalesce("seen", F.lit(True)).alias("seen"))
+    return keep_one_each(docs, text_digest(F.col(text)), rows, id_col)

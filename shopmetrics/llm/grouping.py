@@ -38,28 +38,32 @@ def running_rank(rows: DataFrame, group: list[str], block: str, order: list[str]
 
 
 def keep_one_each(docs: DataFrame, content: Column, rows: DataFrame, id_col: str) -> DataFrame:
-    """Drop all rows of each group but one, and no other row.
+    """Drop all rows of each group but one, or all of them if the group is ``seen``, and no other row.
 
-    ``rows`` has ``(id, content, group)`` for every row of ``docs``, ``content`` being a digest that
+    ``rows`` has ``(id, content, group, seen)`` for every row of ``docs``, ``content`` being a digest that
     the column of that name computes from a row; a null group keeps the row. The row with the
     smallest id stays, a null id counting as the largest; of rows that repeat it with equal content
     one stays. What is to go is worked out on digests, so whole rows are shuffled only if the list of
     dropped rows is too long to be sent to every task.
     """
     best = F.min(F.struct(F.col("id").isNull(), "id", "content"))
-    same = rows.where(F.col("group").isNotNull()).groupBy("group", "id", "content").agg(F.count("*").alias("n"))
+    same = rows.where(F.col("group").isNotNull()).groupBy("group", "id", "content").agg(
+        F.count("*").alias("n"), F.max("seen").alias("seen"))
     path = new_work_dir(docs.sparkSession, "rows-to-drop")
     stays = same.groupBy("group").agg(best.alias("best"))
     (same.join(stays, "group")
-     .withColumn("stays", F.col("id").eqNullSafe(F.col("best.id")) & (F.col("content") == F.col("best.content")))
+     .withColumn("stays", ~F.col("seen") & F.col("id").eqNullSafe(F.col("best.id")) & (F.col("content") == F.col("best.content")))
      .where("NOT stays OR n > 1").select(F.col("id").alias("_id"), F.col("content").alias("_of"), "stays").write.parquet(path))
     marked = docs.sparkSession.read.parquet(path)
     keyed = docs.withColumn("_content", content)
     match = F.col("_content").eqNullSafe(F.col("_of")) & F.col(id_col).eqNullSafe(F.col("_id"))
+    kept = keyed.join(marked, match, "left_anti").drop("_content")
+    if marked.where("stays").isEmpty():
+        return kept
     repeated = keyed.join(marked.where("stays"), match, "left_semi")
     columns = [F.col(f"`{c}`") for c in docs.columns]
     one = repeated.groupBy(id_col, "_content").agg(F.first(F.struct(*columns)).alias("_row")).select("_row.*")
-    return keyed.join(marked, match, "left_anti").drop("_content").unionByName(one)
+    return kept.unionByName(one)
 
 
 def numbered_columns(docs: DataFrame, *names: str) -> tuple[DataFrame, list[str]]:

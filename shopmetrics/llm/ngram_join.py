@@ -211,5 +211,6 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """One row of each near-duplicate group, with the columns of ``docs``: the one with the smallest id."""
     joined = similarity_join(docs, id_col, text, **options)
-    rows = joined.select("id", F.col("node").alias("content"), F.col("class_node").alias("group"))
+    rows = joined.select("id", F.col("node").alias("content"), F.col("class_node").alias("group"),
+                         F.lit(False).alias("seen"))
     return keep_one_each(docs, text_node(F.col(text)), rows, id_col)
