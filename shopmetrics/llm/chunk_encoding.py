@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-#: Chunks remembered by a worker, about 60 MB.
-REMEMBERED = 400_000
+#: Chunks of a generation, about 50 MB; two generations are kept.
+REMEMBERED = 250_000
 
 
 class ChunkEncoder:
     """Encode texts whose chunks are encoded independently of each other.
 
     ``split`` cuts a text into chunks and ``encode`` turns distinct chunks into token ids, as
-    little-endian bytes; a text's ids are those of its chunks in sequence. Chunks are
-    remembered up to a fixed number and then forgotten all at once.
+    little-endian bytes; a text's ids are those of its chunks in sequence. Encoded chunks
+    are remembered until as many others have come up twice over.
     """
 
     def __init__(self, split: Callable, encode: Callable[[list], list[bytes]], remembered: int = REMEMBERED):
@@ -21,15 +21,22 @@ class ChunkEncoder:
         self.encode = encode
         self.remembered = remembered
         self.known: dict = {}
+        self.older: dict = {}
 
     def __call__(self, texts: Iterable) -> list[bytes]:
         chunks = [self.split(t) for t in texts]
         missing = set().union(*chunks).difference(self.known)
-        if len(self.known) + len(missing) > self.remembered:
-            self.known.clear()
-            missing = set().union(*chunks)
-        missing = list(missing)
+        back = missing.intersection(self.older)
+        self.known.update((chunk, self.older[chunk]) for chunk in back)
+        missing = list(missing - back)
         if missing:
             self.known.update(zip(missing, self.encode(missing)))
         known = self.known.__getitem__
-        return [b"".join(map(known, own)) for own in chunks]
+        ids = [b"".join(map(known, own)) for own in chunks]
+        if len(self.known) > self.remembered:
+            self.known, self.older = {}, self.known
+        return ids
+
+    def recall(self, chunk) -> bytes | None:
+        """The ids of a chunk if it is remembered."""
+        return self.known.get(chunk) or self.older.get(chunk)

@@ -38,21 +38,43 @@ def text_encoder(tokenizer: str) -> ChunkEncoder:
     encoded one by one.
     """
     model = Tokenizer.from_str(tokenizer)
+    vocabulary = model.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+    ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def library(words: list[str]) -> list[bytes]:
+    def singly(words: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype=ID_TYPE).tobytes() for e in model.encode_batch_fast(words, add_special_tokens=False)]
 
-    marks = dict(zip((".", ","), library([".", ","])))
+    def together(words: list[str]) -> list[bytes]:
+        """Words of letters, encoded as one text and cut where a token ends a word."""
+        ids = np.array(model.encode(" ".join(words), add_special_tokens=False).ids, dtype=ID_TYPE)
+        ends = np.flatnonzero(ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return singly(words)
+        data, ends = ids.tobytes(), (ends * 4).tolist()
+        return [data[i:j] for i, j in zip([0, *ends], ends)]
+
+    marks = dict(zip((".", ","), singly([".", ","])))
 
     def encode(words: list[bytes]) -> list[bytes]:
-        # A single full stop or comma after a letter is a token of its own.
-        words = [word.decode() for word in words]
-        stems = [word[:-1] if word[-1] in marks and word[-2:-1].isalpha() else word for word in words]
-        distinct = list(set(stems))
-        ids = dict(zip(distinct, library(distinct)))
-        return [ids[stem] if stem is word else ids[stem] + marks[word[-1]] for word, stem in zip(words, stems)]
-
-    return ChunkEncoder(bytes.split, encode)
+        stems, tails = [], []
+        for word in map(bytes.decode, words):
+            # A single full stop or comma after a letter is a token of its own.
+            marked = word[-1] in marks and word[-2:-1].isalpha()
+            tails.append(marks[word[-1]] if marked else b"")
+            stem = word[:-1] if marked else word
+            stems.append(stem.lower() if stem.isascii() and stem.isalpha() else stem)
+        ids = {stem: encoder.recall(stem.encode()) for stem in set(stems)}
+        new = [stem for stem, own in ids.items() if own is None]
+        letters = [stem for stem in new if stem.isalpha()]
+        for i in range(0, len(letters), 500):
+            ids.update(zip(letters[i:i + 500], together(letters[i:i + 500])))
+        others = [stem for stem in new if not stem.isalpha()]
+        ids.update(zip(others, singly(others)))
+        return [ids[stem] + tail for stem, tail in zip(stems, tails)]
+
+    encoder = ChunkEncoder(bytes.split, encode)
+    return encoder
 
 
 def encode_words(docs: DataFrame, tokenizer: str, end_id: int | None, text: str = "text") -> DataFrame:
