@@ -26,10 +26,16 @@ def parse_payload(value) -> Column:
 
 
 def parse_object(value) -> Column:
-    """Text to VARIANT when it is one well-formed JSON object, else null."""
-    v = _col(value)
-    return F.when(F.ltrim(v).startswith("{"), parse_payload(v))
+    """Text to VARIANT when it is one well-formed JSON object, else null.
 
+    The parser stops after the first value, so the text is parsed as the only
+    element of an array and as the only field of an object: text that goes on
+    after its object cannot pass as both.
+    """
+    v = _col(value)
+    alone = F.try_parse_json(F.concat(F.lit("["), v, F.lit("]"))).isNotNull()
+    parsed = F.try_parse_json(F.concat(F.lit('{"v":'), v, F.lit("}")))
+    return F.when(v.rlike(r"^[ \t\r\n]*\{") & alone, F.variant_get(parsed, "$.v", "variant"))
 
 
 def field(variant: Column, name: str) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, functions as F
 
-INT_TEXT_RE = r"^[+-]?[0-9]+$"
+INT_TEXT_RE = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:

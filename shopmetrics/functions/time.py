@@ -11,21 +11,25 @@ DAY_S = 86400
 
 # A decimal number as written in logs: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent.
-DECIMAL_NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Epoch milliseconds of the years 1 to 9999, which timestamps cover.
+TIMESTAMP_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def epoch_seconds(ts) -> Column:
     """Whole epoch seconds of a timestamp, rounded down."""
     return F.unix_seconds(_col(ts))
 
 
 def millis_to_timestamp(ms) -> Column:
-    """Epoch milliseconds to a timestamp, keeping the milliseconds."""
-    return F.timestamp_millis(_col(ms))
+    """Epoch milliseconds to a timestamp, keeping the milliseconds; null beyond the years 1 to 9999."""
+    return F.when(_col(ms).between(*TIMESTAMP_MILLIS), F.timestamp_millis(_col(ms)))
 
 
 def floor_to(seconds, step: int) -> Column:

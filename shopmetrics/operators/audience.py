@@ -76,7 +76,8 @@ def label_indexer() -> StringIndexer:
 
 
 def feature_stage() -> CountVectorizer:
-    return CountVectorizer(inputCol="domains", outputCol="features")
+    """Counts of every domain seen in training; the vocabulary has no cap."""
+    return CountVectorizer(inputCol="domains", outputCol="features", vocabSize=2**31 - 1)
 
 
 def classifier(**params) -> LogisticRegression:
@@ -139,15 +140,17 @@ def tune(training: DataFrame, folds: int = 3, seed: int = SEED, parallelism: int
     """Cross-validated grid search; returns (refitted best model, one row per setting).
 
     Labels are indexed on all training rows before folds are split, so every
-    fold knows every class. The featurised rows are cached because each of
+    fold knows every class, and the domain vocabulary is learned once. The featurised rows are cached because each of
     the 12 settings x 3 folds rereads them.
     """
     indexer = label_indexer().fit(training)
-    prepared = indexer.transform(with_features_input(training)).persist(StorageLevel.MEMORY_AND_DISK)
+    domains = indexer.transform(with_features_input(training))
+    counter = feature_stage().fit(domains)
+    prepared = counter.transform(domains).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     lr = classifier()
     grid = (ParamGridBuilder().addGrid(lr.elasticNetParam, ELASTIC_NET_GRID)
             .addGrid(lr.maxIter, MAX_ITER_GRID).addGrid(lr.regParam, REG_PARAM_GRID).build())
-    cv = CrossValidator(estimator=Pipeline(stages=[feature_stage(), lr]), estimatorParamMaps=grid,
+    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid,
                         evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
                         numFolds=folds, seed=seed, parallelism=parallelism)
     cv_model = cv.fit(prepared)
@@ -156,6 +159,6 @@ def tune(training: DataFrame, folds: int = 3, seed: int = SEED, parallelism: int
              float(cv_model.avgMetrics[i]), i == best) for i, pm in enumerate(grid)]
     report = training.sparkSession.createDataFrame(
         rows, "elastic_net double, max_iter int, reg_param double, mean_accuracy double, is_best boolean")
-    fitted = PipelineModel(stages=[*cv_model.bestModel.stages[:1], indexer, *cv_model.bestModel.stages[1:]])
+    fitted = PipelineModel(stages=[counter, indexer, cv_model.bestModel])
     prepared.unpersist()
     return fitted, report

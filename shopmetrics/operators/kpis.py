@@ -135,16 +135,21 @@ def window_start_end(window_col: str = "window") -> list[Column]:
             epoch_seconds(F.col(f"{window_col}.end")).alias("end_ts")]
 
 
-def window_kpi_aggregates(distinct: str = "approx", rsd: float = 0.05) -> list[Column]:
+def estimated_distinct(c: Column) -> Column:
+    """Distinct values of a column by a sketch that is exact for small counts and within 3% beyond."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(12))), F.lit(0).cast("bigint"))
+
+
+def window_kpi_aggregates(distinct: str = "approx") -> list[Column]:
     """Aggregates of the window KPI jobs.
 
-    ``distinct`` picks how distinct ids are counted: 'approx' (HyperLogLog++,
+    ``distinct`` picks how distinct ids are counted: 'approx' (a sketch,
     what the streams publish) or 'exact' (count distinct, batch only; exact
     streams deduplicate keys instead, see ``streaming.kpi_stream``).
     """
     def count_distinct(c: Column) -> Column:
         if distinct == "approx":
-            return F.approx_count_distinct(c, rsd)
+            return estimated_distinct(c)
         if distinct == "exact":
             return F.count_distinct(c)
         raise ValueError(distinct)
@@ -188,10 +193,10 @@ def conditional_revenue(events: DataFrame, duration: str = WINDOW) -> DataFrame:
                     F.coalesce("revenue", F.lit(0).cast("bigint")).alias("revenue")))
 
 
-def approx_audience(events: DataFrame, rsd: float = 0.05) -> DataFrame:
+def approx_audience(events: DataFrame) -> DataFrame:
     """Estimated distinct visitors, buyers and buying sessions per hour over clean rows."""
     clean = events.filter(is_clean())
     return (clean.groupBy(hour_start_seconds("timestamp").alias("ts_start"))
-            .agg(F.approx_count_distinct("partyId", rsd).alias("visitors"),
-                 F.approx_count_distinct(_buy_value("partyId"), rsd).alias("buyers"),
-                 F.approx_count_distinct(_buy_value("sessionId"), rsd).alias("purchases")))
+            .agg(estimated_distinct(F.col("partyId")).alias("visitors"),
+                 estimated_distinct(_buy_value("partyId")).alias("buyers"),
+                 estimated_distinct(_buy_value("sessionId")).alias("purchases")))

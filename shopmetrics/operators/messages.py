@@ -51,10 +51,3 @@ def price_casts(messages: DataFrame) -> DataFrame:
             .filter(F.col("p").isNotNull() & ~F.is_variant_null("p"))
             .select("msg_offset", value_text(F.col("p")).alias("price_text"),
                     as_int_or_int_text(F.col("p")).alias("item_price")))
-
-
-def split_json_objects(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(messages whose payload is a JSON object, the rest for quarantine)."""
-    ok = F.ltrim(F.col("value")).startswith("{") & F.try_parse_json("value").isNotNull()
-    ok = F.coalesce(ok, F.lit(False))
-    return messages.filter(ok), messages.filter(~ok)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shopmetrics.functions.binding import with_bound
-from shopmetrics.functions.json import field, json_type, parse_payload
+from shopmetrics.functions.json import field, json_type, parse_object
 
 # Avro primitive -> (JSON types it accepts, Spark type it becomes).
 AVRO_TO_JSON = {
@@ -42,7 +42,7 @@ def conform(lines: DataFrame, fields: list[tuple[str, str]], column: str = "line
         checks.append(F.coalesce(json_type(fv).isin(*kinds) & value.isNotNull(), F.lit(False)))
         values.append(value.alias(name))
     ok = reduce(lambda a, b: a & b, checks)
-    parsed = with_bound(filter_json_lines(lines, column), [column], _payload=parse_payload(column))
+    parsed = with_bound(filter_json_lines(lines, column), [column], _payload=parse_object(column))
     tagged = parsed.select(F.col(column), ok.alias("_ok"), *values)
     records = tagged.filter(F.col("_ok")).select(*[name for name, _ in fields])
     rejected = tagged.filter(~F.col("_ok")).select(column)

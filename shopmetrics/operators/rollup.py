@@ -23,10 +23,6 @@ from shopmetrics.operators.kpis import hourly_kpis
 from shopmetrics.schemas import HOURLY_KPI_COLUMNS
 from shopmetrics.sources.rollup_store import RollupStore, RunRecord
 
-# Largest lookup table that is broadcast; beyond it the lookup is a shuffle join.
-BROADCAST_ROWS = 2_000_000
-
-
 def stage_cycle(store: RollupStore) -> RunRecord | None:
     """Compute one cycle and stage its hourly rows; returns the record to commit.
 
@@ -73,13 +69,6 @@ def retire_before_cutoff(store: RollupStore) -> RunRecord | None:
     return record
 
 
-def _lookup_join(big: DataFrame, small: DataFrame, on: str) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its row count is within bounds."""
-    if small.count() <= BROADCAST_ROWS:
-        small = F.broadcast(small)
-    return big.join(small, on, "left")
-
-
 def replay_by_load(rows: DataFrame, start_after: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Hourly rows and run records of one cycle after every load, in load order.
 
@@ -111,7 +100,7 @@ def replay_by_load(rows: DataFrame, start_after: int | None = None) -> tuple[Dat
     lookup = (keys.select("h", "is_cut", F.last("first_load", ignorenulls=True).over(down).alias("retire_from"))
               .filter(F.col("is_cut") == 0).select(F.col("h").alias("_h"), "retire_from"))
 
-    tagged = _lookup_join(rows.filter(is_live()).withColumn("_h", h_next), lookup, "_h")
+    tagged = rows.filter(is_live()).withColumn("_h", h_next).join(lookup, "_h", "left")
     rolled = (tagged.filter(is_clean() & F.col("retire_from").isNotNull())
               .withColumn("run_load", F.greatest("load_id", "retire_from")))
     hourly = hourly_kpis(rolled, span="purchases", by=["run_load"])

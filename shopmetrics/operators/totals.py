@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shopmetrics.functions.measures import ratio
 from shopmetrics.operators.events import is_clean, is_live, is_purchase
 
-NAME_RE = re.compile(r"^[A-Za-z0-9_.]+$")
+NAME_RE = re.compile(r"[A-Za-z0-9_.]+")
 
 
 def live_totals(live: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def shop_totals(live: DataFrame, hourly: DataFrame, view: str | None = "shop_tot
 
 
 def check_name(name: str) -> str:
-    if not isinstance(name, str) or not NAME_RE.match(name):
+    if not isinstance(name, str) or not NAME_RE.fullmatch(name):
         raise ValueError(f"invalid name: {name!r}")
     return name
 

@@ -61,8 +61,9 @@ def event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages a load would set aside: payloads that are not one JSON object."""
-    _, rejected = msg.split_json_objects(_messages(spark, data_dir, ("msg_offset", "msg_partition", "value")))
-    return rejected
+    columns = ["msg_offset", "msg_partition", "value"]
+    return msg.parse_messages(_messages(spark, data_dir, columns), keep=columns).filter(
+        F.col("payload").isNull()).select(*columns)
 
 
 def window_kpi_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,15 +36,14 @@ def open_store(spark: SparkSession, data_dir: str, name: str) -> RollupStore:
 def ingest_messages(store: RollupStore, messages: DataFrame) -> int | None:
     """Append JSON-object messages as one new load; quarantine the rest.
 
-    Returns the load id, or None for empty input (the table is unchanged).
+    Returns the load id, or None when no message is a JSON object (the live
+    table is then unchanged).
     """
     rows, rejected = messages_to_live_rows(messages)
     load_id = (store.max_load() or 0) + 1
     batch = store.append_live(rows.withColumn("loaded_at", F.current_timestamp()), load_id)
-    if batch is None:
-        return None
     store.quarantine(rejected, batch)
-    return load_id
+    return None if batch is None else load_id
 
 
 def write_run(store: RollupStore, rows: DataFrame, record: RunRecord) -> None:

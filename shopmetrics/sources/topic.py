@@ -56,8 +56,8 @@ def publish_segments(messages: DataFrame, folder: str, segments: int = 4) -> Non
     """Append messages to a segment folder as ``segments`` consecutive offset ranges.
 
     Segments are written one after another, so a stream reading the folder
-    oldest file first sees the messages in offset order, one range per
-    micro-batch when it reads one file per trigger.
+    oldest file first sees the ranges in offset order. A range is sorted and
+    written by as many tasks as its size needs.
     """
     rows = messages.select(*TOPIC_SCHEMA.fieldNames())
     probabilities = [i / segments for i in range(1, segments)]
@@ -69,7 +69,7 @@ def publish_segments(messages: DataFrame, folder: str, segments: int = 4) -> Non
             part = part.filter(F.col("msg_offset") > F.lit(lo))
         if hi is not None:
             part = part.filter(F.col("msg_offset") <= F.lit(hi))
-        part.orderBy("msg_offset").coalesce(1).write.mode("append").parquet(folder)
+        part.orderBy("msg_offset").write.mode("append").parquet(folder)
 
 
 def preview(messages: DataFrame, n: int = 20) -> DataFrame:

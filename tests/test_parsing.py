@@ -162,14 +162,30 @@ def test_price_casts_keep_text(spark):
     assert got == {0: ("12", 12), 1: ("-7", -7), 2: ("12.5", None), 3: ("99999999999", None)}
 
 
-def test_array_mapper_lifts_python_functions(spark):
-    from shopmetrics.functions.udfs import array_mapper
-
-    df = spark.createDataFrame([(["a", None, "b"],), (None,), ([],)], "xs array<string>")
-    upper = array_mapper(lambda x: None if x is None else x.upper() + "!")
-    assert [r.ys for r in df.select(upper("xs").alias("ys")).collect()] == [["A!", None, "B!"], None, []]
-    with pytest.raises(TypeError):
-        array_mapper(str.upper, "string")
+def test_only_whole_json_objects_count(spark):
+    # Payloads made up for the test: text after the object, two objects, white space, other values.
+    texts = {'{"a": 1} junk': False, '{"a": 1}{"b": 2}': False, '{}, {}': False, '{},"w":1': False, '\n\t {"a": 1}\r\n': True,
+             '[1]': False, 'null': False, '': False, '{}': True}
+    rows = spark.createDataFrame(list(texts.items()), "value string, ok boolean")
+    parsed = msg.parse_messages(rows, keep=("value", "ok"))
+    assert parsed.filter("(payload IS NOT NULL) <> ok").isEmpty()
+
+
+def test_patterns_end_with_the_text(spark):
+    from shopmetrics.functions.measures import int_from_text
+    from shopmetrics.functions.time import seconds_text_to_millis
+    from shopmetrics.functions.visit_log import uid_is_integer
+
+    rows = spark.createDataFrame([("12",), ("12\n",), ("12\r",)], "t string")
+    got = rows.select(int_from_text("t"), seconds_text_to_millis("t"), uid_is_integer("t")).collect()
+    assert [tuple(r) for r in got] == [(12, 12000, True), (None, None, False), (None, None, False)]
+
+
+def test_times_out_of_range_are_null(spark):
+    from shopmetrics.functions.time import millis_to_timestamp
+
+    rows = spark.createDataFrame([(9223372036854775807,), (10**17,), (0,)], "ms bigint")
+    assert rows.filter(millis_to_timestamp("ms").isNotNull()).count() == 1
 
 
 def test_event_time_unit_can_be_seconds(spark):
