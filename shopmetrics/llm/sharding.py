@@ -7,12 +7,13 @@ is then cut into shards of equal row counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmetrics.llm.grouping import blocks_for, running_rank
 
 SLOT_BYTES = 16
+GOLDEN = 0.6180339887498949
 RESULTS = ("shard", "slot")
 
 
@@ -30,14 +31,15 @@ def interleave(docs: DataFrame, shards: int = 40, seed: int = 11, id_col: str =
     rows = (docs.withColumn("_group", F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")))
             .withColumn("_order", F.xxhash64(F.lit(seed), id_col))
             .withColumn("_block", F.shiftrightunsigned("_order", 64 - bits)))
-    sizes = rows.groupBy("_group").agg(F.count("*").alias("_size"))
+    # Each source starts at a point of its own, or all sources of one row would meet; multiples of the
+    # golden ratio spread these points evenly.
+    turn = F.row_number().over(Window.partitionBy().orderBy("_group"))
+    sizes = rows.groupBy("_group").agg(F.count("*").alias("_size")).withColumn("_start", turn * GOLDEN % 1)
     ranked = running_rank(rows, ["_group"], "_block", ["_order"], "_rank").join(sizes, "_group")
-    # Each source starts at a point of its own, or all sources of one row would meet in the middle.
-    start = F.pmod(F.xxhash64(F.lit(seed), "_group"), F.lit(1 << 20)) / float(1 << 20)
-    placed = (ranked.withColumn("_fraction", (F.col("_rank") - 1 + start) / F.col("_size"))
+    placed = (ranked.withColumn("_fraction", (F.col("_rank") - 1 + F.col("_start")) / F.col("_size"))
               .withColumn("_block", F.floor(F.col("_fraction") * (1 << bits))))
     lined = running_rank(placed, [], "_block", ["_fraction", "_group", "_order"], "_place")
     shard = F.expr(f"CAST((_place - 1) * {shards} DIV {max(total, 1)} AS INT)")
     return (lined.withColumn("shard", shard)
             .withColumn("slot", F.col("_place") - 1 - F.expr(f"(shard * {total}L + {shards - 1}) DIV {shards}"))
-            .drop("_group", "_order", "_block", "_size", "_rank", "_fraction", "_place"))
+            .drop("_group", "_order", "_block", "_size", "_start", "_rank", "_fraction", "_place"))
