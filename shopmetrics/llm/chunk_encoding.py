@@ -36,7 +36,3 @@ class ChunkEncoder:
         if len(self.known) > self.remembered:
             self.known, self.older = {}, self.known
         return ids
-
-    def recall(self, chunk) -> bytes | None:
-        """The ids of a chunk if it is remembered."""
-        return self.known.get(chunk) or self.older.get(chunk)

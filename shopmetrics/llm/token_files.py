@@ -9,6 +9,7 @@ columns alone, without reading the rest.
 from __future__ import annotations
 
 import functools
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -28,6 +29,9 @@ ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 128 << 10
 PAGE_ROWS = 2_000
 ID_TYPE = np.dtype("<u4")
+TOGETHER = 500
+FULL_STOP = re.compile(rb"\.(?<=[A-Za-z]\.)(?=\s)")
+COMMA = re.compile(rb",(?<=[A-Za-z],)(?=\s)")
 
 
 @functools.lru_cache(maxsize=1)
@@ -41,40 +45,34 @@ def text_encoder(tokenizer: str) -> ChunkEncoder:
     vocabulary = model.get_vocab()
     ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
     ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+    ignores_case = model.normalizer is not None and model.normalizer.normalize_str("A") == "a"
 
-    def singly(words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=ID_TYPE).tobytes() for e in model.encode_batch_fast(words, add_special_tokens=False)]
+    def split(text: bytes) -> list[bytes]:
+        """Words, without the full stop or comma after a letter, which is a token of its own."""
+        # Some letters compose with a mark of U+0300 to U+037F in lower case only.
+        if ignores_case and b"\xcc" not in text and b"\xcd" not in text:
+            text = text.lower()
+        return COMMA.sub(b" ,", FULL_STOP.sub(b" .", text)).split()
 
-    def together(words: list[str]) -> list[bytes]:
-        """Words of letters, encoded as one text and cut where a token ends a word."""
-        ids = np.array(model.encode(" ".join(words), add_special_tokens=False).ids, dtype=ID_TYPE)
-        ends = np.flatnonzero(ends_word[ids]) + 1
-        if len(ends) != len(words):
-            return singly(words)
-        data, ends = ids.tobytes(), (ends * 4).tolist()
-        return [data[i:j] for i, j in zip([0, *ends], ends)]
-
-    marks = dict(zip((".", ","), singly([".", ","])))
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype=ID_TYPE) for e in model.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(words: list[bytes]) -> list[bytes]:
-        stems, tails = [], []
-        for word in map(bytes.decode, words):
-            # A single full stop or comma after a letter is a token of its own.
-            marked = word[-1] in marks and word[-2:-1].isalpha()
-            tails.append(marks[word[-1]] if marked else b"")
-            stem = word[:-1] if marked else word
-            stems.append(stem.lower() if stem.isascii() and stem.isalpha() else stem)
-        ids = {stem: encoder.recall(stem.encode()) for stem in set(stems)}
-        new = [stem for stem, own in ids.items() if own is None]
-        letters = [stem for stem in new if stem.isalpha()]
-        for i in range(0, len(letters), 500):
-            ids.update(zip(letters[i:i + 500], together(letters[i:i + 500])))
-        others = [stem for stem in new if not stem.isalpha()]
-        ids.update(zip(others, singly(others)))
-        return [ids[stem] + tail for stem, tail in zip(stems, tails)]
-
-    encoder = ChunkEncoder(bytes.split, encode)
-    return encoder
+        """Words of letters are encoded many as one text, which is cut where a token ends a word."""
+        words = list(map(bytes.decode, words))
+        letters = list(filter(str.isalpha, words))
+        parts = [letters[i:i + TOGETHER] for i in range(0, len(letters), TOGETHER)]
+        found = {}
+        for part, ids in zip(parts, ids_of([" ".join(part) for part in parts])):
+            ends = ((np.flatnonzero(ends_word[ids]) + 1) * 4).tolist()
+            if len(ends) == len(part):
+                data = ids.tobytes()
+                found.update(zip(part, [data[i:j] for i, j in zip([0, *ends], ends)]))
+        others = [word for word in words if word not in found]
+        found.update(zip(others, map(np.ndarray.tobytes, ids_of(others))))
+        return [found[word] for word in words]
+
+    return ChunkEncoder(split, encode)
 
 
 def encode_words(docs: DataFrame, tokenizer: str, end_id: int | None, text: str = "text") -> DataFrame:

@@ -27,6 +27,8 @@ def local(path):
 def test_words_are_encoded_as_the_library_does(definition):
     rng = random.Random(5)
     texts = ["".join(rng.choice("aB .,'st\n\xa0éÉ!9²\x1c　界ǅ́") for _ in range(rng.randrange(60))) for _ in range(4000)]
+    # Marks that join some letters in lower case only: a capital must not be lowered before they are joined.
+    texts += ["".join(rng.choice("hHtTwWyYjJ ., \u0331\u0308\u030a\u030c\u0344") for _ in range(30)) for _ in range(1000)]
     texts += ["it's. We'll, ok.. a.b, İstanbul ΑΣ. <|endoftext|>", ""]
     library = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     found = text_encoder(definition)(t.encode() for t in texts)
