@@ -28,6 +28,7 @@ def stage_cycle(store: RollupStore) -> RunRecord | None:
 
     None when there is nothing to do (no load, or no pending clean row).
     """
+    store.refresh()
     max_load = store.max_load()
     if max_load is None:
         return None
@@ -56,6 +57,7 @@ def run_cycle(store: RollupStore) -> DataFrame:
 
 def retire_before_cutoff(store: RollupStore) -> RunRecord | None:
     """Retire every visible row older than the current cutoff, without aggregating."""
+    store.refresh()
     max_load = store.max_load()
     if max_load is None:
         return None
@@ -114,6 +116,7 @@ def replay_cycles(store: RollupStore) -> DataFrame:
 
     Returns the appended hourly rows with ``run_load``, the load each cycle followed.
     """
+    store.refresh()
     last = store.last_run()
     rows = store.stored_rows().withColumn("isDeleted", store.retired_flag(last))
     hourly, runs = replay_by_load(rows, last.max_load if last else None)

@@ -83,14 +83,15 @@ def shop_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals after one cycle, also published as the temp view ``shop_totals``."""
     store = open_store(spark, data_dir, "totals")
     ro.run_cycle(store)
-    return to.shop_totals(store.live_events(), store.hourly())
+    return to.shop_totals(*store.live_and_hourly())
 
 
 def union_live_archived(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live and archived subtotals after one cycle, stacked."""
     store = open_store(spark, data_dir, "totals-union")
     ro.run_cycle(store)
-    return to.union_live_archived(to.live_totals(store.live_events()), to.archived_totals(store.hourly()))
+    live, hourly = store.live_and_hourly()
+    return to.union_live_archived(to.live_totals(live), to.archived_totals(hourly))
 
 
 def live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,14 +132,14 @@ def replay_hourly_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hourly row a cycle after each load would have appended, with the load time."""
     store = open_store(spark, data_dir, "replay")
     rows = ro.replay_cycles(store)
-    return rows.select(F.timestamp_seconds("run_load").alias("run_at"), *HOURLY_KPI_COLUMNS)
+    return rows.select(F.timestamp_micros("run_load").alias("run_at"), *HOURLY_KPI_COLUMNS)
 
 
 def totals_after_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals served after replaying a rollup cycle after every load."""
     store = open_store(spark, data_dir, "replay-totals")
     ro.replay_cycles(store)
-    return to.shop_totals(store.live_events(), store.hourly())
+    return to.shop_totals(*store.live_and_hourly())
 
 
 def monthly_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +239,7 @@ FROM ({HOURLY_KPIS_SQL})
 """
 
 _REPLAY_CTES = """
-e AS (SELECT *, floor(epoch(timestamp))::BIGINT AS ts, floor(epoch(loaded_at))::BIGINT AS load FROM shop_events),
+e AS (SELECT *, floor(epoch(timestamp))::BIGINT AS ts, epoch_us(loaded_at) AS load FROM shop_events),
 loads AS (SELECT load, max(ts) AS newest FROM e GROUP BY load),
 cyc AS (SELECT load, (max(newest) OVER (ORDER BY load ROWS UNBOUNDED PRECEDING) // 3600) * 3600 AS cutoff
         FROM loads),
@@ -265,7 +266,7 @@ r AS (
 
 REPLAY_HOURLY_CYCLES_SQL = f"""
 WITH {_REPLAY_CTES}
-SELECT to_timestamp(run_load) AS run_at, ts_start, revenue, buyers, purchases, visitors, cr, aov, ts_end FROM r
+SELECT make_timestamptz(run_load) AS run_at, ts_start, revenue, buyers, purchases, visitors, cr, aov, ts_end FROM r
 """
 
 TOTALS_AFTER_REPLAY_SQL = f"""

@@ -7,7 +7,7 @@ made atomic through a commit log instead of rewriting data:
   rising ``load_id``. The batch becomes visible once its manifest
   ``live_manifest/batch=B/`` (batch, highest load id, row count) is written.
   An existing, immutable table can be attached instead of copied: its
-  manifest names its folder and the column whose epoch seconds are the
+  manifest names its folder and the column whose epoch microseconds are the
   load id (for example ``loaded_at``).
 * ``hourly/attempt=A/`` holds the hourly rows one cycle attempt wrote, each
   tagged with its ``run_id``.
@@ -65,7 +65,7 @@ class RollupStore:
         self.hourly_dir = f"{self.path}/hourly"
         self.commit_dir = f"{self.path}/commits"
         self.quarantine_dir = f"{self.path}/quarantine"
-        # Log contents read by this writer, dropped whenever it writes that log.
+        # Log contents as of the last refresh or own write.
         self._logs: dict[str, list] = {}
 
     # -- logs -------------------------------------------------------------
@@ -91,6 +91,10 @@ class RollupStore:
         self._logs[folder] = rows
         return rows
 
+    def refresh(self) -> None:
+        """See what other writers have committed since the logs were read."""
+        self._logs.clear()
+
     def _log_written(self, folder: str) -> None:
         self._logs.pop(folder, None)
 
@@ -150,11 +154,11 @@ class RollupStore:
     def attach_live(self, path: str, load_column: str = "loaded_at") -> int:
         """Register an existing live-table folder as one batch without copying it.
 
-        Each row's load id is the epoch seconds of ``load_column``. The folder
+        Each row's load id is the epoch microseconds of ``load_column``. The folder
         must not change afterwards; later loads are appended as new batches.
         """
         rows = self.spark.read.schema(LIVE_EVENT_SCHEMA).parquet(path)
-        stats = rows.agg(F.max(epoch_seconds(load_column)).alias("l"),
+        stats = rows.agg(F.max(F.unix_micros(load_column)).alias("l"),
                          F.max(epoch_seconds("timestamp")).alias("t")).first()
         batch = max(self._next_batch(self.live_dir), self._next_batch(self.manifest_dir))
         record = self.spark.createDataFrame([(batch, stats.l, None, path, load_column, stats.t)], MANIFEST_SCHEMA)
@@ -187,7 +191,7 @@ class RollupStore:
             if r.path is not None:
                 attached = self.spark.read.schema(LIVE_EVENT_SCHEMA).parquet(r.path)
                 parts.append(attached.select(*LIVE_EVENT_SCHEMA.fieldNames(),
-                                             epoch_seconds(r.load_column).alias("load_id"),
+                                             F.unix_micros(r.load_column).alias("load_id"),
                                              F.lit(None).cast("bigint").alias("msg_offset")))
         if not parts:
             return self.spark.createDataFrame([], STORED_LIVE_SCHEMA)
@@ -208,6 +212,16 @@ class RollupStore:
 
     def live_events(self, with_load: bool = False) -> DataFrame:
         """The live table as readers see it: stored rows with the current retirement state."""
+        self.refresh()
+        return self._live_events(with_load)
+
+    def live_and_hourly(self) -> tuple[DataFrame, DataFrame]:
+        """Both tables as of the same run, so that no event counts in both or in neither."""
+        self.refresh()
+        hourly = self._hourly()
+        return self._live_events(), hourly
+
+    def _live_events(self, with_load: bool = False) -> DataFrame:
         rows = self.stored_rows().withColumn("isDeleted", self.retired_flag(self.last_run()))
         cols = LIVE_EVENT_COLUMNS + (["load_id"] if with_load else [])
         return rows.select(*cols)
@@ -244,6 +258,10 @@ class RollupStore:
 
     def hourly(self, with_run: bool = False) -> DataFrame:
         """Committed hourly rows; attempts that were never committed are skipped."""
+        self.refresh()
+        return self._hourly(with_run)
+
+    def _hourly(self, with_run: bool = False) -> DataFrame:
         runs = self.runs()
         written = set(files.partition_values(self.spark, self.hourly_dir, "attempt"))
         folders = [f"{self.hourly_dir}/attempt={a}" for a in sorted({r.attempt for r in runs}) if a in written]

@@ -175,3 +175,26 @@ def test_later_cycles_skip_batches_that_are_fully_retired(spark):
     read = store.stored_rows(unretired_after=store.last_run())
     assert sorted(r.partyId for r in read.collect()) == ["c"]
     assert store.live_events().filter("isDeleted = 1").count() == 2
+
+
+def test_open_readers_see_the_cycles_of_others(spark):
+    store = store_with(spark, ev(spark, [(0, BUY, 10, "a", "s1"), (3600, VIEW, 1, "b", "s2")]))
+    reader = RollupStore(spark, store.path)
+    assert (reader.live_events().where("isDeleted = 1").count(), reader.hourly().count()) == (0, 0)
+    ro.run_cycle(store)
+    assert (reader.live_events().where("isDeleted = 1").count(), reader.hourly().count()) == (1, 1)
+    live, hourly = reader.live_and_hourly()
+    assert (live.where("isDeleted = 1").count(), hourly.count()) == (1, 1)
+
+
+def test_loads_within_one_second_are_cycles_of_their_own(spark):
+    half = LOAD + dt.timedelta(milliseconds=500)
+    events = ev(spark, [(0, BUY, 10, "a", "s1", 0, 0, 0, LOAD), (3600, VIEW, 1, "b", "s2", 0, 0, 0, LOAD),
+                        (10, BUY, 20, "c", "s3", 0, 0, 0, half)])
+    folder = tempfile.mkdtemp(prefix="rollup-test-")
+    events.write.parquet(f"{folder}/events")
+    store = RollupStore(spark, f"{folder}/store")
+    store.attach_live(f"{folder}/events")
+    cycles = ro.replay_cycles(store).select(F.timestamp_micros("run_load").alias("at"), "revenue")
+    want = spark.createDataFrame([(LOAD, 10.0), (half, 20.0)], cycles.schema)
+    assert sorted(cycles.collect()) == sorted(want.collect())
