@@ -15,7 +15,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer, StringIndexerModel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shopmetrics.functions.urls import compact, url_domain, visit_domains
 
@@ -71,6 +71,39 @@ def domain_counts(profiles: DataFrame) -> DataFrame:
     return doms.groupBy("uid", "domain").agg(F.count(F.lit(1)).alias("n"))
 
 
+def class_domain_affinity(labelled: DataFrame) -> DataFrame:
+    """Per class and domain: profiles that visited it, their visits, and the lift over all classes.
+
+    ``lift`` is the domain's share of the class's visits over its share of all visits. Sorting a
+    profile's domains marks the first visit to each, so profiles are counted without a distinct.
+    """
+    ordered = F.array_sort("domains")
+    visits = F.transform(ordered, lambda d, i: F.struct(
+        d.alias("domain"), ((i == 0) | (F.get(ordered, i - 1) != d)).cast("bigint").alias("first")))
+    seen = with_features_input(labelled).select(LABEL, F.explode(visits).alias("v"))
+    counts = seen.groupBy(LABEL, "v.domain").agg(F.sum("v.first").alias("users"), F.count(F.lit(1)).alias("visits"))
+    of_class = counts.groupBy(LABEL).agg(F.sum("visits").alias("of_class"))
+    of_class = of_class.withColumn("of_all", F.sum("of_class").over(Window.partitionBy()))  # one row per class
+    lift = (F.col("visits") / F.col("of_class")) / (F.sum("visits").over(Window.partitionBy("domain")) / F.col("of_all"))
+    return counts.join(of_class, LABEL).select(LABEL, "domain", "users", "visits", lift.alias("lift"))
+
+
+def flat_visits(profiles: DataFrame) -> DataFrame:
+    """One record per visit with every field known; times in whole seconds, rounded down."""
+    visits = profiles.select("uid", LABEL, F.explode("visits").alias("v"))
+    seconds = F.expr("(v.timestamp - pmod(v.timestamp, 1000)) div 1000")
+    return visits.select("uid", LABEL, seconds.alias("timestamp_s"), "v.url").dropna()
+
+
+def history_profiles(history: DataFrame) -> DataFrame:
+    """A visit history (``uid, ts_ms, url``) as profiles with their number of visits.
+
+    The history bounds the versions of a user, and so the size of a profile.
+    """
+    visit = F.struct(F.col("ts_ms").alias("timestamp"), "url")
+    return history.groupBy("uid").agg(F.collect_list(visit).alias("visits"), F.count(F.lit(1)).alias("n_visits"))
+
+
 def label_indexer() -> StringIndexer:
     return StringIndexer(inputCol=LABEL, outputCol="label", stringOrderType="frequencyDesc")
 
@@ -108,15 +141,20 @@ def fit(training: DataFrame, **params) -> PipelineModel:
         prepared.unpersist()
 
 
-def predict(model: PipelineModel, profiles: DataFrame) -> DataFrame:
-    """``uid`` and the predicted class string; works on streaming DataFrames too.
+def predict(model: PipelineModel, profiles: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``uid``, the columns to keep and the predicted class string; works on streaming DataFrames too.
 
     Any label column is dropped first: the label-index stage then steps
     aside, so unlabelled or unseen classes never fail scoring.
     """
     scored = model.transform(with_features_input(profiles.drop(LABEL)))
     named = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels_of(model)).transform(scored)
-    return named.select("uid", F.col("predicted").alias(LABEL))
+    return named.select("uid", *keep, F.col("predicted").alias(LABEL))
+
+
+def predict_known(model: PipelineModel, labelled: DataFrame) -> DataFrame:
+    """``uid``, the known class as ``truth`` and the predicted class."""
+    return predict(model, labelled.withColumn("truth", F.col(LABEL)), ("truth",))
 
 
 def label_index(training: DataFrame) -> DataFrame:
@@ -136,6 +174,24 @@ def accuracy(predictions: DataFrame, truth: str = "truth", predicted: str = LABE
     return counts.select("n", "correct", share.alias("accuracy"))
 
 
+def scorecard(predictions: DataFrame, classes: DataFrame, truth: str = "truth") -> DataFrame:
+    """Per class: profiles, predictions, hits, recall and precision (null where undefined).
+
+    ``classes`` names the classes to report, also those that no profile has or that none is predicted as.
+    """
+    hit = F.coalesce(F.col(truth) == F.col(LABEL), F.lit(False)).cast("bigint")
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+
+    def tally(name, profiles, predicted, correct) -> Column:
+        return F.struct(name.alias(LABEL), profiles.alias("profiles"), predicted.alias("predicted"), correct.alias("correct"))
+
+    tallies = predictions.select(F.explode(F.array(
+        tally(F.col(truth), one, zero, hit), tally(F.col(LABEL), zero, one, zero))).alias("t")).select("t.*")
+    rows = tallies.unionByName(classes.select(tally(F.col(LABEL), zero, zero, zero).alias("t")).select("t.*"))
+    return rows.groupBy(LABEL).agg(*[F.sum(c).alias(c) for c in ("profiles", "predicted", "correct")]).select(
+        "*", F.try_divide("correct", "profiles").alias("recall"), F.try_divide("correct", "predicted").alias("precision"))
+
+
 def tune(training: DataFrame, folds: int = 3, seed: int = SEED, parallelism: int = 4):
     """Cross-validated grid search; returns (refitted best model, one row per setting).
 

@@ -56,7 +56,8 @@ def fill_hour_gaps(rows: DataFrame, zeros: dict[str, str], by: list[str] = (),
     between rows get 0 in each column of ``zeros`` (name -> type); rows
     outside the anchors' span are dropped (``anchor`` defaults to every row).
     One pass: each row also emits the empty hours up to the next row, and
-    the span comes from windows over these per-hour rows, never a join.
+    the span comes from windows over these per-hour rows, never a join. A gap
+    is cut into days, which spread over tasks before their hours are made.
     """
     by = list(by)
     group = Window.partitionBy(*by)
@@ -65,7 +66,10 @@ def fill_hour_gaps(rows: DataFrame, zeros: dict[str, str], by: list[str] = (),
                           F.lead("ts_start").over(group.orderBy("ts_start")).alias("_next"))
     inside = located.filter((F.col("ts_start") >= F.col("_lo")) & (F.col("ts_start") <= F.col("_hi")))
     last = F.least(F.coalesce(F.col("_next") - HOUR_S, F.col("ts_start")), F.col("_hi"))
-    hours = inside.select("*", F.explode(F.sequence("ts_start", last, F.lit(HOUR_S).cast("bigint"))).alias("_hour"))
+    day, hour = F.lit(24 * HOUR_S).cast("bigint"), F.lit(HOUR_S).cast("bigint")
+    days = inside.select("*", last.alias("_last"), F.explode(F.sequence("ts_start", last, day)).alias("_day"))
+    hours = days.repartition(*by, "_day").select("*", F.explode(F.sequence(
+        "_day", F.least(F.col("_day") + day - hour, "_last"), hour)).alias("_hour"))
     own = F.col("_hour") == F.col("ts_start")
     return hours.select(*by, F.col("_hour").alias("ts_start"), *[
         F.when(own, F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).cast(t).alias(c) for c, t in zeros.items()])

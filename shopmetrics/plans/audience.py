@@ -7,13 +7,15 @@ or '1' are held out from training for evaluation.
 from __future__ import annotations
 
 import logging
+import sys
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopmetrics.operators import audience as au
 from shopmetrics.session import new_work_dir
-from shopmetrics.schemas import SCORING_PROFILE_SCHEMA
+from shopmetrics.plans.visits import visit_history_all_shards
+from shopmetrics.schemas import FLAT_VISIT_SCHEMA, SCORING_PROFILE_SCHEMA
 from shopmetrics.sources.models import load_model, save_model
 from shopmetrics.sources.profiles import read_profiles_json, write_profiles_json
 from shopmetrics.sources.topic import as_messages, publish_segments, read_topic_stream
@@ -49,6 +51,12 @@ def replace_model(spark: SparkSession, model: PipelineModel, path: str) -> Pipel
     return load_model(spark, path)
 
 
+def report_accuracy(predictions: DataFrame) -> None:
+    """Tell the user on standard error how many known classes were predicted."""
+    score = au.accuracy(predictions).first()
+    print(f"held-out accuracy {score.accuracy} over {score.n} profiles", file=sys.stderr)
+
+
 def train_and_save(spark: SparkSession, data_dir: str, path: str) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training profiles, save the model, return it with the held-out profiles."""
     training, held_out = split(_profiles(spark, data_dir))
@@ -90,13 +98,56 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return au.label_index(training)
 
 
-def train_audience_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, save and predict the held-out users; logs the held-out accuracy."""
-    model, held_out = train_and_save(spark, data_dir, new_work_dir(spark, "audience-model"))
-    predicted = au.predict(model, held_out)
-    score = au.accuracy(predicted.join(held_out.select("uid", F.col("gender_age").alias("truth")), "uid")).first()
-    log.info("held-out accuracy %s over %s users", score.accuracy, score.n)
-    return predicted
+def train_audience_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit, save at ``model_path`` (default: a fresh folder) and predict the held-out users; prints the accuracy."""
+    work = new_work_dir(spark, "audience-model")
+    model, held_out = train_and_save(spark, data_dir, model_path or f"{work}/model")
+    au.predict_known(model, held_out).write.parquet(f"{work}/predictions")
+    predicted = spark.read.parquet(f"{work}/predictions")
+    report_accuracy(predicted)
+    return predicted.select("uid", "gender_age")
+
+
+def score_saved_model(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Load the model saved at ``model_path`` and report per class how well it predicts the held-out profiles."""
+    training, held_out = split(_profiles(spark, data_dir))
+    path = new_work_dir(spark, "scorecard")
+    au.predict_known(load_model(spark, model_path), held_out).write.parquet(path)
+    predicted = spark.read.parquet(path)
+    report_accuracy(predicted)
+    return au.scorecard(predicted, training.select("gender_age").distinct())
+
+
+def saved_model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the model, then score it per class from its path, as a later run would."""
+    path = new_work_dir(spark, "audience-model")
+    train_and_save(spark, data_dir, path)
+    return score_saved_model(spark, data_dir, path)
+
+
+def score_history(spark: SparkSession, history: DataFrame, model_path: str) -> DataFrame:
+    """Number of visits and predicted class of every user of a visit history, by the model saved at ``model_path``."""
+    scored = au.predict(load_model(spark, model_path), au.history_profiles(history), ("n_visits",))
+    return scored.select("uid", F.col("n_visits").alias("visits"), "gender_age")
+
+
+def score_log_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of every visitor of the raw log, from the visitor's stored history and the saved model."""
+    path = new_work_dir(spark, "audience-model")
+    train_and_save(spark, data_dir, path)
+    return score_history(spark, visit_history_all_shards(spark, data_dir), path)
+
+
+def class_domain_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors, visits and lift of every domain in every labelled class."""
+    return au.class_domain_affinity(_profiles_spread(spark, data_dir).filter(au.is_labelled()))
+
+
+def flat_visit_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one JSON line per visit of the profiles and read the lines back."""
+    path = new_work_dir(spark, "flat-visits")
+    au.flat_visits(_profiles(spark, data_dir)).write.mode("errorifexists").json(path)
+    return spark.read.schema(FLAT_VISIT_SCHEMA).json(path)
 
 
 def tune_audience_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +239,24 @@ MAP_URL_ARRAYS_SQL = f"""
 SELECT uid, list_transform(visits, lambda v: {_domain_sql('v.url')}) AS domains FROM audience_profiles
 """
 
+CLASS_DOMAIN_AFFINITY_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS profile, gender_age, visits FROM audience_profiles
+           WHERE gender_age IS NOT NULL AND gender_age <> '-'),
+v AS (SELECT profile, gender_age, unnest(list_transform(visits, lambda v: {_domain_sql('v.url')})) AS domain FROM p),
+c AS (SELECT gender_age, domain, count(DISTINCT profile) AS users, count(*) AS visits
+      FROM v WHERE domain IS NOT NULL GROUP BY gender_age, domain)
+SELECT gender_age, domain, users, visits,
+       (visits / sum(visits) OVER (PARTITION BY gender_age))
+       / (sum(visits) OVER (PARTITION BY domain) / sum(visits) OVER ()) AS lift
+FROM c
+"""
+
+FLAT_VISIT_EXPORT_SQL = """
+SELECT uid, gender_age, CAST(floor(v.timestamp / 1000) AS BIGINT) AS timestamp_s, v.url AS url
+FROM (SELECT uid, gender_age, unnest(visits) AS v FROM audience_profiles)
+WHERE uid IS NOT NULL AND gender_age IS NOT NULL AND v.timestamp IS NOT NULL AND v.url IS NOT NULL
+"""
+
 DOMAIN_COUNT_FEATURES_SQL = f"""
 SELECT uid, domain, count(*) AS n
 FROM (SELECT uid, unnest(list_transform(visits, lambda v: {_domain_sql('v.url')})) AS domain FROM audience_profiles)

@@ -60,6 +60,26 @@ def hourly_rollup_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return ro.run_cycle(open_store(spark, data_dir, "rollup-cycle"))
 
 
+def load_and_roll_up(spark: SparkSession, store_path: str, events: DataFrame) -> RollupStore:
+    """Add one load to the tables kept at ``store_path``, run the next cycle and return the store.
+
+    The first call starts with empty tables; each later one goes on with what it finds there.
+    """
+    store = RollupStore(spark, store_path)
+    store.append_live(events)
+    ro.run_cycle(store)
+    return store
+
+
+def rollup_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a cycle, load the click messages, and return the live table rewritten without retired rows."""
+    store = open_store(spark, data_dir, "compaction")
+    ro.run_cycle(store)
+    ingest_messages(store, read_spread(spark, data_dir, CLICK_MESSAGES))
+    store.compact_live()
+    return store.live_events().drop("loaded_at")
+
+
 def retire_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retire every row before the cutoff and return the live table as readers see it."""
     store = open_store(spark, data_dir, "retire")
@@ -197,6 +217,12 @@ WHERE msg_offset IN (SELECT msg_offset FROM click_messages
                        AND (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT')
 """
 
+ROLLUP_STORE_COMPACTION_SQL = f"""
+SELECT * EXCLUDE (loaded_at) FROM ({RETIRE_EVENTS_SQL}) WHERE isDeleted IS DISTINCT FROM 1
+UNION ALL
+SELECT * EXCLUDE (msg_offset) FROM ({INGESTED_ROWS_SQL})
+"""
+
 _LIVE_AND_INGESTED = f"""(
   SELECT timestamp, eventType, item_price, partyId, sessionId, isDeleted, detectedDuplicate, detectedCorruption
   FROM shop_events

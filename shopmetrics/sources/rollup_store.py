@@ -8,7 +8,9 @@ made atomic through a commit log instead of rewriting data:
   ``live_manifest/batch=B/`` (batch, highest load id, row count) is written.
   An existing, immutable table can be attached instead of copied: its
   manifest names its folder and the column whose epoch microseconds are the
-  load id (for example ``loaded_at``).
+  load id (for example ``loaded_at``). The manifest of a compacted batch names
+  the newest batch that it ``replaces``: with it, that batch and all earlier
+  ones leave the live table together.
 * ``hourly/attempt=A/`` holds the hourly rows one cycle attempt wrote, each
   tagged with its ``run_id``.
 * ``commits/batch=C/`` holds run records ``(run_id, attempt, max_load,
@@ -41,7 +43,7 @@ STORED_LIVE_SCHEMA = StructType(LIVE_EVENT_SCHEMA.fields + [
 MANIFEST_SCHEMA = StructType([
     StructField("batch", LongType()), StructField("max_load", LongType()), StructField("rows", LongType()),
     StructField("path", StringType()), StructField("load_column", StringType()),
-    StructField("max_ts", LongType())])
+    StructField("max_ts", LongType()), StructField("replaces", LongType())])
 
 COMMIT_SCHEMA = StructType([
     StructField("run_id", LongType()), StructField("attempt", StringType()),
@@ -86,11 +88,17 @@ class RollupStore:
         batches = self._complete_batches(folder)
         rows = []
         if batches:
-            log = self.spark.read.option("basePath", folder).parquet(*batches)
+            log = self.spark.read.option("basePath", folder).schema(schema).parquet(*batches)
             rows = log.select(*schema.fieldNames(), F.col("batch").cast("bigint")).collect()
         self._logs[folder] = rows
         return rows
 
+    def _manifest(self) -> list:
+        """One record for each batch that makes up the live table."""
+        rows = self._read_log(self.manifest_dir, MANIFEST_SCHEMA)
+        replaced = max((r.replaces for r in rows if r.replaces is not None), default=0)
+        return [r for r in rows if r.batch > replaced]
+
     def refresh(self) -> None:
         """See what other writers have committed since the logs were read."""
         self._logs.clear()
@@ -116,7 +124,7 @@ class RollupStore:
 
     def max_load(self) -> int | None:
         """Highest load id among visible batches."""
-        loads = [r.max_load for r in self._read_log(self.manifest_dir, MANIFEST_SCHEMA) if r.max_load is not None]
+        loads = [r.max_load for r in self._manifest() if r.max_load is not None]
         return max(loads) if loads else None
 
     # -- live table -------------------------------------------------------
@@ -137,20 +145,45 @@ class RollupStore:
             if c not in rows.columns:
                 rows = rows.withColumn(c, F.lit(None).cast(STORED_LIVE_SCHEMA[c].dataType))
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in STORED_LIVE_SCHEMA.fields])
-        # Number past every data folder, including one a crashed append left
-        # without a manifest; such a folder is never read.
-        batch = max(self._next_batch(self.live_dir), self._next_batch(self.manifest_dir))
+        batch = self._next_live_batch()
         target = f"{self.live_dir}/batch={batch}"
         rows.write.mode("append").parquet(target)
         stored = self.spark.read.schema(STORED_LIVE_SCHEMA).parquet(target)
         summary = stored.agg(F.lit(batch).cast("bigint").alias("batch"), F.max("load_id").alias("max_load"),
                              F.count(F.lit(1)).alias("rows"), F.lit(None).cast("string").alias("path"),
                              F.lit(None).cast("string").alias("load_column"),
-                             F.max(epoch_seconds("timestamp")).alias("max_ts"))
+                             F.max(epoch_seconds("timestamp")).alias("max_ts"),
+                             F.lit(None).cast("bigint").alias("replaces"))
         summary.coalesce(1).write.mode("append").parquet(f"{self.manifest_dir}/batch={batch}")
         self._log_written(self.manifest_dir)
         return batch
 
+    def _next_live_batch(self) -> int:
+        """Number past every data folder, including one a crashed append left without a manifest; it is never read."""
+        return max(self._next_batch(self.live_dir), self._next_batch(self.manifest_dir))
+
+    def compact_live(self) -> list[str]:
+        """Rewrite the live table without its retired rows; returns the folders it no longer needs.
+
+        Readers change over with one manifest record. It carries on the newest load and event time of
+        the replaced batches, so the next cycle has the same cutoff even if the newest event is gone.
+        Nothing is deleted: the caller can remove the returned folders once no reader uses them. An
+        attached table is left out of the list, as it belongs to others.
+        """
+        self.refresh()
+        replaced = self._manifest()
+        if not replaced:
+            return []
+        rows = self.stored_rows().withColumn("isDeleted", self.retired_flag(self.last_run()))
+        batch = self._next_live_batch()
+        kept = rows.where("isDeleted IS DISTINCT FROM 1").select(*STORED_LIVE_SCHEMA.fieldNames())
+        kept.hint("rebalance").write.mode("append").parquet(f"{self.live_dir}/batch={batch}")
+        record = (batch, self.max_load(), None, None, None, self.newest_event(), max(r.batch for r in replaced))
+        self.spark.createDataFrame([record], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.manifest_dir}/batch={batch}")
+        self._log_written(self.manifest_dir)
+        return [f"{self.live_dir}/batch={r.batch}" for r in replaced if r.path is None]
+
     def attach_live(self, path: str, load_column: str = "loaded_at") -> int:
         """Register an existing live-table folder as one batch without copying it.
 
@@ -160,15 +193,15 @@ class RollupStore:
         rows = self.spark.read.schema(LIVE_EVENT_SCHEMA).parquet(path)
         stats = rows.agg(F.max(F.unix_micros(load_column)).alias("l"),
                          F.max(epoch_seconds("timestamp")).alias("t")).first()
-        batch = max(self._next_batch(self.live_dir), self._next_batch(self.manifest_dir))
-        record = self.spark.createDataFrame([(batch, stats.l, None, path, load_column, stats.t)], MANIFEST_SCHEMA)
+        batch = self._next_live_batch()
+        record = self.spark.createDataFrame([(batch, stats.l, None, path, load_column, stats.t, None)], MANIFEST_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{self.manifest_dir}/batch={batch}")
         self._log_written(self.manifest_dir)
         return batch
 
     def newest_event(self) -> int | None:
         """Greatest event time (epoch seconds) over every visible row, from the manifests alone."""
-        times = [r.max_ts for r in self._read_log(self.manifest_dir, MANIFEST_SCHEMA) if r.max_ts is not None]
+        times = [r.max_ts for r in self._manifest() if r.max_ts is not None]
         return max(times) if times else None
 
     def stored_rows(self, max_load: int | None = None, unretired_after: "RunRecord | None" = None) -> DataFrame:
@@ -179,7 +212,7 @@ class RollupStore:
         not read at all, so a rollup cycle scans new loads and the not yet
         retired tail instead of the whole history.
         """
-        manifest = self._read_log(self.manifest_dir, MANIFEST_SCHEMA)
+        manifest = self._manifest()
         if unretired_after is not None:
             run = unretired_after
             manifest = [r for r in manifest if not (

@@ -6,7 +6,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from shopmetrics.operators import audience as au
-from shopmetrics.plans import audience
+from shopmetrics.operators.records import conform
+from shopmetrics.plans import audience, visits
 from shopmetrics.plans.audience import score_profile_stream, split, train_and_save
 from shopmetrics.sources.models import load_model
 from shopmetrics.sources.tables import read_table
@@ -53,6 +54,37 @@ def test_streamed_scores_equal_batch_scores_of_the_saved_model(spark):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
 
+def test_scorecard_of_the_saved_model_adds_up(spark, capsys):
+    d = data_dir("odd")
+    labelled = read_table(spark, d, "audience_profiles").filter(au.is_labelled())
+    rows = audience.saved_model_scorecard(spark, d).collect()
+    assert "held-out accuracy" in capsys.readouterr().err
+    assert {r.gender_age for r in rows} == {r.gender_age for r in labelled.select("gender_age").distinct().collect()}
+    n = labelled.filter(au.is_held_out()).count()
+    assert sum(r.profiles for r in rows) == sum(r.predicted for r in rows) == n
+    for r in rows:
+        assert r.recall == (r.correct / r.profiles if r.profiles else None)
+        assert r.precision == (r.correct / r.predicted if r.predicted else None)
+
+
+def test_every_user_of_the_visit_history_gets_a_training_class(spark):
+    d = data_dir("odd")
+    rows = {r.uid: r for r in audience.score_log_visitors(spark, d).collect()}
+    history = Counter(r.uid for r in visits.visit_history_all_shards(spark, d).collect())
+    assert {u: r.visits for u, r in rows.items()} == dict(history)
+    training, _ = split(read_table(spark, d, "audience_profiles"))
+    assert {r.gender_age for r in rows.values()} <= {r.gender_age for r in training.collect()}
+
+
+def test_exported_visits_are_all_publishable(spark):
+    path = tempfile.mkdtemp(prefix="flat-") + "/lines"
+    au.flat_visits(read_table(spark, data_dir("odd"), "audience_profiles")).write.json(path)
+    fields = [("uid", "string"), ("gender_age", "string"), ("timestamp_s", "long"), ("url", "string")]
+    records, rejected = conform(spark.read.text(path), fields, "value")
+    assert rejected.isEmpty()
+    assert sorted(map(tuple, records.collect())) == sorted(map(tuple, audience.flat_visit_export(spark, data_dir("odd")).collect()))
+
+
 def test_tuning_reports_every_setting_and_one_best(spark):
     report = audience.tune_audience_model(spark, data_dir("sf0.01")).collect()
     assert len(report) == 12 and sum(r.is_best for r in report) == 1

@@ -10,6 +10,7 @@ from shopmetrics.operators import kpis
 from shopmetrics.operators import rollup as ro
 from shopmetrics.operators import totals as to
 from shopmetrics.operators.events import latest_hour_cutoff, pending_clean
+from shopmetrics.plans.rollup import load_and_roll_up
 from shopmetrics.schemas import LIVE_EVENT_SCHEMA
 from shopmetrics.sources.rollup_store import RollupStore
 
@@ -198,3 +199,33 @@ def test_loads_within_one_second_are_cycles_of_their_own(spark):
     cycles = ro.replay_cycles(store).select(F.timestamp_micros("run_load").alias("at"), "revenue")
     want = spark.createDataFrame([(LOAD, 10.0), (half, 20.0)], cycles.schema)
     assert sorted(cycles.collect()) == sorted(want.collect())
+
+
+def test_compaction_drops_retired_rows_and_changes_no_later_result(spark):
+    first = ev(spark, [(0, BUY, 10, "a", "s1"), (3600, BUY, 20, "b", "s2"), (7300, BUY, 5, "c", "s3", 0, 0, 1)])
+    late = ev(spark, [(10, BUY, 7, "d", "s4"), (7250, VIEW, None, "e", "s5")])
+    plain, compacted = store_with(spark, first), store_with(spark, first)
+    for store in (plain, compacted):
+        ro.run_cycle(store)
+        store.append_live(late)
+    before = [tuple(r) for r in to.shop_totals(*compacted.live_and_hourly()).collect()]
+    reader = RollupStore(spark, compacted.path)
+    assert reader.live_events().count() == 5
+    assert len(compacted.compact_live()) == 2
+    assert reader.live_events().count() == 2  # the newest event was among the removed rows
+    assert [tuple(r) for r in to.shop_totals(*compacted.live_and_hourly()).collect()] == before
+    compacted.compact_live()
+    assert compacted.live_events().count() == 2
+    assert rows_of(ro.run_cycle(compacted)) == rows_of(ro.run_cycle(plain)) == [(H, 7.0, 1, 1, 1)]
+
+
+def test_a_later_start_goes_on_with_the_tables_at_the_path(spark):
+    path = tempfile.mkdtemp(prefix="rollup-test-") + "/store"
+    load_and_roll_up(spark, path, ev(spark, [(0, BUY, 10, "a", "s1"), (3600, BUY, 20, "b", "s2")]))
+    reader = RollupStore(spark, path)
+    assert rows_of(reader.hourly()) == [(H, 10.0, 1, 1, 1)]
+    load_and_roll_up(spark, path, ev(spark, [(5, BUY, 3, "c", "s3"), (7200, VIEW, None, "d", "s4")]))
+    both = [(H, 3.0, 1, 1, 1), (H, 10.0, 1, 1, 1), (H + 3600, 20.0, 1, 1, 1)]
+    assert rows_of(reader.hourly()) == both
+    again = load_and_roll_up(spark, path, ev(spark, []))
+    assert rows_of(again.hourly()) == both
