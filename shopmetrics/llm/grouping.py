@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmetrics.llm.components import stored
 from shopmetrics.session import new_work_dir
 
 
@@ -44,17 +45,19 @@ def keep_one_each(docs: DataFrame, content: Column, rows: DataFrame, id_col: str
     the column of that name computes from a row; a null group keeps the row. The row with the
     smallest id stays, a null id counting as the largest; of rows that repeat it with equal content
     one stays. What is to go is worked out on digests, so whole rows are shuffled only if the list of
-    dropped rows is too long to be sent to every task.
+    dropped rows is too long to be sent to every task. Both sides of the join on groups are written
+    first, so that Spark can split a hot group.
     """
+    folder = new_work_dir(docs.sparkSession, "rows-to-drop")
+    rows = stored(rows, f"{folder}/rows").where("group IS NOT NULL")
     best = F.min(F.struct(F.col("id").isNull(), "id", "content"))
-    same = rows.where(F.col("group").isNotNull()).groupBy("group", "id", "content").agg(
-        F.count("*").alias("n"), F.max("seen").alias("seen"))
-    path = new_work_dir(docs.sparkSession, "rows-to-drop")
-    stays = same.groupBy("group").agg(best.alias("best"))
-    (same.join(stays, "group")
-     .withColumn("stays", ~F.col("seen") & F.col("id").eqNullSafe(F.col("best.id")) & (F.col("content") == F.col("best.content")))
-     .where("NOT stays OR n > 1").select(F.col("id").alias("_id"), F.col("content").alias("_of"), "stays").write.parquet(path))
-    marked = docs.sparkSession.read.parquet(path)
+    same = rows.groupBy("group", "id", "content").agg(F.count("*").alias("n"), F.max("seen").alias("seen"))
+    stays = stored(rows.groupBy("group").agg(best.alias("best")), f"{folder}/stays")
+    marked = stored(
+        same.join(stays, "group")
+        .withColumn("stays", ~F.col("seen") & F.col("id").eqNullSafe(F.col("best.id")) & (F.col("content") == F.col("best.content")))
+        .where("NOT stays OR n > 1").select(F.col("id").alias("_id"), F.col("content").alias("_of"), "stays"),
+        f"{folder}/marked")
     keyed = docs.withColumn("_content", content)
     match = F.col("_content").eqNullSafe(F.col("_of")) & F.col(id_col).eqNullSafe(F.col("_id"))
     kept = keyed.join(marked, match, "left_anti").drop("_content")
