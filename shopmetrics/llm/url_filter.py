@@ -3,7 +3,8 @@
 The URLs that rules decide teach the model. Two variable-order Markov models, one of allowed and
 one of blocked URLs, give each character a probability that is smoothed from short contexts to
 long ones; the difference of the log-likelihoods per character, compared with a threshold
-calibrated on URLs left out of the counts, decides all other URLs.
+calibrated on URLs left out of the counts, decides all other URLs. The counts are exact and lie in
+a table with a row for each context, which grows with the URLs that teach.
 """
 
 from __future__ import annotations
@@ -17,17 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopmetrics.llm.text_arrays import Runs, mixed, pieces
+from shopmetrics.llm.components import stored
+from shopmetrics.llm.text_arrays import pieces
 from shopmetrics.session import new_work_dir
 
 ORDER = 5
-#: Counts are kept in this many hashed cells for each verdict, whatever the number of URLs.
-CELL_BITS = 18
+LENGTH_BIT = 48
+WINDOW_BYTES = 1 << 18
+GAIN_UNITS = float(1 << 32)
 HELD_OUT = 5
 BINS = 400
 RANGE = 8.0
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-NO_SEPARATOR = np.zeros(256, dtype=bool)
 
 
 @dataclass(frozen=True)
@@ -62,75 +64,98 @@ def matching_rule(host: Column, path: Column, rules: tuple[UrlRule, ...], value:
     return found
 
 
-def cells(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each order: positions with so many characters before them, cells of the context and of context and character."""
-    runs = Runs(data, offsets, separator=NO_SEPARATOR)
-    depth = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    for order in range(ORDER + 1):
-        at = np.flatnonzero(depth >= order)
-        salt = np.uint64(order * 2 + 1)
-        context = mixed(runs.span_hashes(at - order, at) + salt) >> np.uint64(64 - CELL_BITS)
-        gram = mixed(runs.span_hashes(at - order, at + 1) + salt + np.uint64(1)) >> np.uint64(64 - CELL_BITS)
-        yield order, at, context.astype(np.int64), gram.astype(np.int64)
+def windows(names: DataFrame) -> DataFrame:
+    """A row ``(id, verdict, n, held_out, window)`` for each byte of ``name``.
 
-
-def count_cells(urls: DataFrame) -> np.ndarray:
-    """Counts for each verdict (0 allowed, 1 blocked) and cell over the rows ``(blocked, name)``.
-
-    Each task adds up its own rows; the sums of all tasks are at most two rows for each cell.
+    ``window`` holds the byte with up to ORDER bytes before it, exactly: its length above bit 48, its bytes below.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(2 << CELL_BITS, dtype=np.int64)
+    kept = ["id", "verdict", "n", "held_out"]
+    schema = T.StructType([*(names.schema[c] for c in kept), T.StructField("window", T.LongType())])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocked = batch.column("blocked").to_numpy(zero_copy_only=False).astype(np.int64)
-            for first, last, data, offsets in pieces(batch.column("name")):
-                own = np.repeat(blocked[first:last], np.diff(offsets)) << CELL_BITS
-                for _, at, context, gram in cells(data, offsets):
-                    sums += np.bincount(np.concatenate([own[at] + context, own[at] + gram]), minlength=len(sums))
-        at = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums[at])], names=["cell", "n"])
+            for first, last, data, offsets in pieces(batch.column("name"), WINDOW_BYTES):
+                lengths = np.diff(offsets)
+                depth = np.arange(len(data)) - np.repeat(offsets[:-1], lengths)
+                window = (np.minimum(depth, ORDER) + 1) << LENGTH_BIT
+                for back in range(ORDER + 1):
+                    at = np.flatnonzero(depth >= back)
+                    window[at] |= data[at - back].astype(np.int64) << (8 * back)
+                rows = pa.array(np.repeat(np.arange(first, last), lengths))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).take(rows) for c in kept), pa.array(window)], names=schema.names)
+
+    return names.select("name", *kept).mapInArrow(cut, schema)
+
+
+def with_contexts(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every ``context`` of its window, of ``length`` 0 and up, with the byte ``next`` after it."""
+    length = F.explode(F.sequence(F.lit(0), (F.shiftright("window", LENGTH_BIT) - 1).cast("int")))
+    return rows.withColumn("length", length).withColumns({
+        "context": F.expr(f"shiftleft(CAST(length AS BIGINT), {LENGTH_BIT})"
+                          " | (shiftright(window, 8) & (shiftleft(1L, 8 * length) - 1))"),
+        "next": F.expr("CAST(window & 255 AS INT)")})
+
 
-    rows = urls.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    sums = np.zeros(2 << CELL_BITS, dtype=np.float32)
-    sums[rows["cell"]] = rows["n"]
-    return sums.reshape(2, -1)
+def count_contexts(taught: DataFrame) -> DataFrame:
+    """How often each context was seen in allowed and blocked URLs, and each byte after it: a row for each context."""
+    def total(verdict: str) -> Column:
+        return F.sum(F.when(F.col("verdict") == verdict, F.col("n")).otherwise(0))
 
+    seen = taught.groupBy("window").agg(total("allow").alias("allow"), total("block").alias("block"))
+    grams = with_contexts(seen).groupBy("length", "context", "next").agg(
+        F.sum("allow").alias("allow"), F.sum("block").alias("block"))
+    return grams.groupBy("length", "context").agg(
+        F.sum("allow").alias("allow"), F.sum("block").alias("block"),
+        F.map_from_entries(F.collect_list(F.struct("next", F.struct("allow", "block")))).alias("after"))
 
-def score_names(urls: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Add ``score`` to rows with ``name``: log-likelihood per character if blocked, less that if allowed.
 
-    An empty name scores 0.
+def window_gains(asked: DataFrame, contexts: DataFrame) -> DataFrame:
+    """``(window, gain)``: log-likelihood of the last byte of each window if blocked, less that if allowed.
+
+    A context seen n times trusts its own counts n times as much as the shorter context. Contexts
+    that were never seen change nothing, so they have no row.
     """
-    schema = T.StructType([*urls.schema.fields, T.StructField("score", T.DoubleType())])
+    pairs = with_contexts(asked.select("window").distinct())
+    # All windows share the few short contexts, which are sent to them.
+    short = F.col("length") < 2
+    met = pairs.where(short).join(F.broadcast(contexts.where(short)), ["length", "context"]).unionByName(
+        pairs.where(~short).join(contexts.where(~short), ["length", "context"]))
+    own = F.col("after")[F.col("next")]
+    steps = met.groupBy("window").agg(F.sort_array(F.collect_list(F.struct(
+        "length", "allow", "block", F.coalesce(own["allow"], F.lit(0)).alias("own_allow"),
+        F.coalesce(own["block"], F.lit(0)).alias("own_block")))).alias("steps"))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, last, data, offsets in pieces(batch.column("name")):
-                likely = np.full((2, len(data)), 1 / 256)
-                for order, at, context, gram in cells(data, offsets):
-                    # A context seen n times trusts its own counts n times as much as the shorter context.
-                    for verdict in (0, 1):
-                        seen = counts[verdict][context]
-                        own = np.minimum(counts[verdict][gram], seen)
-                        likely[verdict, at] = (own + 2 * likely[verdict, at]) / (seen + 2)
-                gain = np.concatenate([[0.0], np.cumsum(np.log(likely[1]) - np.log(likely[0]))])
-                scores = (gain[offsets[1:]] - gain[offsets[:-1]]) / np.maximum(np.diff(offsets), 1)
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(first, last - first).columns, pa.array(scores)], names=schema.names)
+    def likely(verdict: str) -> Column:
+        return F.aggregate("steps", F.lit(1 / 256), lambda p, s: (s["own_" + verdict] + 2 * p) / (s[verdict] + 2))
+
+    return steps.select("window", (F.log(likely("block")) - F.log(likely("allow"))).alias("gain"))
 
-    return urls.mapInArrow(score, schema)
+
+def score_names(names: DataFrame, folder: str) -> DataFrame:
+    """Add ``score`` to the rows ``(id, name, verdict, n, held_out)``: the mean gain of the bytes of ``name``.
+
+    Names with a verdict that are not held out teach the model. An empty name scores 0.
+    """
+    cut = stored(windows(names), f"{folder}/windows")
+    contexts = stored(count_contexts(cut.where("verdict IS NOT NULL AND NOT held_out")), f"{folder}/contexts")
+    gains = stored(window_gains(cut, contexts), f"{folder}/gains")
+    # Whole numbers add up to the same sum in any order.
+    total = F.sum(F.round(F.col("gain") * GAIN_UNITS).cast("long")) / GAIN_UNITS
+    scores = cut.select("id", "window").join(gains, "window").groupBy("id").agg((total / F.count("*")).alias("score"))
+    return names.join(scores, "id", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
 
 
 def calibrate(scored: DataFrame) -> float:
-    """The score that best separates the rows ``(blocked, score)``, both verdicts weighing the same.
+    """The score that best separates the rows ``(verdict, n, score)``, both verdicts weighing the same.
 
     Without rows of both verdicts it is 0, where both models find a URL equally likely.
     """
     bin_ = F.floor((F.greatest(F.lit(-RANGE), F.least(F.lit(RANGE), "score")) + RANGE) * (BINS / (2 * RANGE)))
-    rows = scored.groupBy("blocked", bin_.alias("bin")).count().collect()
+    rows = scored.groupBy((F.col("verdict") == "block").alias("blocked"), bin_.alias("bin")).agg(F.sum("n").alias("n")).collect()
     share = np.zeros((2, BINS + 1))
     for row in rows:
-        share[int(row["blocked"]), row["bin"]] += row["count"]
+        share[int(row["blocked"]), row["bin"]] += row["n"]
     if not share.sum(axis=1).all():
         return 0.0
     share /= share.sum(axis=1, keepdims=True)
@@ -154,15 +179,14 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], url: str = "url") -
     ruled = parts.withColumns({"rule": matching_rule(F.col("_host"), F.col("_path"), rules, "name"),
                                "verdict": matching_rule(F.col("_host"), F.col("_path"), rules, "verdict"),
                                "name": F.concat("_host", "_path")})
-    path = new_work_dir(pages.sparkSession, "ruled-urls")
-    (ruled.where("verdict IS NOT NULL")
-     .select((F.col("verdict") == "block").alias("blocked"), "name",
-             (F.pmod(F.xxhash64("name"), F.lit(HELD_OUT)) == 0).alias("held_out")).write.parquet(path))
-    taught = pages.sparkSession.read.parquet(path)
-    counts = count_cells(taught.where("NOT held_out").select("blocked", "name"))
-    threshold = calibrate(score_names(taught.where("held_out").select("blocked", "name"), counts))
+    folder = new_work_dir(pages.sparkSession, "url-model")
+    names = stored(ruled.groupBy("name").agg(F.min("verdict").alias("verdict"), F.count("*").alias("n")).select(
+        F.monotonically_increasing_id().alias("id"), "name", "verdict", "n",
+        (F.pmod(F.xxhash64("name"), F.lit(HELD_OUT)) == 0).alias("held_out")), f"{folder}/names")
+    scored = stored(score_names(names, folder).select("name", "verdict", "n", "held_out", "score"), f"{folder}/scores")
+    threshold = calibrate(scored.where("verdict IS NOT NULL AND held_out"))
     model = F.when(F.col("score") > threshold, "block").otherwise("allow")
-    judged = score_names(ruled, counts).withColumn("verdict", F.coalesce("verdict", model)).drop("name")
+    judged = ruled.join(scored.select("name", "score"), "name").withColumn("verdict", F.coalesce("verdict", model)).drop("name")
     if url in ("host", "path"):
         judged = judged.drop(url)
     return judged.withColumnsRenamed({"_host": "host", "_path": "path"})

@@ -46,6 +46,17 @@ def test_model_separates_urls_without_a_rule(spark):
     assert np.mean([(r["verdict"] == "block") == r["spam"] for r in judged]) > 0.95
 
 
+def test_model_grows_with_the_ruled_urls(spark):
+    """Each verdict has thousands of made-up words of its own, which only exact counts keep apart."""
+    rng = random.Random(5)
+    words = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(25_000)] for _ in range(2)]
+    rows = [(f"http://{words[spam][i]}{words[spam][-i]}.{'net' if spam else 'edu'}/", spam) for spam in (0, 1) for i in range(25_000)]
+    rows += [(f"http://{rng.choice(words[spam])}{rng.choice(words[spam])}.com/", spam) for spam in (0, 1) for _ in range(500)]
+    pages = spark.createDataFrame(rows, "url string, spam int")
+    judged = judge_urls(pages, (UrlRule("block", "net"), UrlRule("allow", "edu"))).where("rule IS NULL").collect()
+    assert np.mean([(r["verdict"] == "block") == r["spam"] for r in judged]) > 0.98
+
+
 def test_no_urls(spark):
     assert judge_urls(spark.createDataFrame([], "page_id int, url string"), RULES).count() == 0
 
