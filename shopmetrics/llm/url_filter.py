@@ -55,6 +55,11 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def url_rest(url: Column) -> Column:
+    """All that follows the host: path, query string and fragment."""
+    return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*(.*)$", 1)
+
+
 def matching_rule(host: Column, path: Column, rules: tuple[UrlRule, ...], value: str) -> Column:
     """``value`` (an attribute) of the longest rule that fits, else null."""
     found = F.lit(None).cast("string")
@@ -170,6 +175,7 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], url: str = "url") -
 
     The longest rule that fits decides; else the model does, which blocks scores above its
     threshold. A null URL, or one without ``://``, has an empty host and path and scores 0.
+    The model reads all that follows ``://``, with query string and fragment.
     The columns replace others of their names. All URLs that a rule decides take part in training:
     one in five, by hash of the URL, calibrates the threshold, the others are counted.
     """
@@ -178,7 +184,7 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], url: str = "url") -
     parts = pages.select(*kept, url_host(F.col(url)).alias("_host"), url_path(F.col(url)).alias("_path"))
     ruled = parts.withColumns({"rule": matching_rule(F.col("_host"), F.col("_path"), rules, "name"),
                                "verdict": matching_rule(F.col("_host"), F.col("_path"), rules, "verdict"),
-                               "name": F.concat("_host", "_path")})
+                               "name": F.concat("_host", url_rest(F.col(url)))})
     folder = new_work_dir(pages.sparkSession, "url-model")
     names = stored(ruled.groupBy("name").agg(F.min("verdict").alias("verdict"), F.count("*").alias("n")).select(
         F.monotonically_increasing_id().alias("id"), "name", "verdict", "n",

@@ -57,6 +57,16 @@ def test_model_grows_with_the_ruled_urls(spark):
     assert np.mean([(r["verdict"] == "block") == r["spam"] for r in judged]) > 0.98
 
 
+def test_model_reads_query_and_fragment(spark):
+    rows = [(f"http://shop{i % 7}.{top}/{mark}{word}={i}",) for i in range(300)
+            for top, word in (("net", "casino"), ("edu", "lesson")) for mark in "?#"]
+    asked = [("http://shop.com/?casino=1", "block"), ("http://shop.com/?lesson=1", "allow"),
+             ("http://shop.com/#casino=1", "block"), ("http://shop.com/#lesson=1", "allow")]
+    pages = spark.createDataFrame(rows + [(url,) for url, _ in asked], "url string")
+    judged = judge_urls(pages, (UrlRule("block", "net"), UrlRule("allow", "edu"))).where("rule IS NULL").collect()
+    assert {(r["url"], r["verdict"]) for r in judged} == set(asked)
+
+
 def test_no_urls(spark):
     assert judge_urls(spark.createDataFrame([], "page_id int, url string"), RULES).count() == 0
 
