@@ -144,7 +144,7 @@ def verify(unit: pa.Table, threshold: float) -> pa.Table:
         if (moved == root).all():
             break
         root = moved
-    if len(np.unique(block)) > 1:  # links within a block are counted where it meets itself
+    if unit.column("low")[0] != unit.column("high")[0]:  # links within a block are counted where it meets itself
         linked &= block[:, None] != block[None, :]
     links = linked @ copies
     keep = np.flatnonzero((links > 0) | (root != np.arange(len(nodes))))

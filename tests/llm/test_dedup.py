@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from shopmetrics.llm import ngram_join
 from shopmetrics.llm.components import connected_components
 from shopmetrics.llm.exact_dedup import DigestIndex, deduplicate, drop_copies
 from shopmetrics.llm.ngram_join import bands_for, drop_near_copies, similarity_join
@@ -133,6 +134,13 @@ def test_one_row_of_each_near_group_stays(spark, near):
     assert {tuple(r) for r in kept} <= set(rows)
 
 
+def test_links_count_once_when_blocks_are_empty(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", 50)  # so that two short texts are cut into several blocks
+    rows = [(2 * i + j, " ".join(f"t{i}w{k}" for k in range(100 + j))) for i in range(12) for j in range(2)]
+    found = similarity_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["id"]: (r["n_links"], r["class_id"]) for r in found} == {i: (1, i - i % 2) for i, _ in rows}
+
+
 def test_repeated_rows_and_null_ids(spark):
     text = " ".join(map(str, range(30)))
     rows = [(1, text), (1, text), (None, text + " more"), (None, "")]
