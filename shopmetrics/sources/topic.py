@@ -8,9 +8,15 @@ and replays feed them.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from shopmetrics.session import new_work_dir
+
+#: One task writes a segment, and one micro-batch reads it.
+SEGMENT_BYTES = 256 << 20
 TOPIC_SCHEMA = StructType([
     StructField("msg_offset", LongType()),
     StructField("msg_partition", IntegerType()),
@@ -53,23 +59,23 @@ def read_topic_stream(spark: SparkSession, folder: str, max_segments_per_batch:
 
 
 def publish_segments(messages: DataFrame, folder: str, segments: int = 4) -> None:
-    """Append messages to a segment folder as ``segments`` consecutive offset ranges.
+    """Append messages to a segment folder as consecutive offset ranges of one file each.
 
-    Segments are written one after another, so a stream reading the folder
-    oldest file first sees the ranges in offset order. A range is sorted and
-    written by as many tasks as its size needs.
+    There are ``segments`` of them, or as many as keep each at about
+    SEGMENT_BYTES of payload. They are written one after another, so a stream
+    reading the folder oldest file first sees the messages in offset order.
     """
+    spark = messages.sparkSession
     rows = messages.select(*TOPIC_SCHEMA.fieldNames())
-    probabilities = [i / segments for i in range(1, segments)]
-    cuts = rows.approxQuantile("msg_offset", probabilities, 0.001) if probabilities else []
-    bounds = [None, *sorted(set(cuts)), None]
-    for lo, hi in zip(bounds, bounds[1:]):
-        part = rows
-        if lo is not None:
-            part = part.filter(F.col("msg_offset") > F.lit(lo))
-        if hi is not None:
-            part = part.filter(F.col("msg_offset") <= F.lit(hi))
-        part.orderBy("msg_offset").write.mode("append").parquet(folder)
+    payload = rows.agg(F.sum(F.octet_length("value"))).first()[0] or 0
+    ranges = f"{new_work_dir(spark, 'topic-ranges')}/ranges"
+    (rows.repartitionByRange(max(segments, math.ceil(payload / SEGMENT_BYTES)), "msg_offset")
+     .write.option("maxRecordsPerFile", 0).parquet(ranges))
+    files = (spark.read.parquet(ranges).groupBy(F.col("_metadata.file_path").alias("path"))
+             .agg(F.min("msg_offset").alias("first")).orderBy("first").collect())
+    for path in [file["path"] for file in files] or [ranges]:
+        (spark.read.schema(TOPIC_SCHEMA).parquet(path).coalesce(1).sortWithinPartitions("msg_offset")
+         .write.mode("append").option("maxRecordsPerFile", 0).parquet(folder))
 
 
 def preview(messages: DataFrame, n: int = 20) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams equal their batch definitions, across micro-batches and restarts."""
 
+import glob
 import json
 import os
 import tempfile
@@ -12,6 +13,7 @@ from shopmetrics.operators.events import is_clean, is_purchase
 from shopmetrics.plans import click_streams, click_topic, hourly
 from shopmetrics.plans.hourly import approx_audience
 from shopmetrics.session import stream_session
+from shopmetrics.sources import topic
 from shopmetrics.sources.tables import read_table
 from shopmetrics.sources.topic import TOPIC_SCHEMA, publish_segments, read_topic_stream
 from shopmetrics.streaming.kpi_stream import final_windows, start_window_kpi_stream
@@ -68,6 +70,22 @@ def test_restart_resumes_without_loss_or_double_count(spark, exact):
         k: (e.revenue, e.visitors, e.purchases) for k, e in exact.items()}
 
 
+def test_segments_are_single_files_in_offset_order(spark, monkeypatch):
+    monkeypatch.setattr(topic, "SEGMENT_BYTES", 20_000, raising=False)
+    folder = tempfile.mkdtemp(prefix="segments-") + "/topic"
+    rows = spark.range(2000).select(F.col("id").alias("msg_offset"), F.lit(0).alias("msg_partition"),
+                                    F.current_timestamp().alias("msg_time"), F.lit("x" * 100).alias("value"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if each range filled many tasks
+    try:
+        publish_segments(rows.repartition(8), folder, 2)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted(glob.glob(f"{folder}/*.parquet"), key=lambda path: os.stat(path).st_mtime_ns)
+    offsets = [[r.msg_offset for r in spark.read.parquet(path).collect()] for path in files]
+    assert sum(offsets, []) == list(range(2000))
+    assert len(files) == 10 and max(map(len, offsets)) < 400
+
+
 def test_topic_scan_sees_each_offset_once_across_restarts(spark):
     base = tempfile.mkdtemp(prefix="topic-scan-")
     messages = read_table(spark, data_dir("odd"), "click_messages")
