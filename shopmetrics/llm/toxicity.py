@@ -20,8 +20,6 @@ from shopmetrics.llm.text_arrays import BYTE_CODES, Runs, pieces
 
 #: Labelled documents of each label that train the model, at most (about; chosen by hash of the id).
 SAMPLE_DOCS = 3_000
-#: The sample takes no longer texts than this, which bounds its memory; scoring takes every text.
-SAMPLE_CHARS = 50_000
 WEIGHT_BITS = 18
 #: A term is known by all its bytes and by its first bytes, which word forms share.
 STEMS = (None, 4, 5, 6)
@@ -29,7 +27,8 @@ STEMS = (None, 4, 5, 6)
 #: more than their share of all documents.
 MIN_DOCS = 5
 MIN_DEVIATIONS = 4.0
-ROUNDS = 60
+#: With fewer, each plain sentence keeps a chance that adds up to toxic in long clean texts.
+ROUNDS = 500
 DECAY = 1e-5
 
 TERM_BREAK = np.ones(256, dtype=bool)
@@ -80,18 +79,21 @@ def noisy_or(logits: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
     return np.bincount(text, weights=np.logaddexp(0, logits), minlength=n_texts)
 
 
-def train(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """Weights of the features and the bias, fitted to labels of whole texts."""
+def train(texts: pa.Array, toxic: np.ndarray, counts_as: np.ndarray | None = None) -> np.ndarray:
+    """Weights of the features and the bias, fitted to labels of whole texts.
+
+    Each text stands for ``counts_as`` texts of its label, one if not given.
+    """
     weights = np.zeros((1 << WEIGHT_BITS) + 1, dtype=np.float32)
     if not toxic.any() or toxic.all():
         weights[-1] = 20.0 if len(toxic) and toxic.all() else -20.0
         return weights
-    parts, n_docs = [], np.zeros((2, 1 << WEIGHT_BITS))
+    share = np.ones(len(toxic)) if counts_as is None else counts_as
+    share = share / share.sum()
+    n_docs = np.zeros((2, 1 << WEIGHT_BITS))
     for first, last, data, offsets in pieces(texts):
         found = sentences(data, offsets)
-        found = found._replace(text=found.text + first)
-        parts.append(found)
-        owner = np.repeat(found.text, np.diff(found.first_term)).astype(np.int64)
+        owner = np.repeat(found.text + first, np.diff(found.first_term)).astype(np.int64)
         for column in found.terms.T:
             seen = np.unique(owner << WEIGHT_BITS | column)
             for label in (0, 1):
@@ -99,48 +101,48 @@ def train(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
                 n_docs[label] += np.bincount(own & ((1 << WEIGHT_BITS) - 1), minlength=1 << WEIGHT_BITS)
     expected = n_docs.sum(axis=0) * toxic.mean()
     telling = (n_docs[1] >= MIN_DOCS) & (n_docs[1] - expected >= MIN_DEVIATIONS * np.sqrt(expected))
-    # One entry for each sentence and telling feature in it.
-    pairs, text, before = [], [], 0
-    for part in parts:
-        owner = np.repeat(np.arange(len(part.text)), np.diff(part.first_term)) + before
-        for column in part.terms.T:
-            keep = telling[column]
-            pairs.append(owner[keep] << WEIGHT_BITS | column[keep])
-        text.append(part.text)
-        before += len(part.text)
-    pairs = np.concatenate(pairs)
-    sentence, feature = (pairs >> WEIGHT_BITS).astype(np.int32), (pairs & ((1 << WEIGHT_BITS) - 1)).astype(np.int32)
-    del pairs, parts
-    text = np.concatenate(text)
+    # One entry for each sentence and telling feature in it; sentences without any are only counted.
+    sentence, feature, text, plain, before = [], [], [], np.zeros(len(toxic)), 0
+    for first, last, data, offsets in pieces(texts):
+        found = sentences(data, offsets)
+        owner = np.repeat(np.arange(len(found.text)), np.diff(found.first_term))
+        at, column = np.nonzero(telling[found.terms])
+        own, number = np.unique(owner[at], return_inverse=True)
+        sentence.append((number + before).astype(np.int32))
+        feature.append(found.terms[at, column])
+        text.append(found.text[own] + first)
+        plain[first:last] = np.bincount(np.delete(found.text, own), minlength=last - first)
+        before += len(own)
+    sentence, feature, text = np.concatenate(sentence), np.concatenate(feature), np.concatenate(text)
 
     weights[-1] = -5.0
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
     gradient = np.zeros_like(weights)
     for step in range(1, ROUNDS + 1):
         logits = np.bincount(sentence, weights=weights[feature], minlength=before) + weights[-1]
-        clean = noisy_or(logits, text, len(toxic))
-        pull = np.where(toxic, -1 / np.expm1(np.clip(clean, 1e-6, 500)), 1.0) / len(toxic)
+        clean = noisy_or(logits, text, len(toxic)) + plain * np.logaddexp(0, weights[-1])
+        pull = np.where(toxic, -1 / np.expm1(np.clip(clean, 1e-6, 500)), 1.0) * share
         of_sentence = pull[text] * chance(logits)
         gradient[:-1] = np.bincount(feature, weights=of_sentence[sentence], minlength=1 << WEIGHT_BITS)
         gradient[:-1] += DECAY * weights[:-1]
-        gradient[-1] = of_sentence.sum()
+        gradient[-1] = of_sentence.sum() + (pull * plain).sum() * chance(weights[-1])
         mean = 0.9 * mean + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient**2
         weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
     return weights
 
 
-def sample_labelled(docs: DataFrame, labels: DataFrame, id_col: str, text: str) -> tuple[pa.Array, np.ndarray]:
-    """Texts and labels of at most about ``SAMPLE_DOCS`` documents of each label."""
+def sample_labelled(docs: DataFrame, labels: DataFrame, id_col: str, text: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Texts and labels of at most about ``SAMPLE_DOCS`` documents of each label, and how many each stands for."""
     labels = labels.select(F.col("id"), (F.col("toxic") == 1).alias("toxic")).where("id IS NOT NULL AND toxic IS NOT NULL")
     sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic"), SAMPLE_DOCS / max(sizes.get(True, 0), 1)).otherwise(
-        SAMPLE_DOCS / max(sizes.get(False, 0), 1))
+    each = {label: max(sizes.get(label, 0) / SAMPLE_DOCS, 1.0) for label in (True, False)}
+    share = F.when(F.col("toxic"), 1 / each[True]).otherwise(1 / each[False])
     chosen = labels.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))
     rows = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-            .where(F.length("text") <= SAMPLE_CHARS)
             .join(F.broadcast(chosen), "id").select("text", "toxic").toArrow())
-    return rows.column("text").combine_chunks(), rows.column("toxic").to_numpy()
+    toxic = rows.column("toxic").to_numpy()
+    return rows.column("text").cast(pa.large_string()).combine_chunks(), toxic, np.where(toxic, each[True], each[False])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:

@@ -98,6 +98,24 @@ def test_documents_and_sentences(spark):
     assert all(by_id[i]["score"] == 0 and by_id[i]["worst_sentence"] is None for i in (None, 5000, 5001))
 
 
+def test_long_clean_text_is_not_toxic(spark):
+    rows = made_up_texts(900)
+    long = ". ".join(f"word{i % 300} word{i % 7} word{i % 11}" for i in range(5000))
+    docs = spark.createDataFrame([(i, text) for i, text, _ in rows] + [(-1, long)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, t) for i, _, t in rows], "id long, toxic int")
+    assert score_toxicity(docs, labels).where("doc_id = -1").first()["score"] < 0.7
+
+
+def test_long_texts_train_the_model(spark):
+    """All labelled texts have over 50,000 characters; the toxic ones hold a made-up insult."""
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"word{rng.randrange(300)}" for _ in range(8000)) + ("." if i % 3 else ". You grumblefoot there."), int(i % 3 == 0))
+            for i in range(90)]
+    docs = spark.createDataFrame([(i, text) for i, text, _ in rows] + [(-1, "you grumblefoot")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, t) for i, _, t in rows], "id long, toxic int")
+    assert score_toxicity(docs, labels).where("doc_id = -1").first()["score"] >= 0.7
+
+
 @pytest.mark.parametrize(("labels", "low", "high"), [([], 0, 0.01), ([0, 0], 0, 0.01), ([1, 1], 0.99, 1)])
 def test_one_sided_labels(labels, low, high):
     weights = train(pa.array(["some text"] * len(labels), type=pa.string()), np.array(labels, dtype=bool))
