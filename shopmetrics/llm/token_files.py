@@ -49,8 +49,9 @@ def text_encoder(tokenizer: str) -> ChunkEncoder:
 
     def split(text: bytes) -> list[bytes]:
         """Words, without the full stop or comma after a letter, which is a token of its own."""
-        # Some letters compose with a mark of U+0300 to U+037F in lower case only.
-        if ignores_case and b"\xcc" not in text and b"\xcd" not in text:
+        # Some letters compose with a mark of U+0300 to U+037F in lower case only. Special tokens
+        # such as <|endoftext|> are known in lower case only.
+        if ignores_case and b"<|" not in text and b"\xcc" not in text and b"\xcd" not in text:
             text = text.lower()
         return COMMA.sub(b" ,", FULL_STOP.sub(b" .", text)).split()
 

@@ -35,6 +35,12 @@ def test_words_are_encoded_as_the_library_does(definition):
     assert found == [np.array(e.ids, dtype="<u4").tobytes() for e in library]
 
 
+def test_upper_case_special_tokens_are_ordinary_text(definition):
+    text = "A <|ENDOFTEXT|> b <|EndOfText|>c <|endoftext|>"
+    ids = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert text_encoder(definition)([text.encode()]) == [np.array(ids, dtype="<u4").tobytes()]
+
+
 def test_layout_and_selective_reads(spark, definition):
     rng = random.Random(6)
     rows = [(i, " ".join(rng.choice(["the", "of", "Strange.", "x"]) for _ in range(rng.randrange(90))), "n") for i in range(500)]
