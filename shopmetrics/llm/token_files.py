@@ -35,13 +35,14 @@ COMMA = re.compile(rb",(?<=[A-Za-z],)(?=\s)")
 
 
 @functools.lru_cache(maxsize=1)
-def text_encoder(tokenizer: str) -> ChunkEncoder:
+def text_encoder(tokenizer: str, special_as_text: bool = False) -> ChunkEncoder:
     """One encoder for each Python worker, kept between tasks.
 
     The tokenizer drops white space and never joins what it separates, so the words of a text are
-    encoded one by one.
+    encoded one by one. With ``special_as_text``, special tokens that a text spells out are ordinary text.
     """
     model = Tokenizer.from_str(tokenizer)
+    model.encode_special_tokens = special_as_text
     vocabulary = model.get_vocab()
     ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
     ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
