@@ -1,7 +1,7 @@
 """The operators applied to the tables of a data folder.
 
 Each job takes ``(spark, data_dir)``, reads whole tables named ``<data_dir>/<table>.parquet`` and
-returns a row for every row of its table. Tokenizer files come from the folder that the environment
+returns a row for every row of its table, or the best matches in it. Tokenizer files come from the folder that the environment
 variable ``TOKENIZER_DIR`` names.
 """
 
@@ -13,12 +13,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.llm import byte_bpe, mixing, ngram_join, repetition, sharding, token_files, toxicity, url_filter
+from shopmetrics.llm import (alignment, byte_bpe, lexical_search, mixing, ngram_join, repetition, sharding, simhash,
+                             token_files, toxicity, url_filter)
 from shopmetrics.llm.exact_dedup import DigestIndex, deduplicate
 from shopmetrics.session import new_work_dir
 from shopmetrics.sources.tables import read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 URL_RULES = (
@@ -105,3 +108,23 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.interleave(docs).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash of every document and the smallest id among those with similar fingerprints."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return simhash.fingerprint_groups(docs).select(
+        F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return lexical_search.search(docs, read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer cover every document."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    aligned = alignment.align_tokens(docs, tokenizer_file(BYTE_TOKENIZER).decode(), tokenizer_file(PIECE_MODEL))
+    return aligned.withColumnRenamed("id", "doc_id")
