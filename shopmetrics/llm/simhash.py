@@ -34,7 +34,7 @@ SEED = 42
 MAX_BITS = 3
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 #: Fingerprints of a key up to which all are compared with each other.
-SMALL_BUCKET = 64
+SMALL_BUCKET = 256
 HASHES_AT_ONCE = 1 << 16
 KEYS_AT_ONCE = 4096
 POINTS_AT_ONCE = 256
@@ -184,17 +184,16 @@ def similar_fingerprints(nodes: DataFrame, small_bucket: int = SMALL_BUCKET) ->
     """
     folder = new_work_dir(nodes.sparkSession, "fingerprint-links")
     keys = stored(expanded(nodes, fuzzy_keys, "key", KEYS_AT_ONCE), f"{folder}/keys")
-    sizes = stored(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), f"{folder}/sizes")
-    small = stored(keys.join(sizes.where(F.col("size") <= small_bucket), "key").select("key", "node"), f"{folder}/small")
-    compared = small.alias("l").join(small.alias("r"), F.expr(
+    full = stored(keys.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > small_bucket), f"{folder}/full")
+    small = keys.join(full, "key", "left_anti")
+    compared = small.alias("l").hint("merge").join(small.alias("r"), F.expr(
         f"l.key = r.key AND l.node < r.node AND bit_count(l.node ^ r.node) <= {MAX_BITS}"))
     links = compared.select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
 
-    crowded = stored(keys.join(sizes.where(F.col("size") > small_bucket), "key", "left_semi").select("node").distinct(),
-                     f"{folder}/crowded")
+    crowded = stored(keys.join(full, "key", "left_semi").select("node").distinct(), f"{folder}/crowded")
     beside = expanded(crowded, flipped(points_within(1)), "point", POINTS_AT_ONCE).groupBy("point").agg(F.min("node").alias("b"))
     around = expanded(crowded, flipped(points_within(2)), "point", POINTS_AT_ONCE)
-    met = around.join(beside, "point").where("node <> b").select(F.col("node").alias("a"), "b")
+    met = around.hint("merge").join(beside, "point").where("node <> b").select(F.col("node").alias("a"), "b")
     return stored(links.union(met).distinct(), f"{folder}/links")
 
 
