@@ -13,6 +13,12 @@ from pyspark.sql import Column, functions as F
 from shopmetrics.functions.measures import int_from_text
 from shopmetrics.schemas import CLICK_EVENT_FIELDS
 
+#: A JSON number and what comes before it since the last one: other characters and whole strings.
+NUMBER_TOKEN = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+
+#: Of a key that an object repeats, the last value counts.
+REPEATED_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
+
 _NUMERIC_PREFIXES = ("BIGINT", "DOUBLE", "FLOAT", "DECIMAL")
 
 
@@ -76,20 +82,31 @@ def as_flag(fv: Column) -> Column:
             .when((t == "BIGINT") & (n == 0), F.lit(False)))
 
 
-def as_text(fv: Column) -> Column:
-    """A JSON string verbatim, a JSON number as its JSON text; else null."""
+def number_text(text: Column, name: str) -> Column:
+    """A number field of a JSON object as it is written there, such as 12.50 or 1e3.
+
+    Parsing a number forgets how it was written, so the object is parsed with its numbers in quotes.
+    """
+    return F.variant_get(F.try_parse_json(F.regexp_replace(text, NUMBER_TOKEN, '$1"$2"')), f"$.{name}", "string")
+
+
+def as_text(fv: Column, text: Column, name: str) -> Column:
+    """A JSON string verbatim, a JSON number as it is written in the object ``text``; else null."""
     t = json_type(fv)
     return (F.when(t == "STRING", F.variant_get(fv, "$", "string"))
-            .when(_is_numeric(t), F.to_json(fv)))
+            .when(_is_numeric(t), number_text(text, name)))
 
 
-def value_text(fv: Column) -> Column:
-    """Any JSON value as text: strings without quotes, others as JSON."""
-    return F.when(json_type(fv) == "STRING", F.variant_get(fv, "$", "string")).otherwise(F.to_json(fv))
+def value_text(fv: Column, text: Column, name: str) -> Column:
+    """Any JSON value as text: strings without quotes, numbers as written, others as JSON."""
+    t = json_type(fv)
+    plain = (t == "BIGINT") & (F.try_variant_get(fv, "$", "bigint") != 0)
+    return (F.when(t == "STRING", F.variant_get(fv, "$", "string"))
+            .when(_is_numeric(t) & ~plain, number_text(text, name)).otherwise(F.to_json(fv)))
 
 
-def decode_click_event(obj: Column) -> Column:
-    """The 16 typed event fields of a parsed payload (see :func:`parse_object`) as a struct.
+def decode_click_event(obj: Column, text: Column) -> Column:
+    """The 16 typed event fields of a parsed payload (see :func:`parse_object`) and its text as a struct.
 
     A payload that is not a JSON object gives a struct of nulls.
     """
@@ -104,7 +121,7 @@ def decode_click_event(obj: Column) -> Column:
         elif kind == "boolean":
             c = as_flag(fv)
         else:
-            c = as_text(fv)
+            c = as_text(fv, text, name)
         out.append(c.alias(name))
     return F.struct(*out)
 

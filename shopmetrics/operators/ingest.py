@@ -24,7 +24,7 @@ def messages_to_live_rows(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = parse_messages(messages, keep=messages.columns)
     rejected = parsed.filter(F.col("payload").isNull()).select(*messages.columns)
     decoded = (parsed.filter(F.col("payload").isNotNull())
-               .select("msg_offset", decode_click_event(F.col("payload")).alias("e"))
+               .select("msg_offset", decode_click_event(F.col("payload"), F.col("value")).alias("e"))
                .select("msg_offset", *[F.col(f"e.{n}").alias(n) for n, _ in CLICK_EVENT_FIELDS]))
     rows = decoded.select(
         "msg_offset", millis_to_timestamp("timestamp").alias("timestamp"),

@@ -140,8 +140,11 @@ def window_start_end(window_col: str = "window") -> list[Column]:
 
 
 def estimated_distinct(c: Column) -> Column:
-    """Distinct values of a column by a sketch that is exact for small counts and within 3% beyond."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(12))), F.lit(0).cast("bigint"))
+    """Distinct texts of a column by a sketch that is exact for small counts and within 3% beyond.
+
+    Sketches ignore empty texts, so each text is counted with a character before it.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), c), F.lit(12))), F.lit(0).cast("bigint"))
 
 
 def window_kpi_aggregates(distinct: str = "approx") -> list[Column]:
@@ -164,9 +167,12 @@ def window_kpi_aggregates(distinct: str = "approx") -> list[Column]:
         count_distinct(_buy_value("partyId")).alias("buyers"),
         count_distinct(F.col("partyId")).alias("visitors"),
         count_distinct(_buy_value("sessionId")).alias("purchases"),
+        F.count("*").alias(EVENT_COUNT),
     ]
 
 
+#: How many events a window holds, for runs that compare streams.
+EVENT_COUNT = "events"
 BATCH_WINDOW_COLUMNS = ["start_ts", "end_ts", "revenue", "buyers", "visitors", "purchases", "cr", "aov"]
 UPDATE_WINDOW_COLUMNS = ["start_ts", "end_ts", "revenue", "visitors", "purchases", "aov"]
 COMPLETE_WINDOW_COLUMNS = ["start_ts", "end_ts", "revenue", "visitors", "purchases", "cr", "aov"]
@@ -184,7 +190,7 @@ def window_kpis(clean: DataFrame, time_col: str = "event_time", distinct: str =
            .groupBy(F.window(time_col, duration).alias("window"))
            .agg(*window_kpi_aggregates(distinct)))
     out = agg.select(*window_start_end(), "revenue", "buyers", "visitors", "purchases",
-                     ratio("buyers", "visitors").alias("cr"), ratio("revenue", "purchases").alias("aov"))
+                     ratio("buyers", "visitors").alias("cr"), ratio("revenue", "purchases").alias("aov"), EVENT_COUNT)
     return out.select(*columns)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from shopmetrics.functions.binding import with_bound
-from shopmetrics.functions.json import as_int_or_int_text, decode_click_event, field, parse_object, value_text
+from shopmetrics.functions.json import (REPEATED_KEYS_CONF, as_int_or_int_text, decode_click_event, field, parse_object,
+                                        value_text)
 from shopmetrics.functions.time import millis_to_timestamp
 from shopmetrics.schemas import CLICK_EVENT_FIELDS
 
@@ -14,13 +15,14 @@ CLEAN_EVENT_COLUMNS = ["event_time", "eventType", "item_price", "partyId", "sess
 
 def parse_messages(messages: DataFrame, keep=("msg_offset",)) -> DataFrame:
     """``keep`` columns and ``payload``, the message parsed once (null unless a JSON object)."""
+    messages.sparkSession.conf.set(REPEATED_KEYS_CONF, "true")
     return with_bound(messages, list(keep), payload=parse_object("value"))
 
 
 def decode_messages(messages: DataFrame, keep=("msg_offset",)) -> DataFrame:
     """The 16 typed event fields of each message; non-object payloads give nulls."""
-    parsed = parse_messages(messages, keep)
-    return parsed.select(*keep, decode_click_event(F.col("payload")).alias("e")).select(
+    parsed = parse_messages(messages, {*keep, "value"})
+    return parsed.select(*keep, decode_click_event(F.col("payload"), F.col("value")).alias("e")).select(
         *keep, *[F.col(f"e.{n}").alias(n) for n, _ in CLICK_EVENT_FIELDS])
 
 
@@ -47,7 +49,7 @@ def clean_events(messages: DataFrame, ts_unit: str = "ms") -> DataFrame:
 def price_casts(messages: DataFrame) -> DataFrame:
     """Messages holding a non-null price: its JSON text and its integer value (or null)."""
     price = field(F.col("payload"), "item_price")
-    return (parse_messages(messages).select("msg_offset", price.alias("p"))
+    return (parse_messages(messages, ("msg_offset", "value")).select("msg_offset", "value", price.alias("p"))
             .filter(F.col("p").isNotNull() & ~F.is_variant_null("p"))
-            .select("msg_offset", value_text(F.col("p")).alias("price_text"),
+            .select("msg_offset", value_text(F.col("p"), F.col("value"), "item_price").alias("price_text"),
                     as_int_or_int_text(F.col("p")).alias("item_price")))

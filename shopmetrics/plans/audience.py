@@ -220,7 +220,7 @@ GROUP BY gender_age
 _WS = r"[\s\x0b\x1c-\x1f\x85\p{Z}]"
 
 
-def _domain_sql(url: str) -> str:
+def domain_sql(url: str) -> str:
     """The domain rule as a DuckDB expression: collapse schemes, strip, decode, take the authority."""
     collapsed = f"regexp_replace({url}, '(https*://)+', 'http://', 'g')"
     stripped = f"regexp_replace({collapsed}, '^{_WS}+|{_WS}+$', '', 'g')"
@@ -231,18 +231,18 @@ def _domain_sql(url: str) -> str:
 
 
 EXTRACT_DOMAINS_SQL = f"""
-SELECT url, {_domain_sql('url')} AS domain
+SELECT url, {domain_sql('url')} AS domain
 FROM (SELECT DISTINCT v.url AS url FROM (SELECT unnest(visits) AS v FROM audience_profiles) WHERE v.url IS NOT NULL)
 """
 
 MAP_URL_ARRAYS_SQL = f"""
-SELECT uid, list_transform(visits, lambda v: {_domain_sql('v.url')}) AS domains FROM audience_profiles
+SELECT uid, list_transform(visits, lambda v: {domain_sql('v.url')}) AS domains FROM audience_profiles
 """
 
 CLASS_DOMAIN_AFFINITY_SQL = f"""
 WITH p AS (SELECT row_number() OVER () AS profile, gender_age, visits FROM audience_profiles
            WHERE gender_age IS NOT NULL AND gender_age <> '-'),
-v AS (SELECT profile, gender_age, unnest(list_transform(visits, lambda v: {_domain_sql('v.url')})) AS domain FROM p),
+v AS (SELECT profile, gender_age, unnest(list_transform(visits, lambda v: {domain_sql('v.url')})) AS domain FROM p),
 c AS (SELECT gender_age, domain, count(DISTINCT profile) AS users, count(*) AS visits
       FROM v WHERE domain IS NOT NULL GROUP BY gender_age, domain)
 SELECT gender_age, domain, users, visits,
@@ -259,7 +259,7 @@ WHERE uid IS NOT NULL AND gender_age IS NOT NULL AND v.timestamp IS NOT NULL AND
 
 DOMAIN_COUNT_FEATURES_SQL = f"""
 SELECT uid, domain, count(*) AS n
-FROM (SELECT uid, unnest(list_transform(visits, lambda v: {_domain_sql('v.url')})) AS domain FROM audience_profiles)
+FROM (SELECT uid, unnest(list_transform(visits, lambda v: {domain_sql('v.url')})) AS domain FROM audience_profiles)
 WHERE domain IS NOT NULL
 GROUP BY uid, domain
 """

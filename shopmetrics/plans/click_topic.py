@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shopmetrics.operators import messages as msg
 from shopmetrics.operators.kpis import BATCH_WINDOW_COLUMNS, window_kpis, window_start_end
 from shopmetrics.session import new_work_dir
-from shopmetrics.sources.tables import CLICK_MESSAGES, read_spread
+from shopmetrics.sources.tables import CLICK_MESSAGES, read_spread, read_table
 from shopmetrics.sources.topic import preview
 from shopmetrics.streaming.sinks import as_json_messages, read_folder_sink, write_message_batch
 
@@ -18,12 +18,12 @@ def _messages(spark: SparkSession, data_dir: str, columns=("msg_offset", "value"
 
 def read_topic_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message once, payload undecoded."""
-    return _messages(spark, data_dir, ("msg_offset", "msg_partition", "value"))
+    return read_table(spark, data_dir, CLICK_MESSAGES, ["msg_offset", "msg_partition", "value"])
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 earliest messages for inspection."""
-    return preview(_messages(spark, data_dir), 20)
+    return preview(read_table(spark, data_dir, CLICK_MESSAGES, ["msg_offset", "value"]), 20)
 
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:

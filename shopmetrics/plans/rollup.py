@@ -23,6 +23,8 @@ from shopmetrics.plans.hourly import HOURLY_KPIS_SQL, hourly_kpis_sql
 from shopmetrics.plans.click_topic import DECODED_MESSAGES_SQL
 
 STATS_TABLE = "shop_events"
+#: Runs after which the hourly table's small files are merged.
+MERGE_AFTER = 32
 STATS_FIELDS = "partyId,eventType,item_price"
 
 
@@ -63,11 +65,17 @@ def hourly_rollup_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_and_roll_up(spark: SparkSession, store_path: str, events: DataFrame) -> RollupStore:
     """Add one load to the tables kept at ``store_path``, run the next cycle and return the store.
 
-    The first call starts with empty tables; each later one goes on with what it finds there.
+    The first call starts with empty tables; each later one goes on with what it finds there. Every call is a
+    run with a number of its own, whether or not it finds hours to add.
     """
     store = RollupStore(spark, store_path)
     store.append_live(events)
+    before = store.last_run()
     ro.run_cycle(store)
+    if store.last_run() == before:
+        store.commit([before.next_idle() if before else RunRecord.first_idle()])
+    if store.hourly_attempts() > MERGE_AFTER:
+        store.merge_hourly()
     return store
 
 

@@ -22,6 +22,14 @@ def latest_schema(schemas: DataFrame, subject: str) -> str:
     return row["schema"]
 
 
+def registered_schemas(schemas: DataFrame, subject: str) -> list[tuple[int, str]]:
+    """(version, schema text) of every registered version of a subject, the newest first (a few small rows)."""
+    rows = schemas.where(F.col("subject") == subject).select("version", "schema").orderBy(F.desc("version")).collect()
+    if not rows:
+        raise ValueError(f"no schema registered for {subject!r}")
+    return [tuple(row) for row in rows]
+
+
 def record_fields(schema_json: str) -> list[tuple[str, str]]:
     """(name, Avro type) of each field of a record schema."""
     record = json.loads(schema_json)
@@ -31,8 +39,9 @@ def record_fields(schema_json: str) -> list[tuple[str, str]]:
             for f in record["fields"]]
 
 
-def write_avro(df: DataFrame, path: str, schema_json: str) -> None:
-    df.write.format(AVRO_FORMAT).option("avroSchema", schema_json).mode("errorifexists").save(path)
+def write_avro(df: DataFrame, path: str, schema_json: str, partition_by: list[str] = ()) -> None:
+    """Write rows as Avro; the columns of ``partition_by`` go into folder names instead of the records."""
+    df.write.format(AVRO_FORMAT).option("avroSchema", schema_json).partitionBy(*partition_by).mode("errorifexists").save(path)
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -51,3 +54,26 @@ def glob_parent_paths(spark: SparkSession, pattern: str) -> list[str]:
     fs, p = _fs_path(spark, pattern)
     found = fs.globStatus(p)
     return sorted({status.getPath().getParent().toString() for status in (found or [])})
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of the files that match ``pattern`` (one listing call)."""
+    fs, p = _fs_path(spark, pattern)
+    return sorted(status.getPath().toString() for status in (fs.globStatus(p) or []))
+
+
+def move_in_order(spark: SparkSession, paths: list[str], folder: str) -> None:
+    """Move files into a folder under new names so that each is newer than those before it.
+
+    Moving touches no data on file systems that can rename. Stores that set the modification
+    time themselves do so in the order of the moves.
+    """
+    fs, target = _fs_path(spark, folder)
+    newest = max((status.getModificationTime() for status in fs.listStatus(target)), default=0)
+    start = max(newest + 1, int(time.time() * 1000) - len(paths))
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for i, path in enumerate(paths):
+        source = new_path(path)
+        fs.setTimes(source, start + i, -1)
+        if not fs.rename(source, new_path(target, f"segment-{i:06d}-{uuid.uuid4().hex}.parquet")):
+            raise OSError(f"cannot move {path} to {folder}")

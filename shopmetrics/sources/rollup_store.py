@@ -50,6 +50,12 @@ COMMIT_SCHEMA = StructType([
     StructField("max_load", LongType()), StructField("cutoff", LongType())])
 
 
+#: Attempt of runs without hourly rows.
+NO_ATTEMPT = "none"
+#: Log batches after which their records are written together.
+CHECKPOINT_AFTER = 20
+
+
 @dataclass(frozen=True)
 class RunRecord:
     run_id: int
@@ -57,6 +63,20 @@ class RunRecord:
     max_load: int
     cutoff: int
 
+    @classmethod
+    def first_idle(cls) -> RunRecord:
+        """A first run that added no hours and retired nothing."""
+        return cls(1, NO_ATTEMPT, -1, 0)
+
+    def next_idle(self) -> RunRecord:
+        """A run after this one that added no hours; what this one retired stays retired."""
+        return RunRecord(self.run_id + 1, NO_ATTEMPT, self.max_load, self.cutoff)
+
+
+def log_fields(schema: StructType) -> list[StructField]:
+    """Fields of a log's records as they are read: the batch number comes last."""
+    return [f for f in schema.fields if f.name != "batch"] + [StructField("batch", LongType())]
+
 
 class RollupStore:
     def __init__(self, spark: SparkSession, path: str):
@@ -82,14 +102,22 @@ class RollupStore:
         return (max(used) + 1) if used else 1
 
     def _read_log(self, folder: str, schema: StructType) -> list:
-        """Rows of every complete log batch, each with its ``batch`` number."""
+        """Rows of every complete log batch, each with its ``batch`` number.
+
+        They come from the newest checkpoint and the batches after it.
+        """
         if folder in self._logs:
             return self._logs[folder]
-        batches = self._complete_batches(folder)
+        done = files.glob_parents(self.spark, f"{folder}/checkpoint=*/_SUCCESS")
+        covered = max((int(name.split("=", 1)[1]) for name in done), default=0)
+        batches = [b for b in self._complete_batches(folder) if int(b.rsplit("=", 1)[1]) > covered]
+        fields = log_fields(schema)
         rows = []
+        if covered:
+            rows += self.spark.read.schema(StructType(fields)).parquet(f"{folder}/checkpoint={covered}").collect()
         if batches:
             log = self.spark.read.option("basePath", folder).schema(schema).parquet(*batches)
-            rows = log.select(*schema.fieldNames(), F.col("batch").cast("bigint")).collect()
+            rows += log.select(*(f.name for f in fields[:-1]), F.col("batch").cast("bigint")).collect()
         self._logs[folder] = rows
         return rows
 
@@ -104,7 +132,14 @@ class RollupStore:
         self._logs.clear()
 
     def _log_written(self, folder: str) -> None:
+        """Forget the log as read before, and write its records together after every CHECKPOINT_AFTER batches."""
         self._logs.pop(folder, None)
+        newest = self._next_batch(folder) - 1
+        checkpoint = f"{folder}/checkpoint={newest}"
+        if newest % CHECKPOINT_AFTER == 0 and not files.exists(self.spark, checkpoint):
+            schema = MANIFEST_SCHEMA if folder == self.manifest_dir else COMMIT_SCHEMA
+            rows = [tuple(r) for r in self._read_log(folder, schema)]
+            self.spark.createDataFrame(rows, StructType(log_fields(schema))).coalesce(1).write.parquet(checkpoint)
 
     def runs(self) -> list[RunRecord]:
         """Committed runs in run order; a run committed again is replaced by its newest record.
@@ -285,6 +320,16 @@ class RollupStore:
         df.coalesce(1).write.mode("append").parquet(f"{self.commit_dir}/batch={self._next_batch(self.commit_dir)}")
         self._log_written(self.commit_dir)
 
+    def hourly_attempts(self) -> int:
+        """Number of folders that the hourly table is read from."""
+        return len({r.attempt for r in self.runs()} - {NO_ATTEMPT})
+
+    def merge_hourly(self) -> None:
+        """Write the rows of all runs to one folder; readers change over with one commit."""
+        attempt = self.new_attempt()
+        self.write_hourly_attempt(self.hourly(with_run=True).coalesce(1), attempt)
+        self.commit([RunRecord(r.run_id, attempt, r.max_load, r.cutoff) for r in self.runs()])
+
     def _empty_hourly(self) -> DataFrame:
         return self.spark.createDataFrame([], "run_id bigint, attempt string, " + ", ".join(
             f"{c} {'double' if c in ('revenue', 'cr', 'aov') else 'bigint'}" for c in HOURLY_KPI_COLUMNS))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from shopmetrics.session import new_work_dir
+from shopmetrics.sources import files
 
 #: One task writes a segment, and one micro-batch reads it.
 SEGMENT_BYTES = 256 << 20
@@ -61,21 +62,24 @@ def read_topic_stream(spark: SparkSession, folder: str, max_segments_per_batch:
 def publish_segments(messages: DataFrame, folder: str, segments: int = 4) -> None:
     """Append messages to a segment folder as consecutive offset ranges of one file each.
 
-    There are ``segments`` of them, or as many as keep each at about
-    SEGMENT_BYTES of payload. They are written one after another, so a stream
-    reading the folder oldest file first sees the messages in offset order.
+    There are ``segments`` of them, or as many as keep each at about SEGMENT_BYTES of payload if offsets
+    are dense; the ranges are equally wide, so the same messages always give the same segments. All files
+    are written at once beside the folder and then moved into it with rising modification times:
+    a stream that reads the oldest file first sees the messages in offset order.
     """
     spark = messages.sparkSession
     rows = messages.select(*TOPIC_SCHEMA.fieldNames())
-    payload = rows.agg(F.sum(F.octet_length("value"))).first()[0] or 0
-    ranges = f"{new_work_dir(spark, 'topic-ranges')}/ranges"
-    (rows.repartitionByRange(max(segments, math.ceil(payload / SEGMENT_BYTES)), "msg_offset")
-     .write.option("maxRecordsPerFile", 0).parquet(ranges))
-    files = (spark.read.parquet(ranges).groupBy(F.col("_metadata.file_path").alias("path"))
-             .agg(F.min("msg_offset").alias("first")).orderBy("first").collect())
-    for path in [file["path"] for file in files] or [ranges]:
-        (spark.read.schema(TOPIC_SCHEMA).parquet(path).coalesce(1).sortWithinPartitions("msg_offset")
-         .write.mode("append").option("maxRecordsPerFile", 0).parquet(folder))
+    payload, first, last = rows.agg(F.sum(F.octet_length("value")), F.min("msg_offset"), F.max("msg_offset")).first()
+    n = max(segments, math.ceil((payload or 0) / SEGMENT_BYTES))
+    width = max(1, math.ceil(((last or 0) - (first or 0) + 1) / n))
+    segment = F.expr(f"(msg_offset - {first or 0}L) DIV {width}L")
+    staged = f"{new_work_dir(spark, 'topic-segments')}/staged"
+    (rows.withColumn("segment", segment).repartition(n, "segment").sortWithinPartitions("segment", "msg_offset")
+     .write.option("maxRecordsPerFile", 0).partitionBy("segment").parquet(staged))
+    files.make_dirs(spark, folder)
+    written = {int(path.rsplit("segment=", 1)[1].split("/")[0]): path
+               for path in files.glob_paths(spark, f"{staged}/segment=*/*.parquet")}
+    files.move_in_order(spark, [written[k] for k in sorted(written)], folder)
 
 
 def preview(messages: DataFrame, n: int = 20) -> DataFrame:

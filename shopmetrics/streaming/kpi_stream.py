@@ -23,7 +23,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from shopmetrics.functions.measures import ratio
 from shopmetrics.operators.events import is_purchase
-from shopmetrics.operators.kpis import (COMPLETE_WINDOW_COLUMNS, UPDATE_WINDOW_COLUMNS, WINDOW, window_kpis,
+from shopmetrics.operators.kpis import (COMPLETE_WINDOW_COLUMNS, EVENT_COUNT, UPDATE_WINDOW_COLUMNS, WINDOW, window_kpis,
                                         window_start_end)
 from shopmetrics.operators.messages import clean_events
 from shopmetrics.streaming.sinks import as_json_messages, latest_messages, start_folder_sink
@@ -32,7 +32,7 @@ WINDOW_MESSAGE_SCHEMA = StructType([
     StructField("start_ts", LongType()), StructField("end_ts", LongType()),
     StructField("revenue", LongType()), StructField("visitors", LongType()),
     StructField("purchases", LongType()), StructField("cr", DoubleType()),
-    StructField("aov", DoubleType()),
+    StructField("aov", DoubleType()), StructField(EVENT_COUNT, LongType()),
 ])
 
 
@@ -72,27 +72,29 @@ def exact_window_kpis(clean: DataFrame, columns: list[str], duration: str = WIND
 
 
 def window_kpi_stream(messages: DataFrame, mode: str = "update", distinct: str = "approx",
-                      watermark: str | None = None, ts_unit: str = "ms") -> DataFrame:
-    """Clean events of a message stream aggregated into window KPIs."""
+                      watermark: str | None = None, ts_unit: str = "ms", with_events: bool = False) -> DataFrame:
+    """Clean events of a message stream aggregated into window KPIs, on request with their number."""
     clean = clean_events(messages, ts_unit)
     if watermark:
         clean = clean.withWatermark("event_time", watermark)
     columns = COMPLETE_WINDOW_COLUMNS if mode == "complete" else UPDATE_WINDOW_COLUMNS
     if distinct == "exact":
         return exact_window_kpis(clean, columns)
-    return window_kpis(clean, distinct=distinct, columns=columns)
+    return window_kpis(clean, distinct=distinct, columns=columns + [EVENT_COUNT] * with_events)
 
 
 def start_window_kpi_stream(messages: DataFrame, sink_dir: str, checkpoint_dir: str,
                             mode: str = "update", distinct: str = "approx",
                             watermark: str | None = None, available_now: bool = True,
-                            ts_unit: str = "ms") -> StreamingQuery:
+                            ts_unit: str = "ms", with_events: bool = False) -> StreamingQuery:
     """Publish window KPIs of a message stream as keyless JSON messages."""
-    kpis = window_kpi_stream(messages, mode=mode, distinct=distinct, watermark=watermark, ts_unit=ts_unit)
+    kpis = window_kpi_stream(messages, mode=mode, distinct=distinct, watermark=watermark, ts_unit=ts_unit,
+                             with_events=with_events)
     return start_folder_sink(as_json_messages(kpis), sink_dir, checkpoint_dir, mode, available_now)
 
 
-def final_windows(spark: SparkSession, sink_dir: str, mode: str = "update") -> DataFrame:
+def final_windows(spark: SparkSession, sink_dir: str, mode: str = "update", with_events: bool = False) -> DataFrame:
     """The last published state of each window."""
     columns = COMPLETE_WINDOW_COLUMNS if mode == "complete" else UPDATE_WINDOW_COLUMNS
-    return latest_messages(spark, sink_dir, WINDOW_MESSAGE_SCHEMA, "start_ts").select(*columns)
+    return latest_messages(spark, sink_dir, WINDOW_MESSAGE_SCHEMA, "start_ts").select(
+        *columns, *[EVENT_COUNT] * with_events)

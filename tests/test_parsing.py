@@ -194,3 +194,13 @@ def test_event_time_unit_can_be_seconds(spark):
     ms = msg.clean_events(rows).first().event_time
     s = msg.clean_events(rows, ts_unit="s").first().event_time
     assert (ms.year, s.year) == (1970, 2024)
+
+
+def test_numbers_keep_their_text_and_repeated_keys_are_decoded(spark):
+    cases = [('{"item_price": 12.50, "item_id": 1e3}', "12.50", "1e3"), ('{"item_price": 7,"item_id":"a,5 ,"}', "7", "a,5 ,"),
+             ('{"referer":"x\\\\\\" 1,2","item_id":-0, "item_price":"007"}', "007", "-0"),
+             ('{"item_price":1,"item_price":2.0,"item_id":123456789012345678901234567890.10}', "2.0", "123456789012345678901234567890.10")]
+    rows = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(cases)], "msg_offset long, value string")
+    prices = {r.msg_offset: r.price_text for r in msg.price_casts(rows).collect()}
+    ids = {r.msg_offset: r.item_id for r in msg.decode_messages(rows).collect()}
+    assert [(prices[i], ids[i]) for i in range(len(cases))] == [case[1:] for case in cases]

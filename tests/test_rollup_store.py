@@ -1,6 +1,8 @@
 """Rollup cycles, retirement, crash safety and totals on small event tables built here."""
 
 import datetime as dt
+import glob
+import os
 import tempfile
 
 import pytest
@@ -10,8 +12,10 @@ from shopmetrics.operators import kpis
 from shopmetrics.operators import rollup as ro
 from shopmetrics.operators import totals as to
 from shopmetrics.operators.events import latest_hour_cutoff, pending_clean
+from shopmetrics.plans import rollup
 from shopmetrics.plans.rollup import load_and_roll_up
 from shopmetrics.schemas import LIVE_EVENT_SCHEMA
+from shopmetrics.sources import rollup_store
 from shopmetrics.sources.rollup_store import RollupStore
 
 H = 1709287200  # 2024-03-01 10:00 UTC
@@ -229,3 +233,32 @@ def test_a_later_start_goes_on_with_the_tables_at_the_path(spark):
     assert rows_of(reader.hourly()) == both
     again = load_and_roll_up(spark, path, ev(spark, []))
     assert rows_of(again.hourly()) == both
+
+
+def test_starts_are_numbered_even_without_hours_to_add(spark):
+    path = tempfile.mkdtemp(prefix="rollup-starts-") + "/store"
+    load_and_roll_up(spark, path, ev(spark, [(0, VIEW, 1, "a", "s")]))      # no closed hour yet
+    store = load_and_roll_up(spark, path, ev(spark, [(10, BUY, 7, "a", "s"), (7200, VIEW, 1, "b", "t")]))
+    assert [(r.run_id, r.revenue) for r in store.hourly(with_run=True).collect()] == [(2, 7.0)]
+    store = load_and_roll_up(spark, path, ev(spark, []))                    # an idle start retires and adds nothing
+    assert store.hourly().count() == 1 and store.live_events().where("isDeleted = 0").count() == 1
+    store = load_and_roll_up(spark, path, ev(spark, [(7300, BUY, 5, "a", "u"), (4 * 3600, VIEW, 1, "b", "t")]))
+    assert sorted((r.run_id, r.revenue) for r in store.hourly(with_run=True).collect()) == [(2, 7.0), (4, 5.0)]
+
+
+def test_logs_and_hourly_files_stay_few(spark, monkeypatch):
+    monkeypatch.setattr(rollup_store, "CHECKPOINT_AFTER", 3)
+    monkeypatch.setattr(rollup, "MERGE_AFTER", 2)
+    path = tempfile.mkdtemp(prefix="rollup-many-") + "/store"
+    for hour in range(8):
+        store = load_and_roll_up(spark, path, ev(spark, [(hour * 3600, BUY, hour + 1, "a", f"s{hour}")]))
+        assert store.hourly_attempts() <= 3
+    reader = RollupStore(spark, path)
+    assert [r[1] for r in rows_of(reader.hourly())] == [float(h + 1) for h in range(7)]
+    assert to.shop_totals(*reader.live_and_hourly()).first()[0] == 36
+    for folder in (reader.commit_dir, reader.manifest_dir):
+        covered = max(int(os.path.basename(p).split("=")[1]) for p in glob.glob(f"{folder}/checkpoint=*"))
+        assert len(glob.glob(f"{folder}/batch=*")) - covered < 3
+        for old in glob.glob(f"{folder}/batch=1"):                           # covered by a checkpoint: never read again
+            os.rename(old, f"{path}/unread-{os.path.basename(folder)}")
+    assert rows_of(RollupStore(spark, path).hourly()) == rows_of(store.hourly())

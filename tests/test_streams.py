@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions.time import hour_start_seconds
 from shopmetrics.operators.events import is_clean, is_purchase
+from shopmetrics.operators.kpis import window_kpis
 from shopmetrics.plans import click_streams, click_topic, hourly
 from shopmetrics.plans.hourly import approx_audience
 from shopmetrics.session import stream_session
 from shopmetrics.sources import topic
+from shopmetrics.sources.rollup_store import RollupStore
 from shopmetrics.sources.tables import read_table
 from shopmetrics.sources.topic import TOPIC_SCHEMA, publish_segments, read_topic_stream
 from shopmetrics.streaming.kpi_stream import final_windows, start_window_kpi_stream
@@ -174,3 +176,36 @@ def test_folder_sink_publishes_each_batch_once(spark):
     write_message_batch(batch.limit(1), sink, 2)
     got = sorted((r.batch_id, r.value) for r in read_folder_sink(spark, sink).collect())
     assert got == [(0, '{"a": 1}'), (0, '{"a": 2}'), (2, '{"a": 1}')]
+
+
+def test_restated_windows_complete_the_published_ones(spark, exact):
+    restated = _by_start(click_streams.restate_late_windows(spark, data_dir("sf0.01")))
+    published = _by_start(click_streams.stream_window_kpis_watermark(spark, data_dir("sf0.01")))
+    assert restated and all(r.late_messages > 0 for r in restated.values())
+    for start, row in restated.items():
+        assert row.published_revenue == (published[start].revenue if start in published else None)
+        assert (row.revenue, row.buyers, row.visitors, row.purchases, row.cr, row.aov) == tuple(exact[start][2:])
+    revenue = {k: r.revenue for k, r in published.items()} | {k: r.revenue for k, r in restated.items()}
+    assert revenue == {k: r.revenue for k, r in exact.items()}
+
+
+def test_messages_delivered_again_are_loaded_once(spark):
+    base = tempfile.mkdtemp(prefix="ingest-once-")
+    # Made-up payloads: an object, one that differs by a blank, an empty object, and values that are none.
+    values = ['{"item_price": 5}', '{"item_price":5}', "{}", "[]", None, "", "{", '{"item_price": 6}']
+    schema = "msg_offset long, msg_partition int, msg_time timestamp, value string"
+    store = RollupStore(spark, f"{base}/store")
+    for run, part in enumerate([values[:5], values, values[::-1]]):
+        rows = [(100 * run + i, i % 2, None, value) for i, value in enumerate(part)]
+        publish_segments(spark.createDataFrame(rows, schema), f"{base}/topic", 2)
+        click_streams.load_new_messages(spark, f"{base}/topic", store, f"{base}/checkpoint")
+    assert sorted(str(r.item_price) for r in store.live_events().collect()) == ["5", "5", "6", "None"]
+    rejected = [r.value for r in read_folder_sink(spark, store.quarantine_dir).collect()]
+    assert sorted(map(str, rejected)) == ["", "None", "[]", "{"]
+
+
+def test_empty_ids_are_counted(spark):
+    events = spark.createDataFrame([("itemBuyEvent", 10, "p", ""), ("itemBuyEvent", 10, "", "s"), ("x", 1, None, None)],
+                                   "eventType string, item_price int, partyId string, sessionId string")
+    row = window_kpis(events.withColumn("event_time", F.timestamp_seconds(F.lit(0)))).first()
+    assert (row.purchases, row.visitors, row.aov) == (2, 2, 10)
