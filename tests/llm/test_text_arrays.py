@@ -8,6 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shopmetrics.llm.chunk_encoding import ChunkEncoder
 from shopmetrics.llm.repetition import measure
 from shopmetrics.llm.text_arrays import Runs, ngrams, pieces
 
@@ -68,3 +69,20 @@ def test_repetition_facts(texts):
         facts = measure(data, offsets, (5, 7))
         found += zip(*(np.asarray(facts[n]).tolist() for n in names))
     assert found == [plain_facts(t or "") for t in texts]
+
+
+def test_chunk_encoder_forgets_without_changing_ids():
+    calls = []
+
+    def encode(words):
+        calls.extend(words)
+        return [np.frombuffer(word, dtype=np.uint8).astype("<u4").tobytes() for word in words]
+
+    encoder = ChunkEncoder(bytes.split, encode, remembered=5)
+    texts = [b"a bb ccc", b"", b"a a dddd", b"e f g h", b"a bb i", b"  ", b"a" * 5000, b"a ccc e"]
+    for _ in range(3):
+        for text in texts:
+            ids = b"".join(np.frombuffer(w, dtype=np.uint8).astype("<u4").tobytes() for w in text.split())
+            assert encoder([text, text]) == [ids, ids]
+        assert len(encoder.numbers) <= 10
+    assert encoder([]) == [] and calls.count(b"a") < calls.count(b"i") + 3
