@@ -29,7 +29,8 @@ from shopmetrics.session import new_work_dir
 NGRAM = 5
 THRESHOLD = 0.8
 RECALL = 0.9999
-ROWS_PER_BAND = 4
+#: More bands allow more rows in each, which keeps texts apart that are only loosely similar.
+MAX_BANDS = 32
 BLOCK_TEXTS = 256
 BLOCK_NGRAMS = 500_000
 DENSE_CELLS = 4_000_000
@@ -45,6 +46,14 @@ def bands_for(threshold: float, recall: float, rows: int) -> int:
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows)))
 
 
+def banding(threshold: float, recall: float, most: int = MAX_BANDS) -> tuple[int, int]:
+    """Bands and rows per band: as many rows as reach the recall at the threshold with no more than ``most`` bands."""
+    rows = 1
+    while bands_for(threshold, recall, rows + 1) <= most:
+        rows += 1
+    return bands_for(threshold, recall, rows), rows
+
+
 def band_hashes(data: np.ndarray, offsets: np.ndarray, n: int, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Number of n-grams and the band hashes of every text; texts without words have hashes of 0."""
     words = Runs(data, offsets)
@@ -154,7 +163,7 @@ def verify(unit: pa.Table, threshold: float) -> pa.Table:
 
 
 def similarity_join(docs: DataFrame, id_col: str = "doc_id", text: str = "text", n: int = NGRAM,
-                    threshold: float = THRESHOLD, recall: float = RECALL, rows: int = ROWS_PER_BAND) -> DataFrame:
+                    threshold: float = THRESHOLD, recall: float = RECALL, max_bands: int = MAX_BANDS) -> DataFrame:
     """Links and near-duplicate group of every row, as ``(id, node, class_node, class_id, copy_id, n_copies, n_links)``.
 
     ``n_links`` counts the other rows whose text is similar, equal ones included. ``class_id`` is
@@ -167,18 +176,20 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     """
     folder = new_work_dir(docs.sparkSession, "ngram-join")
     source = docs.select(F.col(id_col).alias("id"), text_node(F.col(text)).alias("node"), F.col(text).alias("text"))
-    signed = stored(signatures(source, n, bands_for(threshold, recall, rows), rows), f"{folder}/signatures")
+    signed = stored(signatures(source, n, *banding(threshold, recall, max_bands)), f"{folder}/signatures")
 
     # One node for each distinct text.
     nodes = signed.where("n_ngrams > 0").groupBy("node").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n_ngrams").alias("n_ngrams"))
     nodes = stored(nodes, f"{folder}/nodes")
 
-    in_band = signed.where("n_ngrams > 0").select("node", F.explode("bands").alias("band"))
-    least = in_band.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b <> most")
-    clusters = connected_components(in_band.join(least, "band").select(F.col("node").alias("a"), "b"))
+    # Clusters only say what to verify, so short keys do: texts whose keys are equal by chance are in one cluster.
+    key = F.xxhash64("node").alias("key")
+    in_band = signed.where("n_ngrams > 0").select(key, F.explode("bands").alias("band"))
+    least = in_band.groupBy("band").agg(F.min("key").alias("b"), F.max("key").alias("most")).where("b <> most")
+    clusters = connected_components(in_band.join(least, "band").select(F.col("key").alias("a"), "b"))
 
-    linked = clusters.join(nodes, "node")
+    linked = nodes.withColumn("key", key).join(clusters.withColumnRenamed("node", "key"), "key").drop("key")
     blocks = stored(linked.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_ngrams") / BLOCK_NGRAMS)).cast("int").alias("blocks")),
         f"{folder}/blocks")
