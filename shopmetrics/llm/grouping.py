@@ -58,17 +58,29 @@ def keep_one_each(docs: DataFrame, content: Column, rows: DataFrame, id_col: str
         .withColumn("stays", ~F.col("seen") & F.col("id").eqNullSafe(F.col("best.id")) & (F.col("content") == F.col("best.content")))
         .where("NOT stays OR n > 1").select(F.col("id").alias("_id"), F.col("content").alias("_of"), "stays"),
         f"{folder}/marked")
-    keyed = docs.withColumn("_content", content)
-    match = F.col("_content").eqNullSafe(F.col("_of")) & F.col(id_col).eqNullSafe(F.col("_id"))
-    kept = keyed.join(marked, match, "left_anti").drop("_content")
-    if marked.where("stays").isEmpty():
+    # More underscores than any column of the rows begins with.
+    free = "_" * (1 + max(len(c) - len(c.lstrip("_")) for c in docs.columns))
+    own, of, of_id, row = (f"{free}{name}" for name in ("content", "of", "id", "row"))
+    marked = marked.withColumnsRenamed({"_of": of, "_id": of_id, "stays": f"{free}stays"})
+    keyed = docs.withColumn(own, content)
+    match = F.col(own).eqNullSafe(F.col(of)) & F.col(id_col).eqNullSafe(F.col(of_id))
+    kept = keyed.join(marked, match, "left_anti").drop(own)
+    staying = marked.where(F.col(f"{free}stays"))
+    if staying.isEmpty():
         return kept
-    repeated = keyed.join(marked.where("stays"), match, "left_semi")
+    repeated = keyed.join(staying, match, "left_semi")
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    one = repeated.groupBy(id_col, "_content").agg(F.first(F.struct(*columns)).alias("_row")).select("_row.*")
+    one = repeated.groupBy(id_col, own).agg(F.first(F.struct(*columns)).alias(row)).select(f"{row}.*")
     return kept.unionByName(one)
 
 
+def restored_columns(result: DataFrame, docs: DataFrame, added: tuple[str, ...]) -> DataFrame:
+    """Undo :func:`numbered_columns` in what was made from it, and put the columns ``added`` in place of others of their names."""
+    names = {name.lower() for name in added}
+    kept = [F.col(f"_c{i}").alias(name) for i, name in enumerate(docs.columns) if name.lower() not in names]
+    return result.select(*kept, *added)
+
+
 def numbered_columns(docs: DataFrame, *names: str) -> tuple[DataFrame, list[str]]:
     """The same rows with columns named by position, which clash with nothing, and the new names of ``names``."""
     return docs.toDF(*(f"_c{i}" for i in range(len(docs.columns)))), [f"_c{docs.columns.index(n)}" for n in names]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.binding import with_bound
-from shopmetrics.llm.grouping import block_offsets, blocks_for, numbered_columns
+from shopmetrics.llm.grouping import block_offsets, blocks_for, numbered_columns, restored_columns
 from shopmetrics.session import new_work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -56,7 +56,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), limit:
     has size 0, a null source is a source of its own, and a source without words gets no copies.
     """
     spark = docs.sparkSession
-    docs = docs.drop(*(c for c in docs.columns if c.lower() in RESULTS and c not in (id_col, text, source)))
+    given = docs
+    docs, (id_col, text, source) = numbered_columns(docs, id_col, text, source)
     parts = blocks_for(docs.count()) // (4 * CLASSES_PER_DOUBLING) + 1  # of each size class
     group = F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))
     size_class = F.floor(F.log2(F.col("_size") + 1) * CLASSES_PER_DOUBLING)
@@ -77,12 +78,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), limit:
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     start = F.pmod(F.xxhash64(F.lit(seed), "_group"), F.lit(1 << 20)) / float(1 << 20)
     place = F.row_number().over(Window.partitionBy("_group", "_block").orderBy("_size", "_order")) + F.col("_before")
-    return (
+    mixed = (
         rows.join(plan, ["_group", "_block"])
         .withColumn("_place", place)
         .withColumn("copies", F.floor(F.col("_place") * rate + start) - F.floor((F.col("_place") - 1) * rate + start))
-        .withColumnRenamed("_size", "size")
-        .drop("_group", "_block", "_order", "_before", "_place"))
+        .withColumnRenamed("_size", "size"))
+    return restored_columns(mixed, given, RESULTS)
 
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmetrics.llm.grouping import blocks_for, running_rank
+from shopmetrics.llm.grouping import blocks_for, numbered_columns, restored_columns, running_rank
 
 SLOT_BYTES = 16
 GOLDEN = 0.6180339887498949
@@ -25,7 +25,8 @@ def interleave(docs: DataFrame, shards: int = 40, seed: int = 11, id_col: str =
     two rows. The columns replace others of their names. A null source is a source of its own.
     The same rows and seed give the same shards; with fewer rows than shards some stay empty.
     """
-    docs = docs.drop(*(c for c in docs.columns if c.lower() in RESULTS and c not in (id_col, source)))
+    given = docs
+    docs, (id_col, source) = numbered_columns(docs, id_col, source)
     total = docs.count()
     bits = max(1, blocks_for(total).bit_length())
     rows = (docs.withColumn("_group", F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")))
@@ -40,6 +41,5 @@ def interleave(docs: DataFrame, shards: int = 40, seed: int = 11, id_col: str =
               .withColumn("_block", F.floor(F.col("_fraction") * (1 << bits))))
     lined = running_rank(placed, [], "_block", ["_fraction", "_group", "_order"], "_place")
     shard = F.expr(f"CAST((_place - 1) * {shards} DIV {max(total, 1)} AS INT)")
-    return (lined.withColumn("shard", shard)
-            .withColumn("slot", F.col("_place") - 1 - F.expr(f"(shard * {total}L + {shards - 1}) DIV {shards}"))
-            .drop("_group", "_order", "_block", "_size", "_start", "_rank", "_fraction", "_place"))
+    slot = F.col("_place") - 1 - F.expr(f"(shard * {total}L + {shards - 1}) DIV {shards}")
+    return restored_columns(lined.withColumn("shard", shard).withColumn("slot", slot), given, RESULTS)

@@ -7,6 +7,7 @@ cross from one block into the next are stitched by a prefix scan over one row fo
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8 << 20
+#: Spark's names of a scheme that pyarrow calls s3.
+S3_SCHEME = re.compile("^s3[an]:")
 ROWS_AT_ONCE = 100_000
 
 
@@ -37,7 +40,7 @@ def count_tokens(spark: SparkSession, path: str, end_id: int, id_type: str = "<u
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, total, block in zip(*(batch.column(c).to_pylist() for c in ("file", "ids", "block"))):
-                store, name = fs.FileSystem.from_uri(file)
+                store, name = fs.FileSystem.from_uri(S3_SCHEME.sub("s3:", file))
                 first = block * block_ids
                 with store.open_input_file(name) as source:
                     data = source.read_at(min(block_ids, total - first) * width, first * width)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopmetrics.llm.components import stored
+from shopmetrics.llm.grouping import numbered_columns, restored_columns
 from shopmetrics.llm.text_arrays import pieces
 from shopmetrics.session import new_work_dir
 
@@ -179,12 +180,11 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], url: str = "url") -
     The columns replace others of their names. All URLs that a rule decides take part in training:
     one in five, by hash of the URL, calibrates the threshold, the others are counted.
     """
-    results = ("host", "path", "rule", "verdict", "score", "name")
-    kept = [c for c in pages.columns if c == url or c.lower() not in results]
-    parts = pages.select(*kept, url_host(F.col(url)).alias("_host"), url_path(F.col(url)).alias("_path"))
-    ruled = parts.withColumns({"rule": matching_rule(F.col("_host"), F.col("_path"), rules, "name"),
-                               "verdict": matching_rule(F.col("_host"), F.col("_path"), rules, "verdict"),
-                               "name": F.concat("_host", url_rest(F.col(url)))})
+    plain, (url,) = numbered_columns(pages, url)
+    parts = plain.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
+    ruled = parts.withColumns({"rule": matching_rule(F.col("host"), F.col("path"), rules, "name"),
+                               "verdict": matching_rule(F.col("host"), F.col("path"), rules, "verdict"),
+                               "name": F.concat("host", url_rest(F.col(url)))})
     folder = new_work_dir(pages.sparkSession, "url-model")
     names = stored(ruled.groupBy("name").agg(F.min("verdict").alias("verdict"), F.count("*").alias("n")).select(
         F.monotonically_increasing_id().alias("id"), "name", "verdict", "n",
@@ -192,7 +192,5 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], url: str = "url") -
     scored = stored(score_names(names, folder).select("name", "verdict", "n", "held_out", "score"), f"{folder}/scores")
     threshold = calibrate(scored.where("verdict IS NOT NULL AND held_out"))
     model = F.when(F.col("score") > threshold, "block").otherwise("allow")
-    judged = ruled.join(scored.select("name", "score"), "name").withColumn("verdict", F.coalesce("verdict", model)).drop("name")
-    if url in ("host", "path"):
-        judged = judged.drop(url)
-    return judged.withColumnsRenamed({"_host": "host", "_path": "path"})
+    judged = ruled.join(scored.select("name", "score"), "name").withColumn("verdict", F.coalesce("verdict", model))
+    return restored_columns(judged, pages, ("host", "path", "rule", "verdict", "score"))

@@ -8,7 +8,7 @@ import pytest
 from shopmetrics.llm import ngram_join
 from shopmetrics.llm.components import connected_components
 from shopmetrics.llm.exact_dedup import DigestIndex, deduplicate, drop_copies
-from shopmetrics.llm.ngram_join import bands_for, drop_near_copies, similarity_join
+from shopmetrics.llm.ngram_join import banding, bands_for, drop_near_copies, similarity_join
 from shopmetrics.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, kept string, node string"
@@ -159,3 +159,22 @@ def test_empty_table(spark, index):
 def test_bands_reach_the_recall():
     bands = bands_for(0.8, 0.9999, 4)
     assert 1 - (1 - 0.8**4) ** bands >= 0.9999 > 1 - (1 - 0.8**4) ** (bands - 1)
+    bands, rows = banding(0.8, 0.9999, 32)
+    assert 1 - (1 - 0.8**rows) ** bands >= 0.9999 and bands <= 32 < bands_for(0.8, 0.9999, rows + 1)
+
+
+def test_a_load_repeated_by_name_keeps_the_same_rows(spark, index):
+    first = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "doc_id long, text string")
+    second = spark.createDataFrame([(4, "b"), (5, "c"), (6, "c")], "doc_id long, text string")
+
+    def kept(docs, load):
+        decided = sorted(map(tuple, deduplicate(docs, index, load=load).select("id", "keep_id", "kept").collect()))
+        assert sorted(r.doc_id for r in drop_copies(docs, index, load=load).collect()) == [i for i, _, k in decided if k]
+        return decided
+
+    for _ in range(2):
+        assert kept(first, "monday") == [(1, 1, True), (2, 2, True), (3, 1, False)]
+    for _ in range(2):
+        assert kept(second, "tuesday") == [(4, 2, False), (5, 5, True), (6, 5, False)]
+    assert kept(second, None) == [(4, 2, False), (5, 5, False), (6, 5, False)]
+    assert index.read().count() == 3
