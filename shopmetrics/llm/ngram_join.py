@@ -8,6 +8,10 @@ Verification never lists the pairs of a group. Texts that share a band with each
 or through others, form a cluster; its n-gram sets are cut into blocks, and each pair of blocks is
 one unit of work that returns a row for each text: how many links it has there, and one smaller text
 that it is connected to. A cluster of any size thus spreads over many tasks.
+
+Pages with the same boilerplate also chain into clusters, though few of them are similar. Clusters
+larger than a block are therefore cut first, by a rule that parts no similar texts: of two such texts, the
+rarest fifth of the one's n-grams (at a threshold of 0.8) has one in common with that of the other.
 """
 
 from __future__ import annotations
@@ -162,6 +166,74 @@ def verify(unit: pa.Table, threshold: float) -> pa.Table:
                      "links": pa.array(links[keep], type=pa.int64())})
 
 
+def rarest(unit: pa.Table, threshold: float) -> pa.Table:
+    """The rarest n-grams of each text of one block; similar texts of a cluster have at least one of theirs in common.
+
+    How rare an n-gram is tells the cluster's first block, which comes with every other. Any order that
+    is the same for all texts keeps similar ones together; this one leaves common passages out.
+    """
+    block = unit.column("block").to_numpy()
+    sets = [np.frombuffer(s, dtype=np.uint64) for s in unit.column("ngrams").to_pylist()]
+    sample = [s for s, b in zip(sets, block) if b == 0]
+    known, times = np.unique(np.concatenate([np.zeros(1, dtype=np.uint64), *sample]), return_counts=True)
+    cluster = np.array(unit.column("component")[0].as_py()).astype(np.int64).view(np.uint64)
+    own = np.flatnonzero(block == unit.column("meets")[0].as_py())
+    chosen = [np.zeros(0, dtype=np.uint64)]
+    for i in own:
+        at = np.minimum(np.searchsorted(known, sets[i]), len(known) - 1)
+        seen = np.where(known[at] == sets[i], times[at], 0)
+        # The small number keeps a product that is whole from being rounded up.
+        needed = math.ceil(threshold * len(seen) - 1e-6)
+        chosen.append(mixed(sets[i][np.lexsort((sets[i], seen))[:len(seen) - needed + 1]] ^ cluster))
+    keys = np.repeat(unit.column("key").to_numpy()[own], [len(c) for c in chosen[1:]])
+    return pa.table({"key": pa.array(keys, type=pa.int64()), "ngram": np.concatenate(chosen).view(np.int64)})
+
+
+def linked_by(rows: DataFrame, value: str) -> DataFrame:
+    """``(key, component)`` of the keys in ``rows`` that have a value in common with others, directly or through others."""
+    least = rows.groupBy(value).agg(F.min("key").alias("b"), F.max("key").alias("most")).where("b <> most")
+    return connected_components(rows.join(least, value).select(F.col("key").alias("a"), "b")).withColumnRenamed("node", "key")
+
+
+def with_sets(source: DataFrame, members: DataFrame, n: int) -> DataFrame:
+    """The members of clusters with the n-gram sets of their texts."""
+    texts = source.select(F.col("node").alias("of_node"), F.col("id").alias("of_id"), "text")
+    return ngram_sets(members.join(texts, F.expr("node = of_node AND id <=> of_id")).drop("of_node", "of_id", "id"), n)
+
+
+def blocks_of_clusters(source: DataFrame, nodes: DataFrame, clusters: DataFrame, n: int, threshold: float, folder: str) -> DataFrame:
+    """The texts of all clusters, each with its ``component``, the number of its ``blocks`` and its own ``block``.
+
+    Clusters of more texts than a block has are cut into what their rarest n-grams link, again and again until the
+    largest part has more than half of the texts, as a group of near copies does.
+    """
+    clusters = clusters.withColumn("cut_from", F.lit(None).cast("long"))
+    ready = None
+    step = 0
+    while True:
+        linked = nodes.join(clusters, "key")
+        sizes = stored(linked.groupBy("component").agg(F.count("*").alias("texts"), F.greatest(
+            F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_ngrams") / BLOCK_NGRAMS)).cast("int").alias("blocks")),
+            f"{folder}/sizes-{step}")
+        members = stored(linked.join(sizes, "component").select(
+            "key", "node", "id", "component", "copies", "texts", "blocks",
+            F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"),
+            ((F.col("texts") > BLOCK_TEXTS) & (F.col("texts") * 2 <= F.coalesce("cut_from", F.col("texts") * 2))).alias("loose")),
+            f"{folder}/members-{step}")
+        done = members.where("NOT loose")
+        ready = done if ready is None else ready.union(done)
+        loose = members.where("loose")
+        if loose.isEmpty():
+            return ready.select("node", "id", "component", "copies", "blocks", "block")
+        meets = F.when(F.col("block") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
+        units = with_sets(source, loose.select("key", "node", "id", "component", "blocks", "block"), n).select(
+            "key", "component", "block", "ngrams", F.explode(meets).alias("meets"))
+        rare = stored(units.groupBy("component", "meets").applyInArrow(
+            lambda unit: rarest(unit, threshold), "key long, ngram long"), f"{folder}/rare-{step}")
+        clusters = linked_by(rare, "ngram").join(loose.select("key", F.col("texts").alias("cut_from")).distinct(), "key")
+        step += 1
+
+
 def similarity_join(docs: DataFrame, id_col: str = "doc_id", text: str = "text", n: int = NGRAM,
                     threshold: float = THRESHOLD, recall: float = RECALL, max_bands: int = MAX_BANDS) -> DataFrame:
     """Links and near-duplicate group of every row, as ``(id, node, class_node, class_id, copy_id, n_copies, n_links)``.
@@ -178,26 +250,16 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     source = docs.select(F.col(id_col).alias("id"), text_node(F.col(text)).alias("node"), F.col(text).alias("text"))
     signed = stored(signatures(source, n, *banding(threshold, recall, max_bands)), f"{folder}/signatures")
 
-    # One node for each distinct text.
+    # One node for each distinct text. Clusters only say what to verify, so short keys do for them: texts whose keys
+    # are equal by chance are in one cluster.
+    key = F.xxhash64("node").alias("key")
     nodes = signed.where("n_ngrams > 0").groupBy("node").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n_ngrams").alias("n_ngrams"))
-    nodes = stored(nodes, f"{folder}/nodes")
+    nodes = stored(nodes.select("*", key), f"{folder}/nodes")
+    clusters = linked_by(signed.where("n_ngrams > 0").select(key, F.explode("bands").alias("band")), "band")
 
-    # Clusters only say what to verify, so short keys do: texts whose keys are equal by chance are in one cluster.
-    key = F.xxhash64("node").alias("key")
-    in_band = signed.where("n_ngrams > 0").select(key, F.explode("bands").alias("band"))
-    least = in_band.groupBy("band").agg(F.min("key").alias("b"), F.max("key").alias("most")).where("b <> most")
-    clusters = connected_components(in_band.join(least, "band").select(F.col("key").alias("a"), "b"))
-
-    linked = nodes.withColumn("key", key).join(clusters.withColumnRenamed("node", "key"), "key").drop("key")
-    blocks = stored(linked.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_ngrams") / BLOCK_NGRAMS)).cast("int").alias("blocks")),
-        f"{folder}/blocks")
-    members = linked.join(blocks, "component").select(
-        "node", "id", "component", "copies", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
-    texts = source.alias("s").join(members.alias("m"), F.expr("s.node = m.node AND s.id <=> m.id")).select(
-        "m.node", "m.component", "m.copies", "m.blocks", "m.block", "s.text")
-    units = ngram_sets(texts, n).withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    members = blocks_of_clusters(source, nodes, clusters, n, threshold, folder)
+    units = with_sets(source, members, n).withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", F.least("block", "meets").alias("low"), F.greatest("block", "meets").alias("high"),
         "block", "node", "copies", "ngrams")
     links = stored(units.groupBy("component", "low", "high").applyInArrow(

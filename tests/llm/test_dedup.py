@@ -126,6 +126,34 @@ def test_similar_texts_match_brute_force(spark, near):
     assert {r["id"]: (r["n_links"], r["class_id"]) for r in found} == {i: (links[i], root[i]) for i, _, _ in rows}
 
 
+def test_cutting_clusters_loses_no_link(spark, near, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 3)  # so that nearly all groups are larger than a block
+    rows, links, root = near
+    found = similarity_join(spark.createDataFrame(rows, "doc_id long, text string, node string")).collect()
+    assert {r["id"]: (r["n_links"], r["class_id"]) for r in found} == {i: (links[i], root[i]) for i, _, _ in rows}
+
+
+def test_texts_with_common_passages_are_not_compared(spark, monkeypatch):
+    """Work on texts that share half their words grows with their number: each meets a few others at most."""
+    compared = []
+    cut = ngram_join.blocks_of_clusters
+
+    def observed(source, nodes, clusters, *options):
+        members = cut(source, nodes, clusters, *options)
+        compared.append((clusters.groupBy("component").count().agg({"count": "max"}).first()[0],
+                         members.groupBy("component").count().agg({"count": "max"}).first()[0]))
+        return members
+
+    monkeypatch.setattr(ngram_join, "blocks_of_clusters", observed)
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 16)
+    common = " ".join(f"menu{k}" for k in range(100))
+    rows = [(i, f"{common} " + " ".join(f"t{i // 2 if i < 20 else i}w{k}" for k in range(100)) + f" {i}") for i in range(1500)]
+    found = similarity_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["id"]: r["n_links"] for r in found} == {i: int(i < 20) for i, _ in rows}
+    before, after = compared[0]
+    assert before > 300 and after <= 16
+
+
 def test_one_row_of_each_near_group_stays(spark, near):
     rows, _, root = near
     docs = spark.createDataFrame(rows, "doc_id long, text string, node string")
