@@ -16,6 +16,7 @@ rarest fifth of the one's n-grams (at a threshold of 0.8) has one in common with
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -195,43 +196,38 @@ def linked_by(rows: DataFrame, value: str) -> DataFrame:
     return connected_components(rows.join(least, value).select(F.col("key").alias("a"), "b")).withColumnRenamed("node", "key")
 
 
-def with_sets(source: DataFrame, members: DataFrame, n: int) -> DataFrame:
+def with_sets(texts: DataFrame, members: DataFrame, n: int) -> DataFrame:
     """The members of clusters with the n-gram sets of their texts."""
-    texts = source.select(F.col("node").alias("of_node"), F.col("id").alias("of_id"), "text")
-    return ngram_sets(members.join(texts, F.expr("node = of_node AND id <=> of_id")).drop("of_node", "of_id", "id"), n)
+    return ngram_sets(members.join(texts, "node"), n)
 
 
-def blocks_of_clusters(source: DataFrame, nodes: DataFrame, clusters: DataFrame, n: int, threshold: float, folder: str) -> DataFrame:
-    """The texts of all clusters, each with its ``component``, the number of its ``blocks`` and its own ``block``.
+def blocks_of_clusters(texts: DataFrame, nodes: DataFrame, clusters: DataFrame, n: int, threshold: float, folder: str) -> DataFrame:
+    """The ``nodes`` of all clusters, each with its ``component``, the number of its ``blocks`` and its own ``block``.
 
     Clusters of more texts than a block has are cut into what their rarest n-grams link, again and again until the
     largest part has more than half of the texts, as a group of near copies does.
     """
     clusters = clusters.withColumn("cut_from", F.lit(None).cast("long"))
-    ready = None
-    step = 0
+    ready = []
     while True:
         linked = nodes.join(clusters, "key")
-        sizes = stored(linked.groupBy("component").agg(F.count("*").alias("texts"), F.greatest(
-            F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_ngrams") / BLOCK_NGRAMS)).cast("int").alias("blocks")),
-            f"{folder}/sizes-{step}")
-        members = stored(linked.join(sizes, "component").select(
-            "key", "node", "id", "component", "copies", "texts", "blocks",
-            F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"),
-            ((F.col("texts") > BLOCK_TEXTS) & (F.col("texts") * 2 <= F.coalesce("cut_from", F.col("texts") * 2))).alias("loose")),
-            f"{folder}/members-{step}")
-        done = members.where("NOT loose")
-        ready = done if ready is None else ready.union(done)
+        n_texts = F.count("*")
+        sizes = stored(linked.groupBy("component").agg(
+            n_texts.alias("texts"),
+            F.greatest(F.ceil(n_texts / BLOCK_TEXTS), F.ceil(F.sum("n_ngrams") / BLOCK_NGRAMS)).cast("int").alias("blocks"),
+            ((n_texts > BLOCK_TEXTS) & (n_texts * 2 <= F.coalesce(F.max("cut_from"), n_texts * 2))).alias("loose")),
+            f"{folder}/sizes-{len(ready)}")
+        members = linked.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+        ready.append(members.where("NOT loose").select("node", "component", "copies", "blocks", "block"))
+        if sizes.where("loose").isEmpty():
+            return functools.reduce(DataFrame.union, ready)
         loose = members.where("loose")
-        if loose.isEmpty():
-            return ready.select("node", "id", "component", "copies", "blocks", "block")
         meets = F.when(F.col("block") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
-        units = with_sets(source, loose.select("key", "node", "id", "component", "blocks", "block"), n).select(
+        units = with_sets(texts, loose.select("key", "node", "component", "blocks", "block"), n).select(
             "key", "component", "block", "ngrams", F.explode(meets).alias("meets"))
         rare = stored(units.groupBy("component", "meets").applyInArrow(
-            lambda unit: rarest(unit, threshold), "key long, ngram long"), f"{folder}/rare-{step}")
+            lambda unit: rarest(unit, threshold), "key long, ngram long"), f"{folder}/rare-{len(ready)}")
         clusters = linked_by(rare, "ngram").join(loose.select("key", F.col("texts").alias("cut_from")).distinct(), "key")
-        step += 1
 
 
 def similarity_join(docs: DataFrame, id_col: str = "doc_id", text: str = "text", n: int = NGRAM,
@@ -258,8 +254,11 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     nodes = stored(nodes.select("*", key), f"{folder}/nodes")
     clusters = linked_by(signed.where("n_ngrams > 0").select(key, F.explode("bands").alias("band")), "band")
 
-    members = blocks_of_clusters(source, nodes, clusters, n, threshold, folder)
-    units = with_sets(source, members, n).withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    # All documents are shuffled here at most; what follows reads the texts of clusters only.
+    wanted = nodes.join(clusters, "key").select(F.col("node").alias("of_node"), F.col("id").alias("of_id"))
+    texts = stored(source.join(wanted, F.expr("node = of_node AND id <=> of_id")).select("node", "text"), f"{folder}/texts")
+    members = blocks_of_clusters(texts, nodes, clusters, n, threshold, folder)
+    units = with_sets(texts, members, n).withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", F.least("block", "meets").alias("low"), F.greatest("block", "meets").alias("high"),
         "block", "node", "copies", "ngrams")
     links = stored(units.groupBy("component", "low", "high").applyInArrow(

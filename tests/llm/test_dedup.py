@@ -138,8 +138,8 @@ def test_texts_with_common_passages_are_not_compared(spark, monkeypatch):
     compared = []
     cut = ngram_join.blocks_of_clusters
 
-    def observed(source, nodes, clusters, *options):
-        members = cut(source, nodes, clusters, *options)
+    def observed(texts, nodes, clusters, *options):
+        members = cut(texts, nodes, clusters, *options)
         compared.append((clusters.groupBy("component").count().agg({"count": "max"}).first()[0],
                          members.groupBy("component").count().agg({"count": "max"}).first()[0]))
         return members
