@@ -24,20 +24,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     folder = new_work_dir(spark, "components")
     edges = (edges.where("a <> b")
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
     for step in range(MAX_ROUNDS):
         path = f"{folder}/round-{step}"
         edges.write.parquet(path)
         edges = spark.read.parquet(path)
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before:
+        if all_stars(edges):
             return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
                     .union(edges.select("b", "b").distinct()))
-        before = state
         edges = small_star(large_star(edges, f"{path}-large"), f"{path}-small")
     raise RuntimeError(f"components still change after {MAX_ROUNDS} rounds")
 
 
+def all_stars(edges: DataFrame) -> bool:
+    """Whether every node is either linked to one smaller node only, or linked to by larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("links"), F.lit(0).alias("centre")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    roles = ends.groupBy("node").agg((F.sum("links") + F.max("centre")).alias("roles"))
+    return roles.where("roles > 1").count() == 0
+
+
 def stored(least: DataFrame, path: str) -> DataFrame:
     """Write and read a table: as a plain scan, it lets Spark split the hot keys of a join."""
     least.write.parquet(path)
