@@ -3,6 +3,9 @@
 A document is toxic if any of its sentences is. Each sentence gets a probability from its terms, and
 the document's is their noisy-or: one less the chance that every sentence is clean. Only that value
 meets a label in training, so the sentence scores are learnt without sentence labels.
+
+Even a clean sentence keeps a small chance, and tens of thousands of those would make any long text toxic.
+A text's score therefore bounds what its doubtful sentences add up to; clear ones count in full.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ MIN_DEVIATIONS = 4.0
 #: With fewer, each plain sentence keeps a chance that adds up to toxic in long clean texts.
 ROUNDS = 500
 DECAY = 1e-5
+#: Sentences less likely than this to be toxic count, all together, as no more than one of this chance.
+DOUBTFUL = 0.1
 
 TERM_BREAK = np.ones(256, dtype=bool)
 TERM_BREAK[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
@@ -79,6 +84,14 @@ def noisy_or(logits: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
     return np.bincount(text, weights=np.logaddexp(0, logits), minlength=n_texts)
 
 
+def text_scores(logits: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
+    """Chance that each text is toxic: noisy-or of its sentences, with a bound on the sum of doubtful ones."""
+    doubtful = chance(logits) < DOUBTFUL
+    clear = noisy_or(logits[~doubtful], text[~doubtful], n_texts)
+    doubts = noisy_or(logits[doubtful], text[doubtful], n_texts)
+    return -np.expm1(-clear + DOUBTFUL * np.expm1(-doubts / DOUBTFUL))
+
+
 def train(texts: pa.Array, toxic: np.ndarray, counts_as: np.ndarray | None = None) -> np.ndarray:
     """Weights of the features and the bias, fitted to labels of whole texts.
 
@@ -166,7 +179,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                 n = last - first
                 found = sentences(data, offsets)
                 logits = sentence_logits(found, weights)
-                scores = -np.expm1(-noisy_or(logits, found.text, n))
+                scores = text_scores(logits, found.text, n)
                 likely = chance(logits)
                 order = np.lexsort((-logits, found.text))
                 texts, at = np.unique(found.text[order], return_index=True)

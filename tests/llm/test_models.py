@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shopmetrics.llm.toxicity import score_toxicity, train
+from shopmetrics.llm.toxicity import noisy_or, score_toxicity, text_scores, train
 from shopmetrics.llm.url_filter import UrlRule, judge_urls
 
 RULES = (UrlRule("block", "net"), UrlRule("allow", "example.net", "/en/"), UrlRule("block", "bad.org", "/x"))
@@ -106,6 +106,17 @@ def test_long_clean_text_is_not_toxic(spark):
     assert score_toxicity(docs, labels).where("doc_id = -1").first()["score"] < 0.7
 
 
+def test_doubtful_sentences_never_add_up_to_toxic():
+    """Sentences of 2% each: 50,000 of them in one text, 1 in another, and 50,000 with one toxic sentence in the last."""
+    logits = np.full(100_002, -3.9)
+    logits[-1] = 3.0
+    text = np.repeat([0, 1, 2], [50_000, 1, 50_001])
+    long, short, toxic = text_scores(logits, text, 3)
+    assert 0.015 < short < long < 0.1
+    assert toxic > 0.95
+    assert noisy_or(logits, text, 3)[0] > 900
+
+
 def test_long_texts_train_the_model(spark):
     """All labelled texts have over 50,000 characters; the toxic ones hold a made-up insult."""
     rng = random.Random(4)
