@@ -1,6 +1,7 @@
 """Audience model: held-out accuracy, saved-model round trip, stream equals batch."""
 
 import tempfile
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -115,3 +116,15 @@ def test_model_on_all_labels_beats_the_majority_share_on_them(spark):
     score = au.accuracy(au.predict(model, labelled).join(truth, "uid")).first()
     majority = labelled.groupBy("gender_age").count().agg(F.max("count")).first()[0] / score.n
     assert score.accuracy > majority
+
+
+def test_affinity_of_a_profile_with_many_visits(spark):
+    # Made-up visits. The work must grow with a profile's visits, not with their square, which takes minutes here.
+    many = F.transform(F.sequence(F.lit(1), F.lit(12_000)), lambda i: F.struct(
+        i.cast("long").alias("timestamp"), F.concat(F.lit("http://www."), (i % 3).cast("string"), F.lit(".test/")).alias("url")))
+    profiles = spark.range(2).select(F.col("id").cast("string").alias("uid"), F.lit("F:18-24").alias("gender_age"),
+                                     F.when(F.col("id") == 0, many).otherwise(F.slice(many, 1, 1)).alias("visits"))
+    start = time.monotonic()
+    got = {r.domain: (r.users, r.visits, r.lift) for r in au.class_domain_affinity(profiles).collect()}
+    assert got == {"0.test": (1, 4000, 1), "1.test": (2, 4001, 1), "2.test": (1, 4000, 1)}
+    assert time.monotonic() - start < 30
