@@ -2,7 +2,7 @@
 
 Each job replays the ``click_messages`` table into a fresh segment folder
 (the file-backed stand-in for the Kafka topic), runs its streaming query
-until every available segment is processed, one segment per micro-batch,
+until every available segment is processed, in a few micro-batches,
 and returns what the query published. Checkpoints live next to the sink,
 one per query.
 """

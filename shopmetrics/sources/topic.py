@@ -16,8 +16,11 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from shopmetrics.session import new_work_dir
 from shopmetrics.sources import files
 
-#: One task writes a segment, and one micro-batch reads it.
-SEGMENT_BYTES = 256 << 20
+#: One task sorts and writes a segment in memory.
+SEGMENT_BYTES = 32 << 20
+#: A stream takes its backlog in this many micro-batches, and in more if one would read over MAX_BATCH_SEGMENTS.
+BACKLOG_BATCHES = 4
+MAX_BATCH_SEGMENTS = 64
 TOPIC_SCHEMA = StructType([
     StructField("msg_offset", LongType()),
     StructField("msg_partition", IntegerType()),
@@ -51,9 +54,20 @@ def read_topic(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(TOPIC_SCHEMA).parquet(folder)
 
 
-def read_topic_stream(spark: SparkSession, folder: str, max_segments_per_batch: int | None = 1) -> DataFrame:
-    """A segment folder as an unbounded stream from the earliest segment."""
+def segments_per_batch(spark: SparkSession, folder: str) -> int:
+    """How many segments a micro-batch reads: one of a few, else enough to keep many tasks busy."""
+    backlog = len(files.glob_paths(spark, f"{folder}/*.parquet"))
+    return min(max(1, math.ceil(backlog / BACKLOG_BATCHES)), MAX_BATCH_SEGMENTS)
+
+
+def read_topic_stream(spark: SparkSession, folder: str, max_segments_per_batch: int | str | None = "auto") -> DataFrame:
+    """A segment folder as an unbounded stream from the earliest segment.
+
+    A micro-batch reads as many segments as :func:`segments_per_batch` says, at most a given number, or all (None).
+    """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
+    if max_segments_per_batch == "auto":
+        max_segments_per_batch = segments_per_batch(spark, folder)
     if max_segments_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(max_segments_per_batch))
     return reader.parquet(folder)
@@ -64,7 +78,7 @@ def publish_segments(messages: DataFrame, folder: str, segments: int = 4) -> Non
 
     There are ``segments`` of them, or as many as keep each at about SEGMENT_BYTES of payload if offsets
     are dense; the ranges are equally wide, so the same messages always give the same segments. All files
-    are written at once beside the folder and then moved into it with rising modification times:
+    are written at once, each by a task of its own, beside the folder and then moved into it with rising modification times:
     a stream that reads the oldest file first sees the messages in offset order.
     """
     spark = messages.sparkSession
@@ -72,9 +86,9 @@ def publish_segments(messages: DataFrame, folder: str, segments: int = 4) -> Non
     payload, first, last = rows.agg(F.sum(F.octet_length("value")), F.min("msg_offset"), F.max("msg_offset")).first()
     n = max(segments, math.ceil((payload or 0) / SEGMENT_BYTES))
     width = max(1, math.ceil(((last or 0) - (first or 0) + 1) / n))
-    segment = F.expr(f"(msg_offset - {first or 0}L) DIV {width}L")
+    segment = F.expr(f"int((msg_offset - {first or 0}L) DIV {width}L)")
     staged = f"{new_work_dir(spark, 'topic-segments')}/staged"
-    (rows.withColumn("segment", segment).repartition(n, "segment").sortWithinPartitions("segment", "msg_offset")
+    (rows.withColumn("segment", segment).repartitionById(n, "segment").sortWithinPartitions("segment", "msg_offset")
      .write.option("maxRecordsPerFile", 0).partitionBy("segment").parquet(staged))
     files.make_dirs(spark, folder)
     written = {int(path.rsplit("segment=", 1)[1].split("/")[0]): path

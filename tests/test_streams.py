@@ -88,6 +88,23 @@ def test_segments_are_single_files_in_offset_order(spark, monkeypatch):
     assert len(files) == 10 and max(map(len, offsets)) < 400
 
 
+def test_no_task_writes_two_segments_and_few_batches_read_them(spark, monkeypatch):
+    moved, move = [], topic.files.move_in_order
+    monkeypatch.setattr(topic, "SEGMENT_BYTES", 10_000)
+    monkeypatch.setattr(topic.files, "move_in_order", lambda s, paths, to: (moved.extend(paths), move(s, paths, to)))
+    base = tempfile.mkdtemp(prefix="segments-")
+    rows = spark.range(2000).select(F.col("id").alias("msg_offset"), F.lit(0).alias("msg_partition"),
+                                    F.current_timestamp().alias("msg_time"), F.lit("x" * 100).alias("value"))
+    publish_segments(rows, f"{base}/topic")
+    tasks = [os.path.basename(path).split("-")[1] for path in moved]
+    assert len(tasks) == len(set(tasks)) == 20
+    batches = []
+    (read_topic_stream(spark, f"{base}/topic").writeStream.option("checkpointLocation", f"{base}/checkpoint")
+     .foreachBatch(lambda batch, _: batches.append(sorted(r.msg_offset for r in batch.collect())))
+     .trigger(availableNow=True).start().awaitTermination())
+    assert len(batches) == 4 and sum(batches, []) == list(range(2000))
+
+
 def test_topic_scan_sees_each_offset_once_across_restarts(spark):
     base = tempfile.mkdtemp(prefix="topic-scan-")
     messages = read_table(spark, data_dir("odd"), "click_messages")
