@@ -41,7 +41,8 @@ def exact_window_kpis(clean: DataFrame, columns: list[str], duration: str = WIND
 
     Each event becomes one revenue row and up to three key rows (visitor,
     buyer, buying session) in a single projection; only the key rows go
-    through deduplication, then everything is summed per window.
+    through deduplication, then everything is summed per window. Both kinds come
+    from one shuffle of the clean events, so that messages are decoded once.
     """
     buy = is_purchase()
     no_key = F.lit(None).cast("string")
@@ -55,6 +56,7 @@ def exact_window_kpis(clean: DataFrame, columns: list[str], duration: str = WIND
         row("buyer", F.when(buy, F.col("partyId")), F.lit(0)),
         row("session", F.when(buy, F.col("sessionId")), F.lit(0)))
     exploded = (clean.filter(F.col("event_time").isNotNull())
+                .repartition(clean.sparkSession.sparkContext.defaultParallelism)
                 .select(F.window("event_time", duration).alias("window"), F.inline(rows)))
     revenue = exploded.filter(F.col("kind") == "revenue")
     keys = exploded.filter((F.col("kind") != "revenue") & F.col("id").isNotNull())

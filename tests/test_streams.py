@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions.time import hour_start_seconds
 from shopmetrics.operators.events import is_clean, is_purchase
-from shopmetrics.operators.kpis import window_kpis
+from shopmetrics.operators.kpis import BATCH_WINDOW_COLUMNS, window_kpis
 from shopmetrics.plans import click_streams, click_topic, hourly
 from shopmetrics.plans.hourly import approx_audience
 from shopmetrics.session import stream_session
@@ -18,7 +18,7 @@ from shopmetrics.sources import topic
 from shopmetrics.sources.rollup_store import RollupStore
 from shopmetrics.sources.tables import read_table
 from shopmetrics.sources.topic import TOPIC_SCHEMA, publish_segments, read_topic_stream
-from shopmetrics.streaming.kpi_stream import final_windows, start_window_kpi_stream
+from shopmetrics.streaming.kpi_stream import exact_window_kpis, final_windows, start_window_kpi_stream
 from shopmetrics.streaming.sinks import read_folder_sink, write_message_batch
 from tests.compare import data_dir
 
@@ -226,3 +226,18 @@ def test_empty_ids_are_counted(spark):
                                    "eventType string, item_price int, partyId string, sessionId string")
     row = window_kpis(events.withColumn("event_time", F.timestamp_seconds(F.lit(0)))).first()
     assert (row.purchases, row.visitors, row.aov) == (2, 2, 10)
+
+
+def test_exact_window_kpis_decode_each_event_once(spark):
+    decoded = spark.sparkContext.accumulator(0)
+
+    def party(i):
+        decoded.add(1)
+        return str(i % 7)
+
+    events = spark.range(100).select(
+        F.timestamp_seconds(F.lit(0)).alias("event_time"), F.lit("itemBuyEvent").alias("eventType"),
+        F.lit(2).alias("item_price"), F.udf(party)("id").alias("partyId"), F.lit("s").alias("sessionId"))
+    row = exact_window_kpis(events, BATCH_WINDOW_COLUMNS).first()
+    assert (row.revenue, row.buyers, row.visitors, row.purchases) == (200, 7, 7, 1)
+    assert decoded.value == 100
