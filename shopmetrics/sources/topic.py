@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -73,22 +74,51 @@ def read_topic_stream(spark: SparkSession, folder: str, max_segments_per_batch:
     return reader.parquet(folder)
 
 
+def in_segments(messages: DataFrame, starts: list[int], first: int) -> DataFrame:
+    """Messages with the number of their ``segment``; ``starts`` are the segments' lowest offsets, counted from ``first``."""
+    if len(starts) == 1:
+        return messages.withColumn("segment", F.lit(0))
+    splits = [float("-inf"), *map(float, starts[1:]), float("inf")]
+    numbered = Bucketizer(splits=splits, inputCol="distance", outputCol="segment").transform(
+        messages.withColumn("distance", (F.col("msg_offset") - first).cast("double")))
+    return numbered.withColumn("segment", F.col("segment").cast("int")).drop("distance")
+
+
+def segment_starts(messages: DataFrame, segments: int) -> tuple[list[int], int]:
+    """The lowest offset of each segment, counted from the topic's first offset, and that offset.
+
+    Ranges are equally wide at first. Where offsets have gaps, a few ranges can hold most messages; each that
+    holds more than two segments' payload is cut again between its own first and last offset, until none is left.
+    """
+    size = F.sum(F.octet_length("value")).alias("size")
+    payload, first, last = messages.agg(size, F.min("msg_offset"), F.max("msg_offset")).first()
+    first, n = first or 0, max(segments, math.ceil((payload or 0) / SEGMENT_BYTES))
+    width = max(1, math.ceil(((last or 0) - first + 1) / n))
+    starts, known = [k * width for k in range(n)], 0
+    while n > segments and len(starts) > known:
+        known = len(starts)
+        held = in_segments(messages, starts, first).groupBy("segment").agg(
+            size, F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high"))
+        for r in held.where(F.col("size") > 2 * SEGMENT_BYTES).collect():
+            step = max(1, math.ceil((r.high - r.low + 1) / math.ceil(r.size / SEGMENT_BYTES)))
+            starts += range(r.low - first, r.high - first + 1, step)
+        starts = sorted({int(float(start)) for start in starts})
+    return starts, first
+
+
 def publish_segments(messages: DataFrame, folder: str, segments: int = 4) -> None:
     """Append messages to a segment folder as consecutive offset ranges of one file each.
 
-    There are ``segments`` of them, or as many as keep each at about SEGMENT_BYTES of payload if offsets
-    are dense; the ranges are equally wide, so the same messages always give the same segments. All files
+    There are ``segments`` of them, or as many as keep each at about SEGMENT_BYTES of payload (see
+    :func:`segment_starts`); the same messages always give the same segments. All files
     are written at once, each by a task of its own, beside the folder and then moved into it with rising modification times:
     a stream that reads the oldest file first sees the messages in offset order.
     """
     spark = messages.sparkSession
     rows = messages.select(*TOPIC_SCHEMA.fieldNames())
-    payload, first, last = rows.agg(F.sum(F.octet_length("value")), F.min("msg_offset"), F.max("msg_offset")).first()
-    n = max(segments, math.ceil((payload or 0) / SEGMENT_BYTES))
-    width = max(1, math.ceil(((last or 0) - (first or 0) + 1) / n))
-    segment = F.expr(f"int((msg_offset - {first or 0}L) DIV {width}L)")
+    starts, first = segment_starts(rows, segments)
     staged = f"{new_work_dir(spark, 'topic-segments')}/staged"
-    (rows.withColumn("segment", segment).repartitionById(n, "segment").sortWithinPartitions("segment", "msg_offset")
+    (in_segments(rows, starts, first).repartitionById(len(starts), "segment").sortWithinPartitions("segment", "msg_offset")
      .write.option("maxRecordsPerFile", 0).partitionBy("segment").parquet(staged))
     files.make_dirs(spark, folder)
     written = {int(path.rsplit("segment=", 1)[1].split("/")[0]): path

@@ -105,6 +105,19 @@ def test_no_task_writes_two_segments_and_few_batches_read_them(spark, monkeypatc
     assert len(batches) == 4 and sum(batches, []) == list(range(2000))
 
 
+def test_segments_stay_small_where_offsets_have_gaps(spark, monkeypatch):
+    monkeypatch.setattr(topic, "SEGMENT_BYTES", 20_000)
+    folder = tempfile.mkdtemp(prefix="segments-") + "/topic"
+    offset = F.expr("CASE WHEN id = 0 THEN 0 WHEN id < 1000 THEN 1000000000000 + id ELSE 5000000000000 + 7 * id END")
+    rows = spark.range(2000).select(offset.alias("msg_offset"), F.lit(0).alias("msg_partition"),
+                                    F.current_timestamp().alias("msg_time"), F.lit("x" * 100).alias("value"))
+    publish_segments(rows, folder)
+    files = sorted(glob.glob(f"{folder}/*.parquet"), key=lambda path: os.stat(path).st_mtime_ns)
+    offsets = [[r.msg_offset for r in spark.read.parquet(path).collect()] for path in files]
+    assert sum(offsets, []) == [r.msg_offset for r in rows.orderBy("msg_offset").collect()]
+    assert len(files) < 20 and max(map(len, offsets)) <= 400
+
+
 def test_topic_scan_sees_each_offset_once_across_restarts(spark):
     base = tempfile.mkdtemp(prefix="topic-scan-")
     messages = read_table(spark, data_dir("odd"), "click_messages")
